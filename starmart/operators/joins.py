@@ -1,0 +1,99 @@
+"""Fact-to-dimension lookups that survive large dimensions and hot keys.
+
+A dimension is broadcast only after its row count has been checked against
+a limit. Beyond the limit the join is a shuffle join, and keys that carry a
+large share of the fact rows (one account may hold a third of all lines) are
+salted: their fact rows spread over several salt values and the matching
+dimension rows are repeated once per salt, so no single task receives the
+whole hot key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, functions as F
+
+# Dimensions up to this many rows are broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+# A key is hot when it holds more than this share of the fact rows.
+HOT_KEY_SHARE = 0.001
+# Number of salt values a hot key's fact rows spread over.
+SALTS = 64
+
+
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows (stops counting past the limit)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def _all_present(keys: Sequence[str]):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
+def hot_keys(facts: DataFrame, keys: Sequence[str], share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Keys of ``facts`` holding more than ``share`` of its rows.
+
+    At most 1/share keys qualify, so the result is bounded and safe to
+    broadcast. Counted with a map-side-combined aggregate.
+    """
+    total = facts.count()
+    threshold = max(int(total * share), 1)
+    return (
+        facts.groupBy(*keys)
+        .count()
+        .where(F.col("count") > threshold)
+        .where(_all_present(keys))
+        .select(*keys)
+    )
+
+
+def lookup_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    limit: int = BROADCAST_ROW_LIMIT,
+    salts: int = SALTS,
+    small: bool | None = None,
+) -> DataFrame:
+    """Join ``facts`` to ``dim`` on equal ``keys`` (``dim`` unique on them).
+
+    Broadcasts ``dim`` when it has at most ``limit`` rows; otherwise salts
+    the hot keys of ``facts`` and shuffle-joins. ``small`` passes the result
+    of an earlier size check.
+    """
+    keys = list(keys)
+    if small is None:
+        small = is_small(dim, limit)
+    if small:
+        return facts.join(F.broadcast(dim), keys, how)
+    hot = F.broadcast(hot_keys(facts, keys).withColumn("_hot", F.lit(True)))
+    fact_cols = facts.columns
+    salted_facts = (
+        facts.join(hot, keys, "left")
+        .withColumn(
+            "_salt",
+            F.when(
+                F.col("_hot"),
+                F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]), F.lit(salts)),
+            ).otherwise(F.lit(0)),
+        )
+        .drop("_hot")
+    )
+    salted_dim = (
+        dim.join(hot, keys, "left")
+        .withColumn(
+            "_salt",
+            F.explode(
+                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+                    F.array(F.lit(0))
+                )
+            ),
+        )
+        .drop("_hot")
+    )
+    return salted_facts.join(salted_dim, [*keys, "_salt"], how).drop("_salt")
