@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from starmart.functions.numeric import percent, ratio, rounded, scaled
-from starmart.plans.star import Star, totals
+from starmart.plans.star import STAR_SQL, Star, exact_ratio_sql, totals
 
 
 def _mean_sale() -> Column:
@@ -259,3 +259,154 @@ EXPORTS = {
     "top_products": export_top_products,
     "top_customers": export_top_customers,
 }
+
+
+# Reference SQL (DuckDB dialect) for each report, over the star of
+# ``star.STAR_SQL``; tests compare the Spark reports with these.
+
+_BASE = (
+    "count(*) AS N, sum(sales) AS S, sum(profit) AS P, sum(quantity) AS Q, "
+    "count(sales) AS NS, count(profit) AS NP"
+)
+
+
+def _r(num: str, den: str, places: int, t: str = "DECIMAL(12,{p})") -> str:
+    return f"{exact_ratio_sql(num, den, places)}::{t.format(p=places)}"
+
+
+_MARGIN2 = _r("P * 100", "S", 2)
+_MEAN2 = _r("S", "NS", 2)
+
+OVERALL_METRICS_SQL = STAR_SQL + f"""
+SELECT N::BIGINT AS total_transactions, O::BIGINT AS total_orders,
+       S::DECIMAL(20,2) AS total_revenue, P::DECIMAL(20,2) AS total_profit,
+       Q::DECIMAL(28,4) AS total_units_sold,
+       (S / NS)::DOUBLE AS avg_transaction_value, (P / NP)::DOUBLE AS avg_profit_per_transaction,
+       MN AS smallest_sale, MX AS largest_sale, {_MARGIN2} AS profit_margin_pct
+FROM (SELECT {_BASE}, count(DISTINCT order_id) AS O, min(sales) AS MN, max(sales) AS MX FROM star)
+"""
+
+SALES_BY_CATEGORY_SQL = STAR_SQL + f"""
+SELECT category, N::BIGINT AS num_transactions, S::DECIMAL(20,2) AS total_sales,
+       P::DECIMAL(20,2) AS total_profit, Q::DECIMAL(28,4) AS units_sold,
+       {_MEAN2} AS avg_sale, {_MARGIN2} AS profit_margin_pct
+FROM (SELECT category, {_BASE} FROM star GROUP BY category)
+ORDER BY S DESC NULLS LAST, category
+"""
+
+SALES_BY_REGION_SQL = STAR_SQL + f"""
+SELECT region, N::BIGINT AS num_transactions, S::DECIMAL(20,2) AS total_sales,
+       P::DECIMAL(20,2) AS total_profit, {_MEAN2} AS avg_sale, {_MARGIN2} AS profit_margin_pct,
+       {_r("S * 100", "T", 2)} AS pct_of_total_sales
+FROM (SELECT region, {_BASE} FROM star GROUP BY region), (SELECT sum(sales) AS T FROM star)
+ORDER BY S DESC NULLS LAST, region
+"""
+
+SALES_BY_SEGMENT_SQL = STAR_SQL + f"""
+SELECT segment, N::BIGINT AS num_transactions, C::BIGINT AS num_customers,
+       S::DECIMAL(20,2) AS total_sales, P::DECIMAL(20,2) AS total_profit,
+       {_MEAN2} AS avg_transaction, {_r("S", "C", 2)} AS sales_per_customer
+FROM (SELECT segment, {_BASE}, count(DISTINCT customer_id) AS C FROM star GROUP BY segment)
+ORDER BY S DESC NULLS LAST, segment
+"""
+
+CHART_CATEGORY_PERFORMANCE_SQL = STAR_SQL + f"""
+SELECT category, {_r("S", "1000000", 1, t="DECIMAL(20,{p})")} AS sales_m,
+       {_r("P", "1000000", 1, t="DECIMAL(20,{p})")} AS profit_m,
+       {_r("P * 100", "S", 1)} AS margin_pct
+FROM (SELECT category, {_BASE} FROM star GROUP BY category)
+ORDER BY S DESC NULLS LAST, category
+"""
+
+CHART_REGIONAL_SALES_SQL = STAR_SQL + f"""
+SELECT region, {_r("S", "1000000", 1, t="DECIMAL(20,{p})")} AS revenue_m, N::BIGINT AS transactions
+FROM (SELECT region, {_BASE} FROM star GROUP BY region)
+ORDER BY S DESC NULLS LAST, region
+"""
+
+CHART_SEGMENT_SHARE_SQL = STAR_SQL + f"""
+SELECT segment, {_r("S", "1000000", 1, t="DECIMAL(20,{p})")} AS sales_m,
+       {_r("S * 100", "T", 1)} AS pct_of_total
+FROM (SELECT segment, {_BASE} FROM star GROUP BY segment), (SELECT sum(sales) AS T FROM star)
+ORDER BY S DESC NULLS LAST, segment
+"""
+
+CHART_MONTHLY_TREND_SQL = STAR_SQL + f"""
+SELECT month, {_r("S", "1000", 1, t="DECIMAL(20,{p})")} AS sales_k
+FROM (SELECT month, {_BASE} FROM star GROUP BY month)
+ORDER BY month
+"""
+
+CHART_TOP_PRODUCTS_SQL = STAR_SQL + f"""
+SELECT product_name, {_r("S", "1000", 1, t="DECIMAL(20,{p})")} AS revenue_k, Q::DECIMAL(28,4) AS units_sold
+FROM (SELECT product_name, {_BASE} FROM star GROUP BY product_name)
+ORDER BY S DESC NULLS LAST, product_name
+LIMIT 10
+"""
+
+CHART_CATEGORY_MARGIN_SQL = STAR_SQL + f"""
+SELECT category, {_MARGIN2} AS profit_margin_pct
+FROM (SELECT category, {_BASE} FROM star GROUP BY category)
+ORDER BY profit_margin_pct DESC NULLS LAST, category
+"""
+
+CHART_QUARTERLY_SALES_SQL = STAR_SQL + f"""
+SELECT year, quarter, {_r("S", "1000000", 2, t="DECIMAL(20,{p})")} AS sales_m
+FROM (SELECT year, quarter, {_BASE} FROM star GROUP BY year, quarter)
+ORDER BY year, quarter
+"""
+
+EXPORT_CATEGORY_PERFORMANCE_SQL = STAR_SQL + f"""
+SELECT category, S::DECIMAL(20,2) AS total_sales, P::DECIMAL(20,2) AS total_profit,
+       {_MARGIN2} AS margin_percent, N::BIGINT AS transactions, Q::DECIMAL(28,4) AS units_sold
+FROM (SELECT category, {_BASE} FROM star GROUP BY category)
+ORDER BY S DESC NULLS LAST, category
+"""
+
+EXPORT_REGIONAL_PERFORMANCE_SQL = STAR_SQL + f"""
+SELECT region, market, S::DECIMAL(20,2) AS total_sales, P::DECIMAL(20,2) AS total_profit,
+       N::BIGINT AS transactions, {_MEAN2} AS avg_transaction
+FROM (SELECT region, market, {_BASE} FROM star GROUP BY region, market)
+ORDER BY S DESC NULLS LAST, region, market
+"""
+
+EXPORT_MONTHLY_TREND_SQL = STAR_SQL + f"""
+SELECT year, month_num, month_name, month AS year_month, S::DECIMAL(20,2) AS monthly_sales,
+       P::DECIMAL(20,2) AS monthly_profit, N::BIGINT AS transactions
+FROM (SELECT year, month_num, month_name, month, {_BASE} FROM star
+      GROUP BY year, month_num, month_name, month)
+ORDER BY year, month_num
+"""
+
+EXPORT_CUSTOMER_SEGMENTS_SQL = STAR_SQL + f"""
+SELECT segment, C::BIGINT AS num_customers, S::DECIMAL(20,2) AS total_sales,
+       P::DECIMAL(20,2) AS total_profit, N::BIGINT AS transactions,
+       {_r("S", "C", 2)} AS sales_per_customer, {_MEAN2} AS avg_transaction
+FROM (SELECT segment, {_BASE}, count(DISTINCT customer_id) AS C FROM star GROUP BY segment)
+ORDER BY S DESC NULLS LAST, segment
+"""
+
+EXPORT_QUARTERLY_PERFORMANCE_SQL = STAR_SQL + f"""
+SELECT year, quarter, 'Q' || quarter || ' ' || year AS quarter_label,
+       S::DECIMAL(20,2) AS quarterly_sales, P::DECIMAL(20,2) AS quarterly_profit,
+       N::BIGINT AS transactions
+FROM (SELECT year, quarter, {_BASE} FROM star GROUP BY year, quarter)
+ORDER BY year, quarter
+"""
+
+EXPORT_TOP_PRODUCTS_SQL = STAR_SQL + f"""
+SELECT product_name, category, sub_category, S::DECIMAL(20,2) AS total_sales,
+       P::DECIMAL(20,2) AS total_profit, Q::DECIMAL(28,4) AS units_sold, {_MARGIN2} AS margin_percent
+FROM (SELECT product_name, category, sub_category, {_BASE} FROM star
+      GROUP BY product_name, category, sub_category)
+ORDER BY S DESC NULLS LAST, product_name, category, sub_category
+LIMIT 20
+"""
+
+EXPORT_TOP_CUSTOMERS_SQL = STAR_SQL + f"""
+SELECT customer_name, segment, S::DECIMAL(20,2) AS total_sales, P::DECIMAL(20,2) AS total_profit,
+       N::BIGINT AS num_orders, {_MEAN2} AS avg_order_value
+FROM (SELECT customer_name, segment, {_BASE} FROM star GROUP BY customer_name, segment)
+ORDER BY S DESC NULLS LAST, customer_name, segment
+LIMIT 20
+"""

@@ -184,3 +184,108 @@ def totals(star: Star, by: list[str], customers: bool = False) -> DataFrame:
     if not by:
         return part.select(*[F.col(k).cast(BASE_TYPES[k]).alias(k) for k in BASE_AGGREGATES])
     return part.select(*by, *[F.col(k).cast(BASE_TYPES[k]).alias(k) for k in BASE_AGGREGATES])
+
+
+# Reference SQL (DuckDB dialect) for the loaded facts joined to their
+# dimensions, the common prefix of every report's reference query. It states
+# the load rules plainly; tests compare the Spark jobs against it.
+def exact_ratio_sql(num: str, den: str, places: int, scale: int = 2) -> str:
+    """SQL for num / den rounded half away from zero, exactly, in integer arithmetic.
+
+    Both operands have at most ``scale`` decimal places, so both scale by
+    10^scale to whole numbers with the same quotient. NULL on a zero or NULL
+    divisor.
+    """
+    n = f"(({num}) * {10 ** scale})::HUGEINT"
+    d = f"(({den}) * {10 ** scale})::HUGEINT"
+    q = f"sign({n}) * sign({d}) * ((2 * abs({n}) * {10 ** places} + abs({d})) // (2 * abs({d})))"
+    return f"(CASE WHEN {d} = 0 THEN NULL ELSE ({q})::DECIMAL(38,0) / {10 ** places} END)"
+
+
+_NUM = r"'-?([0-9]+\.?[0-9]*|\.[0-9]+)'"
+_MDY = r"'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'"
+
+
+def _num_sql(c: str, p: int, s: int) -> str:
+    return f"CASE WHEN regexp_full_match({c}, {_NUM}) THEN TRY_CAST({c} AS DECIMAL({p},{s})) END AS v_{c}"
+
+
+def _date_sql(c: str, alias: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, {_MDY}) THEN try_strptime({c}, '%m/%d/%Y')::DATE END AS {alias}"
+
+
+CLASSIFIED_SQL = f"""
+typed AS (
+  SELECT *,
+    {_date_sql('order_date', 'od')},
+    {_date_sql('ship_date', 'sd')},
+    {_num_sql('sales', 10, 2)},
+    {_num_sql('profit', 10, 2)},
+    {_num_sql('shipping_cost', 10, 2)},
+    {_num_sql('quantity', 18, 4)},
+    {_num_sql('discount', 5, 4)}
+  FROM order_extract
+),
+classified AS (
+  SELECT *,
+    CASE
+      WHEN customer_id IS NULL OR product_id IS NULL OR city IS NULL
+           OR order_date IS NULL OR ship_date IS NULL THEN 'missing_required'
+      WHEN od IS NULL OR sd IS NULL
+           OR (sales IS NOT NULL AND v_sales IS NULL) OR (profit IS NOT NULL AND v_profit IS NULL)
+           OR (shipping_cost IS NOT NULL AND v_shipping_cost IS NULL)
+           OR (quantity IS NOT NULL AND v_quantity IS NULL)
+           OR (discount IS NOT NULL AND v_discount IS NULL) THEN 'quarantined'
+      WHEN od < DATE '2011-01-01' OR od > DATE '2014-12-31'
+           OR sd < DATE '2011-01-01' OR sd > DATE '2014-12-31' THEN 'outside_calendar'
+      WHEN state IS NULL OR country IS NULL THEN 'no_location'
+      ELSE 'loaded'
+    END AS outcome
+  FROM typed
+)"""
+
+STAR_SQL = f"""WITH {CLASSIFIED_SQL.strip()},
+facts AS (
+  SELECT customer_id, product_id, city, state, country, order_id,
+         od AS order_date, sd AS ship_date, v_sales AS sales, v_quantity AS quantity,
+         v_discount AS discount, v_profit AS profit, v_shipping_cost AS shipping_cost
+  FROM classified WHERE outcome = 'loaded'
+),
+cust AS (
+  SELECT customer_id, customer_name, segment FROM (
+    SELECT customer_id, customer_name, segment,
+           row_number() OVER (PARTITION BY customer_id
+                              ORDER BY customer_name ASC NULLS LAST, segment ASC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT customer_id, customer_name, segment FROM order_extract
+          WHERE customer_id IS NOT NULL)
+  ) WHERE rn = 1
+),
+prod AS (
+  SELECT product_id, product_name, category, sub_category FROM (
+    SELECT product_id, product_name, category, sub_category,
+           row_number() OVER (PARTITION BY product_id
+                              ORDER BY product_name ASC NULLS LAST, category ASC NULLS LAST,
+                                       sub_category ASC NULLS LAST) AS rn
+    FROM order_extract WHERE product_id IS NOT NULL
+  ) WHERE rn = 1
+),
+loc AS (
+  SELECT city, state, country, region, market FROM (
+    SELECT city, state, country, region, market,
+           row_number() OVER (PARTITION BY city, state, country
+                              ORDER BY region ASC NULLS LAST, market ASC NULLS LAST) AS rn
+    FROM order_extract WHERE city IS NOT NULL
+  ) WHERE rn = 1
+),
+star AS (
+  SELECT f.*, p.product_name, p.category, p.sub_category, c.customer_name, c.segment,
+         l.region, l.market,
+         year(f.order_date)::INTEGER AS year, quarter(f.order_date)::INTEGER AS quarter,
+         month(f.order_date)::INTEGER AS month_num, strftime(f.order_date, '%Y-%m') AS month,
+         strftime(f.order_date, '%B') AS month_name
+  FROM facts f
+  JOIN prod p ON f.product_id = p.product_id
+  JOIN cust c ON f.customer_id = c.customer_id
+  JOIN loc l ON f.city = l.city AND f.state = l.state AND f.country = l.country
+)
+"""

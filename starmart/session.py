@@ -2,14 +2,15 @@
 
 Everything the jobs write (checkpoints, warehouse tables, exports, stream
 progress) lives under the folder the cluster names in ``spark.checkpoint.dir``,
-which every executor can reach. It is read from the session and never
-invented here.
+which every executor can reach. It is read from the session; only a
+single-machine session without one gets a scratch folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import time
 import uuid
 
@@ -19,8 +20,9 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Also makes sure ``DataFrame.checkpoint`` can be used. Raises when the
-    session names no such folder.
+    Also makes sure ``DataFrame.checkpoint`` can be used. A cluster session
+    that names no such folder is an error; a single-machine session gets a
+    scratch folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -28,9 +30,13 @@ def shared_dir(spark: SparkSession) -> str:
     if not base and current:
         base = current.rsplit("/", 1)[0]
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # A single-machine session has no cluster folder to share; use a scratch one.
+        base = tempfile.mkdtemp(prefix="starmart-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if current is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")
