@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import reports
+from starmart.plans import dimensions, facts, insights, measures, quality, reports
+from starmart.sources.extract import read_table
 from starmart.plans.star import star_for
 
 
@@ -42,3 +43,109 @@ export_customer_segments = _report(reports.export_customer_segments)
 export_quarterly_performance = _report(reports.export_quarterly_performance)
 export_top_products = _report(reports.export_top_products)
 export_top_customers = _report(reports.export_top_customers)
+
+
+def _category_measure(name: str):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return measures.category_measure(star_for(spark, data_dir), name)
+
+    run.__name__ = f"measure_{name}"
+    run.__doc__ = f"Measure {name} per product category."
+    return run
+
+
+def _time_measure(name: str):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return measures.time_measure(star_for(spark, data_dir), name)
+
+    run.__name__ = f"measure_{name}"
+    run.__doc__ = f"Measure {name} per calendar month."
+    return run
+
+
+measure_total_sales = _category_measure("total_sales")
+measure_total_profit = _category_measure("total_profit")
+measure_profit_margin_pct = _category_measure("profit_margin_pct")
+measure_total_transactions = _category_measure("total_transactions")
+measure_avg_transaction = _category_measure("avg_transaction")
+measure_total_quantity = _category_measure("total_quantity")
+measure_customer_count = _category_measure("customer_count")
+measure_sales_per_customer = _category_measure("sales_per_customer")
+measure_avg_profit_per_transaction = _category_measure("avg_profit_per_transaction")
+measure_discount_rate_pct = _category_measure("discount_rate_pct")
+measure_total_shipping_cost = _category_measure("total_shipping_cost")
+measure_shipping_cost_pct = _category_measure("shipping_cost_pct")
+measure_margin_band = _category_measure("margin_band")
+measure_sales_performance = _category_measure("sales_performance")
+category_scorecard = _report(measures.category_scorecard)
+measure_product_rank = _report(measures.product_rank)
+measure_customer_rank = _report(measures.customer_rank)
+measure_previous_year_sales = _time_measure("previous_year_sales")
+measure_yoy_growth_pct = _time_measure("yoy_growth_pct")
+measure_mom_growth_pct = _time_measure("mom_growth_pct")
+measure_ytd_sales = _time_measure("ytd_sales")
+monthly_time_intelligence = _report(measures.monthly_time_intelligence)
+
+items_per_order = _report(insights.items_per_order)
+category_share = _report(insights.category_share)
+region_concentration = _report(insights.region_concentration)
+yearly_monthly_profile = _report(insights.yearly_monthly_profile)
+seasonal_extremes = _report(insights.seasonal_extremes)
+quarter_yoy_growth = _report(insights.quarter_yoy_growth)
+quarter_over_quarter_growth = _report(insights.quarter_over_quarter_growth)
+executive_summary = _report(insights.executive_summary)
+
+
+def _keyed(fn):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(facts.keyed_for(star_for(spark, data_dir)))
+
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+def _extract(fn):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(read_table(spark, data_dir, "order_extract"))
+
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension with surrogate keys."""
+    return facts.keyed_for(star_for(spark, data_dir)).dim_customer
+
+
+def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension with surrogate keys."""
+    return facts.keyed_for(star_for(spark, data_dir)).dim_product
+
+
+def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension with surrogate keys."""
+    return facts.keyed_for(star_for(spark, data_dir)).dim_location
+
+
+def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact: surrogate keys, typed measures, sales_key 1..n."""
+    return facts.keyed_for(star_for(spark, data_dir)).fact_sales()
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose dimension keys do not resolve, per key."""
+    return quality.check_foreign_keys(facts.keyed_for(star_for(spark, data_dir)), dimensions.dim_time(spark))
+
+
+table_preview = _keyed(facts.table_preview)
+sales_detail = _keyed(facts.sales_detail)
+zero_value_sales = _keyed(facts.zero_value_sales)
+fact_quarantine = _report(facts.fact_quarantine)
+dimension_row_counts = _report(facts.dimension_row_counts)
+fact_row_count = _report(facts.fact_row_count)
+check_not_null = _extract(quality.check_not_null)
+check_column_limits = _extract(quality.check_column_limits)
+check_unique = _extract(quality.check_unique)
+duplicate_products = _extract(quality.duplicate_products)

@@ -47,6 +47,7 @@ DATE_ATTRIBUTES = {
     "quarter": lambda d: F.quarter(d),
     "month_num": lambda d: F.month(d),
     "month": lambda d: month_label(d),
+    "month_start": lambda d: F.trunc(d, "month"),
     "month_name": lambda d: F.date_format(d, "MMMM"),
     "order_date": lambda d: d,
 }
