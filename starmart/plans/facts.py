@@ -20,7 +20,7 @@ from starmart.operators.best_row import best_row
 from starmart.operators.joins import lookup_join
 from starmart.operators.keys import assign_keys
 from starmart.plans import dimensions as dims
-from starmart.plans.star import Star
+from starmart.plans.star import CLASSIFIED_SQL, STAR_SQL, Star
 from starmart.schemas import STAGING_COLUMNS
 
 FACT_ORDER = [
@@ -149,3 +149,74 @@ def fact_row_count(star: Star) -> DataFrame:
     return star.facts.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
         F.lit("FACT_SALES").alias("table_name"), "row_count"
     )
+
+
+# Reference SQL (DuckDB dialect) for the keyed star, over ``star.STAR_SQL``.
+
+KEYED_SQL = STAR_SQL + """
+, dim_customer AS (
+  SELECT row_number() OVER (ORDER BY customer_id, customer_name NULLS LAST, segment NULLS LAST)::BIGINT
+           AS customer_key, customer_id, customer_name, segment
+  FROM (SELECT DISTINCT customer_id, customer_name, segment FROM order_extract WHERE customer_id IS NOT NULL)
+),
+dim_product AS (
+  SELECT row_number() OVER (ORDER BY product_id)::BIGINT AS product_key, product_id, product_name,
+         category, sub_category FROM prod
+),
+dim_location AS (
+  SELECT row_number() OVER (ORDER BY city, state NULLS LAST, country NULLS LAST)::BIGINT AS location_key,
+         city, state, country, region, market FROM loc
+),
+keyed AS (
+  SELECT ck.customer_key, p.product_key, l.location_key,
+         strftime(f.order_date, '%Y%m%d')::INTEGER AS order_date_key,
+         strftime(f.ship_date, '%Y%m%d')::INTEGER AS ship_date_key,
+         f.sales, f.quantity, f.discount, f.profit, f.shipping_cost, f.order_id,
+         f.customer_id, f.product_id, f.city, f.order_date
+  FROM facts f
+  JOIN (SELECT customer_id, min(customer_key) AS customer_key FROM dim_customer GROUP BY customer_id) ck
+    ON f.customer_id = ck.customer_id
+  JOIN dim_product p ON f.product_id = p.product_id
+  JOIN dim_location l ON f.city = l.city AND f.state = l.state AND f.country = l.country
+),
+fact_sales AS (
+  SELECT row_number() OVER (ORDER BY order_id NULLS LAST, customer_key, product_key, location_key,
+                                     order_date_key, ship_date_key, sales NULLS LAST, quantity NULLS LAST,
+                                     discount NULLS LAST, profit NULLS LAST, shipping_cost NULLS LAST)::BIGINT
+           AS sales_key, *
+  FROM keyed
+)
+"""
+
+_FACT_COLUMNS_SQL = ", ".join(FACT_COLUMNS)
+
+DIM_CUSTOMER_SQL = KEYED_SQL + "SELECT * FROM dim_customer ORDER BY customer_key"
+DIM_PRODUCT_SQL = KEYED_SQL + "SELECT * FROM dim_product ORDER BY product_key"
+DIM_LOCATION_SQL = KEYED_SQL + "SELECT * FROM dim_location ORDER BY location_key"
+FACT_SALES_SQL = KEYED_SQL + f"SELECT {_FACT_COLUMNS_SQL} FROM fact_sales ORDER BY sales_key"
+TABLE_PREVIEW_SQL = KEYED_SQL + f"SELECT {_FACT_COLUMNS_SQL} FROM fact_sales ORDER BY sales_key LIMIT 5"
+SALES_DETAIL_SQL = KEYED_SQL + """
+SELECT f.sales_key, c.customer_name, p.product_name, l.city, f.order_date, f.sales, f.profit
+FROM (SELECT * FROM fact_sales ORDER BY sales_key LIMIT 10) f
+JOIN dim_customer c ON c.customer_key = f.customer_key
+JOIN dim_product p ON p.product_key = f.product_key
+JOIN dim_location l ON l.location_key = f.location_key
+ORDER BY f.sales_key
+"""
+ZERO_VALUE_SALES_SQL = KEYED_SQL + """
+SELECT sales_key, order_id, customer_id, product_id, order_date, sales, profit
+FROM fact_sales WHERE sales = 0 ORDER BY sales_key
+"""
+FACT_ROW_COUNT_SQL = STAR_SQL + "SELECT 'FACT_SALES' AS table_name, count(*)::BIGINT AS row_count FROM facts"
+DIMENSION_ROW_COUNTS_SQL = STAR_SQL + """
+SELECT 'DIM_CUSTOMER' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT customer_id, customer_name, segment
+       FROM order_extract WHERE customer_id IS NOT NULL))::BIGINT AS row_count
+UNION ALL SELECT 'DIM_PRODUCT', (SELECT count(*) FROM prod)::BIGINT
+UNION ALL SELECT 'DIM_LOCATION', (SELECT count(*) FROM loc)::BIGINT
+UNION ALL SELECT 'DIM_TIME', (DATE '2014-12-31' - DATE '2011-01-01' + 1)::BIGINT
+"""
+FACT_QUARANTINE_SQL = "WITH " + CLASSIFIED_SQL.strip() + f"""
+SELECT {", ".join(STAGING_COLUMNS)}, extract_file,
+       CASE WHEN od IS NULL OR sd IS NULL THEN 'bad_date' ELSE 'bad_number' END AS reason
+FROM classified WHERE outcome = 'quarantined'
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from starmart.functions.numeric import percent, ratio, rounded
 from starmart.plans.reports import quarter_label
-from starmart.plans.star import Star, totals
+from starmart.plans.star import STAR_SQL, Star, exact_ratio_sql, totals
 
 
 def items_per_order(star: Star) -> DataFrame:
@@ -175,3 +175,102 @@ def executive_summary(star: Star) -> DataFrame:
         "total_revenue", "margin_pct", "best_margin_category", "worst_margin_category",
         "peak_quarter", "fastest_growth_year", "top_region", "top_segment",
     )
+
+
+# Reference SQL (DuckDB dialect) for the analyses, over ``star.STAR_SQL``.
+
+
+def _r2(num: str, den: str, t: str = "DECIMAL(12,2)") -> str:
+    return f"{exact_ratio_sql(num, den, 2)}::{t}"
+
+
+ITEMS_PER_ORDER_SQL = STAR_SQL + f"""
+SELECT L::BIGINT AS lines, O::BIGINT AS orders, {_r2('L', 'O')} AS items_per_order
+FROM (SELECT count(*) AS L, count(DISTINCT order_id) AS O FROM star)
+"""
+
+CATEGORY_SHARE_SQL = STAR_SQL + f"""
+SELECT category, S::DECIMAL(20,2) AS total_sales, {_r2('S * 100', 'T')} AS pct_of_total
+FROM (SELECT category, sum(sales) AS S FROM star GROUP BY category), (SELECT sum(sales) AS T FROM star)
+ORDER BY S DESC NULLS LAST, category
+"""
+
+REGION_CONCENTRATION_SQL = STAR_SQL + f"""
+, r AS (SELECT region, sum(sales) AS S FROM star GROUP BY region),
+  ranked AS (SELECT S, row_number() OVER (ORDER BY S DESC NULLS LAST, region) AS top,
+                    row_number() OVER (ORDER BY S ASC NULLS LAST, region) AS bottom FROM r)
+SELECT {_r2('TS * 100', 'A')} AS top_pct, {_r2('BS * 100', 'A')} AS bottom_pct
+FROM (SELECT sum(CASE WHEN top <= 3 THEN S END) AS TS, sum(CASE WHEN bottom <= 3 THEN S END) AS BS,
+             sum(S) AS A FROM ranked)
+"""
+
+_MONTHLY = "SELECT year, quarter, month, sum(sales) AS S FROM star GROUP BY year, quarter, month"
+
+YEARLY_MONTHLY_PROFILE_SQL = STAR_SQL + f"""
+, y AS (SELECT year, min(S) AS mn, max(S) AS mx, sum(S) AS tot, count(*) AS k FROM ({_MONTHLY}) GROUP BY year),
+  f AS (SELECT tot AS ftot, k AS fk FROM y ORDER BY year LIMIT 1)
+SELECT year, mn::DECIMAL(20,2) AS min_month_sales, mx::DECIMAL(20,2) AS max_month_sales,
+       {exact_ratio_sql('tot', 'k', 2)}::DECIMAL(20,2) AS mean_month_sales,
+       {_r2('(tot * fk - ftot * k) * 100', 'ftot * k')} AS growth_pct
+FROM y, f ORDER BY year
+"""
+
+SEASONAL_EXTREMES_SQL = STAR_SQL + f"""
+, m AS ({_MONTHLY}),
+  q AS (SELECT year, quarter, sum(sales) AS S FROM star GROUP BY year, quarter),
+  bm AS (SELECT year, month, S, row_number() OVER (PARTITION BY year ORDER BY S DESC NULLS LAST, month) AS rb,
+                row_number() OVER (PARTITION BY year ORDER BY S ASC NULLS LAST, month) AS rw FROM m),
+  bq AS (SELECT year, quarter, row_number() OVER (PARTITION BY year ORDER BY S DESC NULLS LAST, quarter) AS rb,
+                row_number() OVER (PARTITION BY year ORDER BY S ASC NULLS LAST, quarter) AS rw FROM q)
+SELECT b.year, b.month AS best_month, b.S::DECIMAL(20,2) AS best_month_sales,
+       w.month AS worst_month, w.S::DECIMAL(20,2) AS worst_month_sales,
+       qb.quarter AS best_quarter, qw.quarter AS worst_quarter
+FROM bm b JOIN bm w ON w.year = b.year AND w.rw = 1
+JOIN bq qb ON qb.year = b.year AND qb.rb = 1
+JOIN bq qw ON qw.year = b.year AND qw.rw = 1
+WHERE b.rb = 1 ORDER BY b.year
+"""
+
+QUARTER_YOY_GROWTH_SQL = STAR_SQL + f"""
+, q AS (SELECT year, quarter, sum(sales) AS S FROM star GROUP BY year, quarter)
+SELECT c.year, c.quarter, c.S::DECIMAL(20,2) AS sales, {_r2('(c.S - p.S) * 100', 'p.S')} AS growth_pct
+FROM q c LEFT JOIN q p ON p.year = c.year - 1 AND p.quarter = c.quarter
+ORDER BY c.year, c.quarter
+"""
+
+QUARTER_OVER_QUARTER_GROWTH_SQL = STAR_SQL + f"""
+, q AS (SELECT year * 4 + quarter - 1 AS idx, sum(sales) AS S FROM star GROUP BY 1),
+  spine AS (SELECT generate_series AS idx FROM generate_series((SELECT min(idx) FROM q), (SELECT max(idx) FROM q))),
+  t AS (SELECT s.idx, coalesce(q.S, 0) AS S FROM spine s LEFT JOIN q ON q.idx = s.idx),
+  w AS (SELECT idx, S, lag(S) OVER (ORDER BY idx) AS prev, first_value(S) OVER (ORDER BY idx) AS first FROM t)
+SELECT (idx // 4)::INTEGER AS year, (idx % 4 + 1)::INTEGER AS quarter, S::DECIMAL(20,2) AS sales,
+       {_r2('(S - prev) * 100', 'prev')} AS growth_pct, {_r2('S', 'first')} AS multiple_of_first
+FROM w ORDER BY year, quarter
+"""
+
+EXECUTIVE_SUMMARY_SQL = STAR_SQL + f"""
+, o AS (SELECT sum(sales) AS S, sum(profit) AS P FROM star),
+  c AS (SELECT category, sum(profit) AS P, sum(sales) AS S FROM star GROUP BY category
+        HAVING sum(sales) IS NOT NULL AND sum(sales) <> 0 AND sum(profit) IS NOT NULL),
+  best AS (SELECT category FROM c ORDER BY P / S DESC, category LIMIT 1),
+  worst AS (SELECT category FROM c ORDER BY P / S ASC, category LIMIT 1),
+  q AS (SELECT year, quarter, sum(sales) AS S FROM star GROUP BY year, quarter),
+  peak AS (SELECT 'Q' || quarter || ' ' || year AS label FROM q WHERE S IS NOT NULL
+           ORDER BY S DESC, year * 10 + quarter LIMIT 1),
+  y AS (SELECT year, sum(sales) AS S FROM star GROUP BY year),
+  g AS (SELECT c.year, (c.S - p.S) / p.S AS gr FROM y c JOIN y p ON p.year = c.year - 1
+        WHERE p.S <> 0 AND c.S IS NOT NULL),
+  fastest AS (SELECT year FROM g ORDER BY gr DESC, year LIMIT 1),
+  reg AS (SELECT region FROM (SELECT region, sum(sales) AS S FROM star GROUP BY region)
+          WHERE S IS NOT NULL ORDER BY S DESC, region LIMIT 1),
+  seg AS (SELECT segment FROM (SELECT segment, sum(sales) AS S FROM star GROUP BY segment)
+          WHERE S IS NOT NULL ORDER BY S DESC, segment LIMIT 1)
+SELECT o.S::DECIMAL(20,2) AS total_revenue, {_r2('o.P * 100', 'o.S')} AS margin_pct,
+       (SELECT category FROM best) AS best_margin_category,
+       (SELECT category FROM worst) AS worst_margin_category,
+       (SELECT label FROM peak) AS peak_quarter,
+       (SELECT year FROM fastest)::INTEGER AS fastest_growth_year,
+       (SELECT region FROM reg) AS top_region,
+       (SELECT segment FROM seg) AS top_segment
+FROM o
+"""

@@ -17,7 +17,7 @@ from starmart.operators.joins import lookup_join
 from starmart.operators.periods import compare_months, growth_pct, month_spine, year_to_date
 from starmart.operators.ranking import dense_rank_desc
 from starmart.plans.load import CALENDAR_END, CALENDAR_START
-from starmart.plans.star import Star, totals
+from starmart.plans.star import STAR_SQL, Star, exact_ratio_sql, totals
 
 
 def evaluate(star: Star, names: list[str], by: list[str]) -> DataFrame:
@@ -84,3 +84,109 @@ def monthly_time_intelligence(star: Star) -> DataFrame:
 
 def time_measure(star: Star, name: str) -> DataFrame:
     return monthly_time_intelligence(star).select("month", name)
+
+
+# Reference SQL (DuckDB dialect) for the measure jobs, over ``star.STAR_SQL``.
+
+
+def _div0(num: str, den: str, scale: int = 2) -> str:
+    return f"(CASE WHEN ({den}) IS NULL OR ({den}) = 0 THEN 0 ELSE {exact_ratio_sql(num, den, 2, scale)} END)"
+
+
+def _at_least(pct: int) -> str:
+    # Unrounded div0(P, S) * 100 >= pct, compared exactly.
+    return f"((S > 0 AND P * 100 >= {pct} * S) OR (S < 0 AND P * 100 <= {pct} * S) OR ((S = 0 OR S IS NULL) AND 0 >= {pct}))"
+
+
+_CATEGORY_BASE = (
+    "SELECT category, count(*) AS N, sum(sales) AS S, sum(profit) AS P, sum(quantity) AS Q, "
+    "sum(shipping_cost) AS SH, sum(discount) AS D, count(DISTINCT customer_id) AS C "
+    "FROM star GROUP BY category"
+)
+
+CATEGORY_MEASURE_SQL = {
+    "total_sales": "S::DECIMAL(20,2)",
+    "total_profit": "P::DECIMAL(20,2)",
+    "profit_margin_pct": f"{_div0('P * 100', 'S')}::DECIMAL(12,2)",
+    "total_transactions": "N::BIGINT",
+    "avg_transaction": f"{_div0('S', 'N')}::DECIMAL(12,2)",
+    "total_quantity": f"{exact_ratio_sql('Q', '1', 2, 4)}::DECIMAL(20,2)",
+    "customer_count": "C::BIGINT",
+    "sales_per_customer": f"{_div0('S', 'C')}::DECIMAL(12,2)",
+    "avg_profit_per_transaction": f"{_div0('P', 'N')}::DECIMAL(12,2)",
+    "discount_rate_pct": f"{_div0('D * 100', 'N', 4)}::DECIMAL(12,2)",
+    "total_shipping_cost": "SH::DECIMAL(20,2)",
+    "shipping_cost_pct": f"{_div0('SH * 100', 'S')}::DECIMAL(12,2)",
+    "margin_band": f"CASE WHEN {_at_least(15)} THEN 'High' WHEN {_at_least(10)} THEN 'Medium' ELSE 'Low' END",
+    "sales_performance": (
+        "CASE WHEN coalesce(S, 0) > sum(coalesce(S, 0)) OVER () THEN 'Above Average' "
+        "ELSE 'Below Average' END"
+    ),
+}
+
+
+def category_measure_sql(name: str) -> str:
+    """Reference SQL of one per-category measure."""
+    return STAR_SQL + f"SELECT category, {CATEGORY_MEASURE_SQL[name]} AS {name} FROM ({_CATEGORY_BASE}) ORDER BY category\n"
+
+
+CATEGORY_SCORECARD_SQL = STAR_SQL + (
+    "SELECT category, "
+    + ", ".join(f"{CATEGORY_MEASURE_SQL[n]} AS {n}" for n in SCORECARD)
+    + f" FROM ({_CATEGORY_BASE}) ORDER BY category\n"
+)
+
+
+def _rank_sql(name: str, key: str, dim: str, rank: str) -> str:
+    return STAR_SQL + f"""
+, names AS (SELECT DISTINCT {name} FROM {dim}),
+  per_name AS (SELECT d.{name}, sum(f.sales) AS s FROM facts f JOIN {dim} d ON f.{key} = d.{key} GROUP BY d.{name}),
+  t AS (SELECT n.{name}, coalesce(p.s, 0) AS total FROM names n LEFT JOIN per_name p
+        ON n.{name} IS NOT DISTINCT FROM p.{name})
+SELECT {name}, total::DECIMAL(20,2) AS total_sales,
+       (dense_rank() OVER (ORDER BY total DESC))::INTEGER AS {rank}
+FROM t ORDER BY {rank}, {name}
+"""
+
+
+PRODUCT_RANK_SQL = _rank_sql("product_name", "product_id", "prod", "product_rank")
+CUSTOMER_RANK_SQL = _rank_sql("customer_name", "customer_id", "cust", "customer_rank").replace(
+    "names AS (SELECT DISTINCT customer_name FROM cust)",
+    "names AS (SELECT DISTINCT customer_name FROM order_extract WHERE customer_id IS NOT NULL)",
+)
+
+
+def _growth_sql(s: str, n: str, ps: str, pn: str) -> str:
+    now = f"(CASE WHEN coalesce({n}, 0) > 0 THEN {s} ELSE 0 END)"
+    return (
+        f"(CASE WHEN coalesce({n}, 0) = 0 AND coalesce({pn}, 0) = 0 THEN NULL "
+        f"WHEN coalesce({pn}, 0) = 0 OR {ps} IS NULL OR {ps} = 0 THEN 0 "
+        f"ELSE {exact_ratio_sql(f'({now} - {ps}) * 100', ps, 2)} END)::DECIMAL(12,2)"
+    )
+
+
+MONTHLY_TIME_INTELLIGENCE_SQL = STAR_SQL + f"""
+, spine AS (SELECT (generate_series)::DATE AS m
+            FROM generate_series(DATE '2011-01-01', DATE '2014-12-01', INTERVAL 1 MONTH)),
+  monthly AS (SELECT date_trunc('month', order_date)::DATE AS m, sum(sales) AS S, count(*) AS N
+              FROM star GROUP BY 1),
+  t AS (
+    SELECT s.m, cur.S, cur.N, py.S AS py_S, py.N AS py_N, pm.S AS pm_S, pm.N AS pm_N
+    FROM spine s
+    LEFT JOIN monthly cur ON cur.m = s.m
+    LEFT JOIN monthly py ON py.m = (s.m - INTERVAL 12 MONTH)::DATE
+    LEFT JOIN monthly pm ON pm.m = (s.m - INTERVAL 1 MONTH)::DATE
+  )
+SELECT strftime(m, '%Y-%m') AS month,
+       (CASE WHEN coalesce(N, 0) > 0 THEN S END)::DECIMAL(20,2) AS sales,
+       (CASE WHEN py_N > 0 THEN py_S END)::DECIMAL(20,2) AS previous_year_sales,
+       {_growth_sql('S', 'N', 'py_S', 'py_N')} AS yoy_growth_pct,
+       {_growth_sql('S', 'N', 'pm_S', 'pm_N')} AS mom_growth_pct,
+       (sum(S) OVER (PARTITION BY year(m) ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DECIMAL(20,2) AS ytd_sales
+FROM t ORDER BY month
+"""
+
+
+def time_measure_sql(name: str) -> str:
+    """Reference SQL of one monthly time measure."""
+    return f"SELECT month, {name} FROM ({MONTHLY_TIME_INTELLIGENCE_SQL}) ORDER BY month"

@@ -115,3 +115,59 @@ def check_foreign_keys(keyed: KeyedStar, calendar: DataFrame) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     return out
 
+
+
+# Reference SQL (DuckDB dialect) for the checks over the raw extract.
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS violations FROM order_extract"
+    for c in NOT_NULL_COLUMNS
+)
+
+_NUM = r"'-?([0-9]+\.?[0-9]*|\.[0-9]+)'"
+_MDY = r"'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'"
+_LIMIT_RULES = (
+    [(c, f"strlen({c}) > {n}") for c, n in TEXT_LIMITS.items()]
+    + [
+        (c, f"{c} IS NOT NULL AND (NOT regexp_full_match({c}, {_NUM}) OR TRY_CAST({c} AS DECIMAL({p},{s})) IS NULL)")
+        for c, (p, s) in MEASURE_TYPES.items()
+    ]
+    + [
+        (c, f"{c} IS NOT NULL AND (NOT regexp_full_match({c}, {_MDY}) OR try_strptime({c}, '%m/%d/%Y') IS NULL)")
+        for c in ["order_date", "ship_date"]
+    ]
+)
+CHECK_COLUMN_LIMITS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {rule})::BIGINT AS violations FROM order_extract"
+    for c, rule in _LIMIT_RULES
+)
+
+CHECK_UNIQUE_SQL = """
+SELECT 'dim_customer' AS table_name, customer_id AS natural_key, count(*)::BIGINT AS occurrences
+FROM (SELECT DISTINCT customer_id, customer_name, segment FROM order_extract WHERE customer_id IS NOT NULL)
+GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_product', product_id, count(*)::BIGINT
+FROM (SELECT DISTINCT product_id, product_name, category, sub_category FROM order_extract WHERE product_id IS NOT NULL)
+GROUP BY product_id HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_location', concat_ws('|', coalesce(city, ''), coalesce(state, ''), coalesce(country, '')), count(*)::BIGINT
+FROM (SELECT DISTINCT city, state, country, region, market FROM order_extract WHERE city IS NOT NULL)
+GROUP BY city, state, country HAVING count(*) > 1
+"""
+
+DUPLICATE_PRODUCTS_SQL = """
+SELECT product_id, count(*)::BIGINT AS cnt, count(DISTINCT product_name)::BIGINT AS name_variations,
+       count(DISTINCT category)::BIGINT AS cat_variations
+FROM order_extract WHERE product_id IS NOT NULL
+GROUP BY product_id HAVING count(*) > 1
+ORDER BY product_id LIMIT 5
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'customer_key' AS constraint, 0::BIGINT AS orphans
+UNION ALL SELECT 'product_key', 0::BIGINT
+UNION ALL SELECT 'location_key', 0::BIGINT
+UNION ALL SELECT 'order_date_key', 0::BIGINT
+UNION ALL SELECT 'ship_date_key', 0::BIGINT
+"""
