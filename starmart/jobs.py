@@ -9,10 +9,16 @@ session and data folder.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import dimensions, facts, insights, measures, quality, reports
+from starmart.plans import customers, export, incremental, ingest, refresh
+from starmart.session import store_dir
+from starmart.sources import feed
 from starmart.sources.extract import read_table
+from starmart.sources.store import TableStore
 from starmart.plans.star import star_for
 
 
@@ -149,3 +155,46 @@ check_not_null = _extract(quality.check_not_null)
 check_column_limits = _extract(quality.check_column_limits)
 check_unique = _extract(quality.check_unique)
 duplicate_products = _extract(quality.duplicate_products)
+
+
+def extract_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the delivery-feed lines; store staging rows and rejects; return the staging rows."""
+    target = store_dir(spark, "feed_ingest", data_dir)
+    return ingest.ingest_feed(read_table(spark, data_dir, "extract_lines"), target).staging
+
+
+def extract_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery-feed lines that cannot be read, with the reason."""
+    return feed.reject_rows(feed.parse_lines(read_table(spark, data_dir, "extract_lines")))
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish the star from order_extract; row counts per load outcome."""
+    store = TableStore(spark, store_dir(spark, "warehouse", data_dir))
+    return refresh.refresh_warehouse(read_table(spark, data_dir, "order_extract"), store)
+
+
+def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the seven export datasets as CSV folders; rows per dataset."""
+    return export.export_reports(star_for(spark, data_dir), store_dir(spark, "exports", data_dir))
+
+
+def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge order_extract's customers into customer_master and store the result."""
+    store = TableStore(spark, store_dir(spark, "customers", data_dir))
+    run = store.new_run()
+    merged = customers.upsert_customers(
+        read_table(spark, data_dir, "customer_master"),
+        read_table(spark, data_dir, "order_extract"),
+        datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None),
+    )
+    path = store.run_path(run, "dim_customer")
+    merged.write.parquet(path)
+    store.publish(run, {"dim_customer": path})
+    return spark.read.parquet(path)
+
+
+def incremental_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply order_extract file by file, resuming where a previous run stopped; one row per file."""
+    load = incremental.IncrementalLoad(spark, store_dir(spark, "incremental", data_dir))
+    return load.run(read_table(spark, data_dir, "order_extract"))

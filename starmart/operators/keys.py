@@ -15,8 +15,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from starmart.operators.joins import is_small
 from starmart.session import shared_dir
 
+# Up to this many rows, one ordered window numbers the rows directly.
+SMALL_ROWS = 100_000
+
 
 def _order_columns(order: Sequence[Column | str]) -> list[Column]:
     cols = []
@@ -36,12 +40,17 @@ def assign_keys(
 
     ``order`` holds column names (ascending, NULLs last) or sort Columns.
     Rows tied on the whole order get consecutive keys in no set order.
-    The result is backed by a checkpoint in the shared folder.
+    Large inputs are backed by a checkpoint in the shared folder; inputs of
+    at most ``SMALL_ROWS`` rows (checked) are numbered by one ordered window.
     """
     spark = df.sparkSession
+    cols = _order_columns(order)
+    start = offset if isinstance(offset, Column) else F.lit(offset)
+    if is_small(df, SMALL_ROWS):
+        # Checked bound: a single ordered window over at most SMALL_ROWS rows.
+        return df.withColumn(key, (start + F.row_number().over(Window.orderBy(*cols))).cast("long"))
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = _order_columns(order)
     tagged = (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
@@ -58,7 +67,6 @@ def assign_keys(
             F.lit(0),
         ),
     ).select("_part", "_base", "_before")
-    start = offset if isinstance(offset, Column) else F.lit(offset)
     keyed = tagged.join(F.broadcast(offsets), "_part").withColumn(
         key, (start + F.col("_before") + (F.col("_pos") - F.col("_base")) + 1).cast("long")
     )

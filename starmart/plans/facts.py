@@ -92,11 +92,14 @@ def keyed_for(star: Star) -> KeyedStar:
     return _KEYED[id(star)]
 
 
+def quarantine_rows(classified: DataFrame) -> DataFrame:
+    """Classified rows set aside because a date or number does not convert, with the reason."""
+    return classified.where(F.col("outcome") == "quarantined").select(*STAGING_COLUMNS, "extract_file", "reason")
+
+
 def fact_quarantine(star: Star) -> DataFrame:
     """Extract rows set aside because a date or number does not convert."""
-    return star.classified.where(F.col("outcome") == "quarantined").select(
-        *STAGING_COLUMNS, "extract_file", "reason"
-    )
+    return quarantine_rows(star.classified)
 
 
 def table_preview(keyed: KeyedStar, n: int = 5) -> DataFrame:
