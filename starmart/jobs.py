@@ -17,7 +17,9 @@ from starmart.plans import dimensions, facts, insights, measures, quality, repor
 from starmart.plans import customers, export, incremental, ingest, refresh
 from starmart.session import store_dir
 from starmart.sources import feed
+from starmart.schemas import STAGING_COLUMNS
 from starmart.sources.extract import read_table
+from starmart.streaming import feed as stream
 from starmart.sources.store import TableStore
 from starmart.plans.star import star_for
 
@@ -197,4 +199,23 @@ def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply order_extract file by file, resuming where a previous run stopped; one row per file."""
     load = incremental.IncrementalLoad(spark, store_dir(spark, "incremental", data_dir))
-    return load.run(read_table(spark, data_dir, "order_extract"))
+    return load.run(read_table(spark, data_dir, "order_extract"), files_per_step=12)
+
+approx_monthly_customer_count = _report(measures.approx_monthly_customer_count)
+
+
+def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest extract_lines as a stream into staging rows and rejects; the staging rows once all lines are in."""
+    target = store_dir(spark, "feed_ingest_stream", data_dir)
+    lines = stream.read_lines_stream(spark, data_dir, "extract_lines.parquet")
+    stream.start_feed_ingest(lines, f"{target}/out", f"{target}/checkpoint").awaitTermination()
+    columns = ["line_id", "file_name", "line_no", *STAGING_COLUMNS]
+    return stream.read_ingested(spark, f"{target}/out", "staging", columns)
+
+
+def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales over extract_lines read as a stream; the totals once all lines are in."""
+    target = store_dir(spark, "monthly_sales_stream", data_dir)
+    lines = stream.read_lines_stream(spark, data_dir, "extract_lines.parquet")
+    stream.start_monthly_sales(lines, f"{target}/out", f"{target}/checkpoint").awaitTermination()
+    return stream.read_monthly_sales(spark, f"{target}/out")

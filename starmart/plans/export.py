@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from starmart.plans import reports
 from starmart.plans.reports import EXPORTS
 from starmart.plans.star import Star
 
@@ -36,3 +37,18 @@ def export_reports(star: Star, target: str) -> DataFrame:
     return spark.createDataFrame(counts, "dataset string, row_count bigint").select(
         "dataset", F.col("row_count").cast("long")
     )
+
+
+# Reference SQL (DuckDB dialect): rows per saved dataset.
+REPORT_EXPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, (SELECT count(*) FROM ({sql}))::BIGINT AS row_count"
+    for name, sql in [
+        ("category_performance", reports.EXPORT_CATEGORY_PERFORMANCE_SQL),
+        ("regional_performance", reports.EXPORT_REGIONAL_PERFORMANCE_SQL),
+        ("monthly_trend", reports.EXPORT_MONTHLY_TREND_SQL),
+        ("customer_segments", reports.EXPORT_CUSTOMER_SEGMENTS_SQL),
+        ("quarterly_performance", reports.EXPORT_QUARTERLY_PERFORMANCE_SQL),
+        ("top_products", reports.EXPORT_TOP_PRODUCTS_SQL),
+        ("top_customers", reports.EXPORT_TOP_CUSTOMERS_SQL),
+    ]
+)

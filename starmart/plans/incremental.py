@@ -12,8 +12,12 @@ is applied wholly or not at all. Readers take facts only from recorded
 files and dimensions from the recorded step.
 
 Dimension state after step k lives in ``dims/step=k``. Every dimension
-rule is a lowest-row pick, so merging the previous state with a file's
-candidates gives the rule's result over all rows seen so far.
+rule is a lowest-row pick (for customers, the first variant of an id), so
+merging the previous state with new rows gives the rule's result over all
+rows seen so far, in one map-side-combined aggregate. Several files can be
+applied in one Spark pass: new ids are numbered by the first file that
+brings them, then by natural key, exactly as one-at-a-time application
+would number them, and the group's ledger entries are written together.
 """
 
 from __future__ import annotations
@@ -24,12 +28,12 @@ from pyspark.sql.utils import AnalysisException
 from starmart.operators.joins import BROADCAST_ROW_LIMIT, lookup_join
 from starmart.operators.keys import assign_keys
 from starmart.functions.parsing import date_key
-from starmart.plans import dimensions as dims
 from starmart.plans.facts import quarantine_rows
 from starmart.plans.load import classify, loaded_facts
+from starmart.plans.star import CLASSIFIED_SQL
 
 LEDGER_SCHEMA = (
-    "extract_file string, extracted_at timestamp, rows_read bigint, facts_added bigint, step int, "
+    "extract_file string, extracted_at timestamp_ntz, rows_read bigint, facts_added bigint, step int, "
     "max_customer_key bigint, max_product_key bigint, max_location_key bigint"
 )
 
@@ -41,14 +45,6 @@ DIMENSIONS = {
 }
 
 
-def _candidates(name: str, rows: DataFrame) -> DataFrame:
-    if name == "customer":
-        return dims.customer_lookup(dims.customer_rows(rows))
-    if name == "product":
-        return dims.product_rows(rows)
-    return dims.location_rows(rows)
-
-
 class IncrementalLoad:
     def __init__(self, spark: SparkSession, target: str) -> None:
         self.spark = spark
@@ -76,33 +72,44 @@ class IncrementalLoad:
         return self.spark.read.parquet(f"{self.target}/facts").join(F.broadcast(files), "extract_file", "left_semi")
 
     def _merge(self, name: str, step: int, rows: DataFrame, top: int) -> tuple[DataFrame, int, int]:
+        """Dimension ``name`` after adding ``rows`` (tagged with ``_rank``, their file's order)."""
         keys, attrs, key = DIMENSIONS[name]
         prev = self._dimension(name, step)
-        cand = _candidates(name, rows).withColumn(key, F.lit(None).cast("long"))
+        cand = rows.where(F.col(keys[0]).isNotNull()).select(
+            *keys, *attrs, F.lit(None).cast("long").alias(key), F.col("_rank").alias("_first")
+        )
+        if prev is not None:
+            prev = prev.withColumn("_first", F.lit(-1))
         pool = cand if prev is None else prev.unionByName(cand)
-        # Lowest attributes per key (NULLs last) and the key it already has, in one aggregate.
+        # Lowest attributes per key (NULLs last), the key it already has and the
+        # first file that brought it, in one aggregate.
         parts = []
         for c in attrs:
             parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
-        merged = pool.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("_best"), F.max(key).alias(key)).select(
-            *keys, *[F.col(f"_best.{c}").alias(c) for c in attrs], key
+        merged = pool.groupBy(*keys).agg(
+            F.min(F.struct(*parts)).alias("_best"), F.max(key).alias(key), F.min("_first").alias("_first")
+        ).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in attrs], key, "_first")
+        # New ids are numbered file by file, each file's ids in natural-key order.
+        new = assign_keys(
+            merged.where(F.col(key).isNull()).drop(key), ["_first", *keys], key, offset=top
         )
-        new = assign_keys(merged.where(F.col(key).isNull()).drop(key), keys, key, offset=top)
-        out = merged.where(F.col(key).isNotNull()).unionByName(new)
+        out = merged.where(F.col(key).isNotNull()).unionByName(new).drop("_first")
         path = f"{self.target}/dims/step={step + 1}/{name}"
         out.write.mode("overwrite").parquet(path)
         stored = self.spark.read.parquet(path)
         top_key, size = stored.agg(F.max(key), F.count(F.lit(1))).first()
         return stored, top_key or 0, size
 
-    def apply_file(self, extract_file: str, rows: DataFrame, step: int, tops: dict[str, int]) -> dict:
-        classified = classify(rows).cache()
+    def apply_files(self, files: list[str], rows: DataFrame, step: int, tops: dict[str, int]) -> dict:
+        """Apply ``files`` (in order) whose extract rows are ``rows``; nothing is recorded yet."""
+        rank = F.array_position(F.array(*[F.lit(f) for f in files]), F.col("extract_file"))
+        classified = classify(rows).withColumn("_rank", rank).cache()
         try:
             merged, new_tops, small = {}, {}, {}
             for name in DIMENSIONS:
                 merged[name], new_tops[name], size = self._merge(name, step, classified, tops[name])
                 small[name] = size <= BROADCAST_ROW_LIMIT
-            f = loaded_facts(classified)
+            f = loaded_facts(classified, keep=["extract_file"])
             f = lookup_join(
                 f, merged["customer"].select("customer_id", "customer_key"), ["customer_id"], small=small["customer"]
             )
@@ -117,20 +124,30 @@ class IncrementalLoad:
                 "order_date_key": date_key(F.col("order_date")),
                 "ship_date_key": date_key(F.col("ship_date")),
             })
-            folder = f"{self.target}/facts/extract_file={extract_file}"
-            f.write.mode("overwrite").parquet(folder)
-            quarantine_rows(classified).drop("extract_file").write.mode("overwrite").parquet(
-                f"{self.target}/quarantine/extract_file={extract_file}"
-            )
-            read, added = classified.agg(
-                F.count(F.lit(1)), F.count_if(F.col("outcome") == "loaded")
-            ).first()
+            # Replace only these files' partitions; recorded files stay untouched.
+            f.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "extract_file"
+            ).parquet(f"{self.target}/facts")
+            quarantine_rows(classified).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("extract_file").parquet(f"{self.target}/quarantine")
+            counts = {
+                r["extract_file"]: (r["read"], r["added"])
+                for r in classified.groupBy("extract_file")
+                .agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("outcome") == "loaded").alias("added"))
+                .collect()  # one row per file of this step
+            }
         finally:
             classified.unpersist()
-        return {"rows_read": read, "facts_added": added, "tops": new_tops}
+        return {"counts": counts, "tops": new_tops}
 
-    def run(self, extract: DataFrame, max_files: int | None = None) -> DataFrame:
-        """Apply every unrecorded file in order (at most ``max_files``); return the ledger."""
+    def run(self, extract: DataFrame, files_per_step: int = 1, max_files: int | None = None) -> DataFrame:
+        """Apply every unrecorded file in order and return the ledger.
+
+        ``files_per_step`` files are applied per Spark pass and recorded
+        together; the result equals applying them one at a time. At most
+        ``max_files`` files are applied (all when None).
+        """
         files = (
             extract.groupBy("extract_file").agg(F.max("extracted_at").alias("extracted_at"))
             .orderBy("extracted_at", "extract_file")
@@ -144,24 +161,32 @@ class IncrementalLoad:
             "product": last[0]["max_product_key"] if last else 0,
             "location": last[0]["max_location_key"] if last else 0,
         }
-        applied = 0
         # The file list is one row per delivered extract file.
-        for r in files.collect():
-            name = r["extract_file"]
-            if name in done:
-                continue
-            if max_files is not None and applied >= max_files:
-                break
-            result = self.apply_file(name, extract.where(F.col("extract_file") == name), step, tops)
+        pending = [(r["extract_file"], r["extracted_at"]) for r in files.collect() if r["extract_file"] not in done]
+        if max_files is not None:
+            pending = pending[:max_files]
+        for i in range(0, len(pending), files_per_step):
+            group = pending[i : i + files_per_step]
+            names = [g[0] for g in group]
+            rows = extract.where(F.col("extract_file").isin(names))
+            result = self.apply_files(names, rows, step, tops)
             step += 1
             tops = result["tops"]
-            entry = self.spark.createDataFrame(
-                [(name, r["extracted_at"], result["rows_read"], result["facts_added"], step,
-                  tops["customer"], tops["product"], tops["location"])],
+            entries = self.spark.createDataFrame(
+                [(name, at, *result["counts"].get(name, (0, 0)), step,
+                  tops["customer"], tops["product"], tops["location"]) for name, at in group],
                 LEDGER_SCHEMA,
             )
-            entry.coalesce(1).write.mode("append").json(f"{self.target}/_ledger")
-            applied += 1
+            # The commit point of the whole group.
+            entries.coalesce(1).write.mode("append").json(f"{self.target}/_ledger")
         return self.ledger().select("extract_file", "extracted_at", "rows_read", "facts_added").orderBy(
             "extracted_at", "extract_file"
         )
+
+
+# Reference SQL (DuckDB dialect): what each extract file contributes.
+INCREMENTAL_EXTRACT_LOAD_SQL = "WITH " + CLASSIFIED_SQL.strip() + """
+SELECT extract_file, max(extracted_at) AS extracted_at, count(*)::BIGINT AS rows_read,
+       count(*) FILTER (WHERE outcome = 'loaded')::BIGINT AS facts_added
+FROM classified GROUP BY extract_file ORDER BY 2, 1
+"""

@@ -84,9 +84,10 @@ def classify(
     return typed.withColumns({"outcome": outcome, "reason": reason})
 
 
-def loaded_facts(classified: DataFrame) -> DataFrame:
-    """Loaded rows with natural keys, typed measures and dates."""
+def loaded_facts(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Loaded rows with natural keys, typed measures and dates (and the ``keep`` columns)."""
     return classified.where(F.col("outcome") == "loaded").select(
+        *(keep or []),
         "customer_id", "product_id", "city", "state", "country", "order_id",
         F.col("order_day").alias("order_date"),
         F.col("ship_day").alias("ship_date"),

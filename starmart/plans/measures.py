@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from starmart.functions.measures import SCORECARD, apply_measures, needs_customers
 from starmart.functions.numeric import rounded
+from starmart.functions.parsing import month_label
 from starmart.operators.joins import lookup_join
 from starmart.operators.periods import compare_months, growth_pct, month_spine, year_to_date
 from starmart.operators.ranking import dense_rank_desc
@@ -190,3 +191,21 @@ FROM t ORDER BY month
 def time_measure_sql(name: str) -> str:
     """Reference SQL of one monthly time measure."""
     return f"SELECT month, {name} FROM ({MONTHLY_TIME_INTELLIGENCE_SQL}) ORDER BY month"
+
+
+def approx_monthly_customer_count(star: Star, relative_error: float = 0.01) -> DataFrame:
+    """Per order month: exact fact lines and an estimate of distinct customers.
+
+    The estimate is HyperLogLog++ (``approx_count_distinct``), whose sketches
+    merge map-side, so the shuffle carries one small sketch per month per
+    task instead of every customer id. Customer ids map 1:1 to customer
+    keys, so counting ids counts keys.
+    """
+    return (
+        star.facts.groupBy(month_label(F.col("order_date")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.approx_count_distinct("customer_id", relative_error).cast("double").alias("customers_approx"),
+        )
+        .orderBy("month")
+    )

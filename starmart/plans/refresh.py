@@ -26,7 +26,7 @@ from starmart.plans import dimensions as dims
 from starmart.plans.facts import KeyedStar, build_keyed, fact_quarantine
 from starmart.plans.load import outcome_counts
 from starmart.plans.quality import check_foreign_keys
-from starmart.plans.star import build_star
+from starmart.plans.star import CLASSIFIED_SQL, build_star
 from starmart.sources.store import TableStore
 
 
@@ -106,3 +106,13 @@ def refresh_warehouse(extract: DataFrame, store: TableStore, load_date: dt.datet
         tables[name] = path
     store.publish(run, tables)
     return outcome_counts(star.classified)
+
+
+# Reference SQL (DuckDB dialect): the load outcome of every extract row.
+WAREHOUSE_REFRESH_SQL = "WITH " + CLASSIFIED_SQL.strip() + """,
+names AS (SELECT * FROM (VALUES ('missing_required', 0), ('quarantined', 1), ('outside_calendar', 2),
+                                ('no_location', 3), ('loaded', 4)) v(outcome, ord))
+SELECT n.outcome, count(c.outcome)::BIGINT AS row_count
+FROM names n LEFT JOIN classified c ON c.outcome = n.outcome
+GROUP BY n.outcome, n.ord ORDER BY n.ord
+"""
