@@ -5,8 +5,9 @@ moves every row into one task. Instead the rows are range-partitioned on the
 ordering columns and sorted inside each partition; each row gets its
 position inside its partition, each partition counts its rows, and a running
 sum over the (few) partition counts gives every partition its offset. The
-partitioned data is checkpointed first, because range bounds come from a
-sample and a recomputation could cut the ranges differently.
+partitioned rows are stored with their partition and position first,
+because range bounds come from a sample and a recomputation could cut the
+ranges differently.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starmart.operators.joins import is_small
-from starmart.session import shared_dir
+from starmart.sources.tables import materialize
 
 # Up to this many rows, one ordered window numbers the rows directly.
 SMALL_ROWS = 100_000
@@ -40,7 +41,7 @@ def assign_keys(
 
     ``order`` holds column names (ascending, NULLs last) or sort Columns.
     Rows tied on the whole order get consecutive keys in no set order.
-    Large inputs are backed by a checkpoint in the shared folder; inputs of
+    Large inputs are stored once in the shared folder; inputs of
     at most ``SMALL_ROWS`` rows (checked) are numbered by one ordered window.
     """
     spark = df.sparkSession
@@ -49,14 +50,14 @@ def assign_keys(
     if is_small(df, SMALL_ROWS):
         # Checked bound: a single ordered window over at most SMALL_ROWS rows.
         return df.withColumn(key, (start + F.row_number().over(Window.orderBy(*cols))).cast("long"))
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
+    # Stored with their partition and position, so re-reading cannot re-cut the ranges.
+    tagged = materialize(
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "ranked",
     )
     # One row per non-empty partition: bounded by the partition count.
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_base"))

@@ -39,11 +39,15 @@ def category_scorecard(star: Star) -> DataFrame:
 def _sales_by_name(star: Star, names: DataFrame, key: str, attr: str, dim: DataFrame) -> DataFrame:
     # Facts collapse to one row per natural key before meeting the names.
     per_key = star.facts.groupBy(key).agg(F.sum("sales").alias("_s"))
-    named = lookup_join(per_key, dim.select(key, attr), [key]).groupBy(attr).agg(F.sum("_s").alias("_s"))
-    totals_ = names.join(named, attr, "left").select(
-        attr, F.coalesce(F.col("_s"), F.lit(0)).cast("decimal(20,2)").alias("_total")
+    named = (
+        lookup_join(per_key, dim.select(key, attr), [key])
+        .groupBy(attr)
+        .agg(F.sum("_s").alias("_s"))
+        .withColumnRenamed(attr, "_name")
     )
-    return totals_
+    # A NULL name is a name too: match it null-safely.
+    joined = names.join(named, names[attr].eqNullSafe(named["_name"]), "left")
+    return joined.select(attr, F.coalesce(F.col("_s"), F.lit(0)).cast("decimal(20,2)").alias("_total"))
 
 
 def product_rank(star: Star) -> DataFrame:

@@ -2,9 +2,9 @@
 
 ``build_star`` classifies the extract once, builds the entity dimensions
 from all of its rows, and keeps the loaded facts with their natural keys,
-typed measures and order and ship dates. All four are checkpointed to the
-shared folder, so reports scan small columnar files instead of re-parsing
-text, the way a warehouse serves queries from its stored tables.
+typed measures and order and ship dates. All are written once as Parquet to
+the shared folder, so reports scan only the columns they need instead of
+re-parsing text, the way a warehouse serves queries from its stored tables.
 
 Reports ask ``totals`` for additive base aggregates grouped by dimension
 attributes or order-date periods. Joining by natural key is equivalent to
@@ -32,7 +32,7 @@ from starmart.operators.joins import is_small, lookup_join
 from starmart.plans import dimensions as dims
 from starmart.plans.load import classify, loaded_facts
 from starmart.sources.extract import read_table
-from starmart.session import shared_dir
+from starmart.sources.tables import materialize
 
 # Columns each dimension contributes, and the natural key it joins on.
 DIMENSION_ATTRIBUTES = {
@@ -100,16 +100,15 @@ class Star:
 
 def build_star(extract: DataFrame) -> Star:
     """Classify ``extract`` and materialize its facts and dimensions."""
-    shared_dir(extract.sparkSession)
     classified = classify(extract)
-    facts = loaded_facts(classified).checkpoint(eager=True)
-    customer_rows = dims.customer_rows(extract).checkpoint(eager=True)
+    facts = materialize(loaded_facts(classified), "facts")
+    customer_rows = materialize(dims.customer_rows(extract), "customer_rows")
     return Star(
         classified=classified,
         facts=facts,
-        customers=dims.customer_lookup(customer_rows).checkpoint(eager=True),
-        products=dims.product_rows(extract).checkpoint(eager=True),
-        locations=dims.location_rows(extract).checkpoint(eager=True),
+        customers=materialize(dims.customer_lookup(customer_rows), "customers"),
+        products=materialize(dims.product_rows(extract), "products"),
+        locations=materialize(dims.location_rows(extract), "locations"),
         customer_rows=customer_rows,
     )
 

@@ -16,6 +16,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Version of the on-disk layout of stored tables, ledgers and stream progress.
+STORE_LAYOUT = "v1"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -49,7 +52,7 @@ def store_dir(spark: SparkSession, job: str, source: str) -> str:
     (refreshes) what the previous run published.
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/starmart/{job}/{tag}"
+    return f"{shared_dir(spark)}/starmart/{STORE_LAYOUT}/{job}/{tag}"
 
 
 def run_id() -> str:

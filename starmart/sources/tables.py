@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 
+from starmart.session import run_id, shared_dir
+
+_RUN = run_id()
+_COUNTER = itertools.count()
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored table."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into Parquet in the shared folder and return the stored table.
+
+    Cuts the lineage (a lost executor recomputes nothing upstream), and
+    later scans read only the columns and row groups they need. Written
+    in a single job, unlike ``checkpoint``, which computes its input twice
+    unless it is cached first.
+    """
+    path = f"{shared_dir(df.sparkSession)}/starmart/materialized/{_RUN}/{next(_COUNTER):05d}-{name}"
+    return write_parquet(df, path)
