@@ -173,7 +173,10 @@ def extract_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and publish the star from order_extract; row counts per load outcome."""
     store = TableStore(spark, store_dir(spark, "warehouse", data_dir))
-    return refresh.refresh_warehouse(read_table(spark, data_dir, "order_extract"), store)
+    star = star_for(spark, data_dir)
+    return refresh.refresh_warehouse(
+        read_table(spark, data_dir, "order_extract"), store, star=star, keyed=facts.keyed_for(star)
+    )
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:

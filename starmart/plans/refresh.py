@@ -26,7 +26,7 @@ from starmart.plans import dimensions as dims
 from starmart.plans.facts import KeyedStar, build_keyed, fact_quarantine
 from starmart.plans.load import outcome_counts
 from starmart.plans.quality import check_foreign_keys
-from starmart.plans.star import CLASSIFIED_SQL, build_star
+from starmart.plans.star import CLASSIFIED_SQL, Star, build_star
 from starmart.sources.store import TableStore
 
 
@@ -42,7 +42,7 @@ def _nulls(df: DataFrame, cols: list[str]) -> int:
     cond = F.lit(False)
     for c in cols:
         cond = cond | F.col(c).isNull()
-    return df.where(cond).limit(1).count()
+    return df.agg(F.count_if(cond)).first()[0]
 
 
 def validate(keyed: KeyedStar, calendar: DataFrame) -> list[str]:
@@ -75,13 +75,23 @@ def validate(keyed: KeyedStar, calendar: DataFrame) -> list[str]:
     return problems
 
 
-def refresh_warehouse(extract: DataFrame, store: TableStore, load_date: dt.datetime | None = None) -> DataFrame:
-    """Rebuild and publish the star from ``extract``; return row counts per outcome."""
+def refresh_warehouse(
+    extract: DataFrame,
+    store: TableStore,
+    load_date: dt.datetime | None = None,
+    star: Star | None = None,
+    keyed: KeyedStar | None = None,
+) -> DataFrame:
+    """Rebuild and publish the star from ``extract``; return row counts per outcome.
+
+    ``star`` and ``keyed`` may pass a star already built from this extract
+    in the session, so the build is not repeated.
+    """
     spark = extract.sparkSession
     stamp = F.lit(load_date or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
     run = store.new_run()
-    star = build_star(extract)
-    keyed = build_keyed(star)
+    star = star or build_star(extract)
+    keyed = keyed or build_keyed(star)
     current = store.current()
     calendar = store.read("dim_time") if "dim_time" in current else None
     tables: dict[str, str] = {}
