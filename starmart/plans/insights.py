@@ -2,8 +2,9 @@
 
 Each works on base aggregates of the star (per month, quarter, year,
 category, region or segment), so after one map-side-combined aggregation
-of the facts everything else touches at most one row per period or group.
-Ties go to the lowest name or the earliest period.
+of the facts everything else touches at most one row per period or group;
+the windows below without a partition run over those few rows only. Ties
+go to the lowest name or the earliest period.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ def items_per_order(star: Star) -> DataFrame:
 
 def category_share(star: Star) -> DataFrame:
     t = totals(star, ["category"])
+    # Over one row per category: the grand total without a second scan.
     w = Window.partitionBy()
     return t.select(
         "category",
@@ -78,8 +80,8 @@ def _extreme(df: DataFrame, period: str, best: bool) -> DataFrame:
 
 
 def seasonal_extremes(star: Star) -> DataFrame:
-    months = _monthly(star)
-    quarters = totals(star, ["year", "quarter"]).select("year", "quarter", "S")
+    months = _monthly(star).cache()
+    quarters = months.groupBy("year", "quarter").agg(F.sum("S").alias("S"))
     bm = _extreme(months, "month", True).select(
         "year", F.col("month").alias("best_month"), rounded(F.col("S"), 2, 20).alias("best_month_sales")
     )
@@ -139,22 +141,31 @@ def _top(df: DataFrame, value: str, label: str, highest: bool = True) -> DataFra
 
 
 def executive_summary(star: Star) -> DataFrame:
-    overall = totals(star, []).select(
+    # One scan of the facts at the finest grain the summary needs; every part
+    # below re-aggregates this small table (categories x quarters x regions x segments).
+    base = totals(star, ["category", "year", "quarter", "region", "segment"]).select(
+        "category", "year", "quarter", "region", "segment", "S", "P"
+    ).cache()
+
+    def by(*cols: str) -> DataFrame:
+        return base.groupBy(*cols).agg(F.sum("S").alias("S"), F.sum("P").alias("P"))
+
+    overall = base.agg(F.sum("S").alias("S"), F.sum("P").alias("P")).select(
         rounded(F.col("S"), 2, 20).alias("total_revenue"),
         rounded(percent(F.col("P"), F.col("S")), 2).alias("margin_pct"),
     )
-    cats = totals(star, ["category"]).select("category", percent(F.col("P"), F.col("S")).alias("_m"))
+    cats = by("category").select("category", percent(F.col("P"), F.col("S")).alias("_m"))
     best_cat = _top(cats, "_m", "category").select(F.col("category").alias("best_margin_category"))
     worst_cat = _top(cats, "_m", "category", highest=False).select(
         F.col("category").alias("worst_margin_category")
     )
-    quarters = totals(star, ["year", "quarter"]).select(
+    quarters = by("year", "quarter").select(
         "S", (F.col("year") * 10 + F.col("quarter")).alias("_period"), "year", "quarter"
     )
     peak = _top(quarters, "S", "_period").select(
         quarter_label(F.col("year"), F.col("quarter")).alias("peak_quarter")
     )
-    years = totals(star, ["year"]).select("year", "S")
+    years = by("year").select("year", "S")
     prior = years.select((F.col("year") + 1).alias("year"), F.col("S").alias("_prior"))
     growth = (
         years.join(prior, "year")
@@ -162,13 +173,10 @@ def executive_summary(star: Star) -> DataFrame:
         .select("year", percent(F.col("S") - F.col("_prior"), F.col("_prior")).alias("_g"))
     )
     fastest = _top(growth, "_g", "year").select(F.col("year").alias("fastest_growth_year"))
-    regions = totals(star, ["region"]).select("region", "S")
-    top_region = _top(regions, "S", "region").select(F.col("region").alias("top_region"))
-    segments = totals(star, ["segment"]).select("segment", "S")
-    top_segment = _top(segments, "S", "segment").select(F.col("segment").alias("top_segment"))
+    top_region = _top(by("region"), "S", "region").select(F.col("region").alias("top_region"))
+    top_segment = _top(by("segment"), "S", "segment").select(F.col("segment").alias("top_segment"))
     # Each side is at most one row; left joins keep the row when a side is empty.
-    one = overall.withColumn("_k", F.lit(1))
-    out = one
+    out = overall.withColumn("_k", F.lit(1))
     for side in [best_cat, worst_cat, peak, fastest, top_region, top_segment]:
         out = out.join(side.withColumn("_k", F.lit(1)), "_k", "left")
     return out.select(

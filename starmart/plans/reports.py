@@ -14,7 +14,7 @@ the whole table; ties break on the grouping columns so results repeat.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starmart.functions.numeric import percent, ratio, rounded, scaled
 from starmart.plans.star import STAR_SQL, Star, exact_ratio_sql, totals
@@ -28,8 +28,13 @@ def _margin() -> Column:
     return percent(F.col("P"), F.col("S"))
 
 
-def _grand_total(star: Star) -> DataFrame:
-    return totals(star, []).select(F.col("S").alias("_ALL"))
+def _with_grand_total(grouped: DataFrame) -> DataFrame:
+    """Add _ALL, the sales of all groups, from the grouped rows themselves.
+
+    The window runs over one row per group, after the facts are aggregated,
+    so the grand total costs no second scan of the facts.
+    """
+    return grouped.withColumn("_ALL", F.sum("S").over(Window.partitionBy()))
 
 
 def _by_sales(df: DataFrame, *ties: str) -> DataFrame:
@@ -40,9 +45,20 @@ def _by_sales(df: DataFrame, *ties: str) -> DataFrame:
 
 
 def overall_metrics(star: Star) -> DataFrame:
-    t = totals(star, [])
-    orders = star.facts.agg(F.count_distinct("order_id").alias("total_orders"))
-    return t.crossJoin(orders).select(
+    # One aggregate: Spark groups by order_id for the distinct count and
+    # carries the other sums as partial aggregates through the same shuffle.
+    t = star.facts.agg(
+        F.count(F.lit(1)).alias("N"),
+        F.count_distinct("order_id").alias("total_orders"),
+        F.sum("sales").cast("decimal(20,2)").alias("S"),
+        F.sum("profit").cast("decimal(20,2)").alias("P"),
+        F.sum("quantity").cast("decimal(28,4)").alias("Q"),
+        F.count("sales").alias("NS"),
+        F.count("profit").alias("NP"),
+        F.min("sales").alias("MIN_SALE"),
+        F.max("sales").alias("MAX_SALE"),
+    )
+    return t.select(
         F.col("N").alias("total_transactions"),
         "total_orders",
         F.col("S").alias("total_revenue"),
@@ -70,7 +86,7 @@ def sales_by_category(star: Star) -> DataFrame:
 
 
 def sales_by_region(star: Star) -> DataFrame:
-    t = totals(star, ["region"]).crossJoin(_grand_total(star))
+    t = _with_grand_total(totals(star, ["region"]))
     return _by_sales(t, "region").select(
         "region",
         F.col("N").alias("num_transactions"),
@@ -118,7 +134,7 @@ def chart_regional_sales(star: Star) -> DataFrame:
 
 
 def chart_segment_share(star: Star) -> DataFrame:
-    t = totals(star, ["segment"]).crossJoin(_grand_total(star))
+    t = _with_grand_total(totals(star, ["segment"]))
     return _by_sales(t, "segment").select(
         "segment",
         scaled(F.col("S"), 1_000_000, 1).alias("sales_m"),
