@@ -93,6 +93,8 @@ measure_yoy_growth_pct = _time_measure("yoy_growth_pct")
 measure_mom_growth_pct = _time_measure("mom_growth_pct")
 measure_ytd_sales = _time_measure("ytd_sales")
 monthly_time_intelligence = _report(measures.monthly_time_intelligence)
+quarterly_time_intelligence = _report(measures.quarterly_time_intelligence)
+yearly_time_intelligence = _report(measures.yearly_time_intelligence)
 
 items_per_order = _report(insights.items_per_order)
 category_share = _report(insights.category_share)

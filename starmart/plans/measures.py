@@ -68,23 +68,65 @@ def customer_rank(star: Star) -> DataFrame:
     ).orderBy("customer_rank", "customer_name")
 
 
-def monthly_time_intelligence(star: Star) -> DataFrame:
-    """Per calendar month: sales, previous-year sales, YoY and MoM growth, YTD sales."""
+# Calendar grains: months per period and how a period start is labelled.
+GRAINS = {
+    "month": (1, lambda d: F.date_format(d, "yyyy-MM")),
+    "quarter": (3, lambda d: F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string"))),
+    "year": (12, lambda d: F.year(d).cast("string")),
+}
+
+
+def time_intelligence(star: Star, grain: str = "month") -> DataFrame:
+    """Per calendar period: sales, previous-year sales, YoY and previous-period growth, YTD sales.
+
+    Periods are every month, quarter or year of the calendar, with or
+    without facts. Monthly totals are computed once from the facts; periods
+    roll them up, so comparisons shift dates, never rows.
+    """
     spark = star.facts.sparkSession
+    months, label = GRAINS[grain]
     monthly = totals(star, ["month_start"]).select("month_start", "S", "N")
-    spine = month_spine(spark, CALENDAR_START, CALENDAR_END)
-    t = spine.join(monthly, "month_start", "left")
-    t = compare_months(t, monthly, 12, "py")
-    t = compare_months(t, monthly, 1, "pm")
+    start = F.trunc("month_start", grain if grain != "month" else "month")
+    periods = monthly.groupBy(start.alias("month_start")).agg(
+        F.sum("S").alias("S"), F.sum("N").alias("N")
+    )
+    spine = month_spine(spark, CALENDAR_START, CALENDAR_END).select(start.alias("month_start")).distinct()
+    t = spine.join(periods, "month_start", "left")
+    t = compare_months(t, periods, 12, "py")
+    t = compare_months(t, periods, months, "pp")
     has = F.coalesce(F.col("N"), F.lit(0)) > 0
     return t.select(
-        F.date_format("month_start", "yyyy-MM").alias("month"),
+        label(F.col("month_start")).alias("period"),
         rounded(F.when(has, F.col("S")), 2, 20).alias("sales"),
         rounded(F.when(F.col("py_N") > 0, F.col("py_S")), 2, 20).alias("previous_year_sales"),
         rounded(growth_pct("S", "N", "py_S", "py_N"), 2).alias("yoy_growth_pct"),
-        rounded(growth_pct("S", "N", "pm_S", "pm_N"), 2).alias("mom_growth_pct"),
+        rounded(growth_pct("S", "N", "pp_S", "pp_N"), 2).alias("pop_growth_pct"),
         rounded(year_to_date("S"), 2, 20).alias("ytd_sales"),
-    ).orderBy("month")
+        "month_start",
+    ).orderBy("month_start").drop("month_start")
+
+
+def monthly_time_intelligence(star: Star) -> DataFrame:
+    """Per calendar month: sales, previous-year sales, YoY and MoM growth, YTD sales."""
+    return time_intelligence(star, "month").select(
+        F.col("period").alias("month"), "sales", "previous_year_sales", "yoy_growth_pct",
+        F.col("pop_growth_pct").alias("mom_growth_pct"), "ytd_sales",
+    )
+
+
+def quarterly_time_intelligence(star: Star) -> DataFrame:
+    """Per calendar quarter ('yyyy-Qn'): sales, previous-year sales, YoY and QoQ growth, YTD sales."""
+    return time_intelligence(star, "quarter").select(
+        F.col("period").alias("quarter"), "sales", "previous_year_sales", "yoy_growth_pct",
+        F.col("pop_growth_pct").alias("qoq_growth_pct"), "ytd_sales",
+    )
+
+
+def yearly_time_intelligence(star: Star) -> DataFrame:
+    """Per calendar year: sales, previous-year sales and YoY growth."""
+    return time_intelligence(star, "year").select(
+        F.col("period").alias("year"), "sales", "previous_year_sales", "yoy_growth_pct",
+    )
 
 
 def time_measure(star: Star, name: str) -> DataFrame:
@@ -170,28 +212,46 @@ def _growth_sql(s: str, n: str, ps: str, pn: str) -> str:
     )
 
 
-MONTHLY_TIME_INTELLIGENCE_SQL = STAR_SQL + f"""
+def _time_sql(grain: str, label: str, step: int, columns: str) -> str:
+    return STAR_SQL + f"""
 , spine AS (SELECT (generate_series)::DATE AS m
-            FROM generate_series(DATE '2011-01-01', DATE '2014-12-01', INTERVAL 1 MONTH)),
-  monthly AS (SELECT date_trunc('month', order_date)::DATE AS m, sum(sales) AS S, count(*) AS N
+            FROM generate_series(DATE '2011-01-01', DATE '2014-12-01', INTERVAL {step} MONTH)),
+  periods AS (SELECT date_trunc('{grain}', order_date)::DATE AS m, sum(sales) AS S, count(*) AS N
               FROM star GROUP BY 1),
   t AS (
-    SELECT s.m, cur.S, cur.N, py.S AS py_S, py.N AS py_N, pm.S AS pm_S, pm.N AS pm_N
+    SELECT s.m, cur.S, cur.N, py.S AS py_S, py.N AS py_N, pp.S AS pp_S, pp.N AS pp_N
     FROM spine s
-    LEFT JOIN monthly cur ON cur.m = s.m
-    LEFT JOIN monthly py ON py.m = (s.m - INTERVAL 12 MONTH)::DATE
-    LEFT JOIN monthly pm ON pm.m = (s.m - INTERVAL 1 MONTH)::DATE
+    LEFT JOIN periods cur ON cur.m = s.m
+    LEFT JOIN periods py ON py.m = (s.m - INTERVAL 12 MONTH)::DATE
+    LEFT JOIN periods pp ON pp.m = (s.m - INTERVAL {step} MONTH)::DATE
+  ),
+  r AS (
+    SELECT m, {label} AS period,
+           (CASE WHEN coalesce(N, 0) > 0 THEN S END)::DECIMAL(20,2) AS sales,
+           (CASE WHEN py_N > 0 THEN py_S END)::DECIMAL(20,2) AS previous_year_sales,
+           {_growth_sql('S', 'N', 'py_S', 'py_N')} AS yoy_growth_pct,
+           {_growth_sql('S', 'N', 'pp_S', 'pp_N')} AS pop_growth_pct,
+           (sum(S) OVER (PARTITION BY year(m) ORDER BY m
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DECIMAL(20,2) AS ytd_sales
+    FROM t
   )
-SELECT strftime(m, '%Y-%m') AS month,
-       (CASE WHEN coalesce(N, 0) > 0 THEN S END)::DECIMAL(20,2) AS sales,
-       (CASE WHEN py_N > 0 THEN py_S END)::DECIMAL(20,2) AS previous_year_sales,
-       {_growth_sql('S', 'N', 'py_S', 'py_N')} AS yoy_growth_pct,
-       {_growth_sql('S', 'N', 'pm_S', 'pm_N')} AS mom_growth_pct,
-       (sum(S) OVER (PARTITION BY year(m) ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DECIMAL(20,2) AS ytd_sales
-FROM t ORDER BY month
+SELECT {columns} FROM r ORDER BY m
 """
 
 
+MONTHLY_TIME_INTELLIGENCE_SQL = _time_sql(
+    "month", "strftime(m, '%Y-%m')", 1,
+    "period AS month, sales, previous_year_sales, yoy_growth_pct, pop_growth_pct AS mom_growth_pct, ytd_sales",
+)
+QUARTERLY_TIME_INTELLIGENCE_SQL = _time_sql(
+    "quarter", "year(m) || '-Q' || quarter(m)", 3,
+    "period AS quarter, sales, previous_year_sales, yoy_growth_pct, pop_growth_pct AS qoq_growth_pct, ytd_sales",
+)
+YEARLY_TIME_INTELLIGENCE_SQL = _time_sql(
+    "year", "year(m)::VARCHAR", 12, "period AS year, sales, previous_year_sales, yoy_growth_pct",
+)
+
+
 def time_measure_sql(name: str) -> str:
     """Reference SQL of one monthly time measure."""
     return f"SELECT month, {name} FROM ({MONTHLY_TIME_INTELLIGENCE_SQL}) ORDER BY month"

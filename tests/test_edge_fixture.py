@@ -146,3 +146,13 @@ def test_column_limits_find_planted_faults(spark):
     got = {r.column_name: r.violations for r in quality.check_column_limits(extract_frame(spark, damaged)).collect()}
     assert got["sales"] == 1 and got["customer_id"] == 1
     assert sum(got.values()) == 2
+
+
+def test_yearly_and_quarterly_growth(star):
+    years = {r.year: r.yoy_growth_pct for r in measures.yearly_time_intelligence(star).collect()}
+    assert years == {"2011": Decimal("0.00"), "2012": Decimal("20.00"), "2013": Decimal("-100.00"), "2014": None}
+    q = {r.quarter: r for r in measures.quarterly_time_intelligence(star).collect()}
+    assert len(q) == 16
+    assert q["2012-Q1"].sales == Decimal("600.00") and q["2012-Q1"].yoy_growth_pct == Decimal("20.00")
+    assert q["2011-Q2"].qoq_growth_pct == Decimal("-100.00") and q["2011-Q3"].qoq_growth_pct is None
+    assert q["2012-Q1"].ytd_sales == Decimal("600.00") and q["2012-Q2"].ytd_sales == Decimal("600.00")

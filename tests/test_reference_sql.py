@@ -23,6 +23,8 @@ CASES |= {
     "measure_product_rank": measures.PRODUCT_RANK_SQL,
     "measure_customer_rank": measures.CUSTOMER_RANK_SQL,
     "monthly_time_intelligence": measures.MONTHLY_TIME_INTELLIGENCE_SQL,
+    "quarterly_time_intelligence": measures.QUARTERLY_TIME_INTELLIGENCE_SQL,
+    "yearly_time_intelligence": measures.YEARLY_TIME_INTELLIGENCE_SQL,
     "items_per_order": insights.ITEMS_PER_ORDER_SQL,
     "category_share": insights.CATEGORY_SHARE_SQL,
     "region_concentration": insights.REGION_CONCENTRATION_SQL,
@@ -49,7 +51,7 @@ CASES |= {
 }
 
 ORDERED = {f"measure_{n}" for n in TIME} | {
-    "monthly_time_intelligence", "table_preview", "sales_detail", "duplicate_products",
+    "monthly_time_intelligence", "quarterly_time_intelligence", "yearly_time_intelligence", "table_preview", "sales_detail", "duplicate_products",
     "quarter_over_quarter_growth", "fact_sales",
 }
 
