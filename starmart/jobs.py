@@ -14,7 +14,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import dimensions, facts, insights, measures, quality, reports
-from starmart.plans import customers, export, incremental, ingest, refresh
+from starmart.plans import customers, export, incremental, ingest, load, refresh
 from starmart.session import store_dir
 from starmart.sources import feed
 from starmart.schemas import STAGING_COLUMNS
@@ -224,3 +224,8 @@ def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stream.read_lines_stream(spark, data_dir, "extract_lines.parquet")
     stream.start_monthly_sales(lines, f"{target}/out", f"{target}/checkpoint").awaitTermination()
     return stream.read_monthly_sales(spark, f"{target}/out")
+
+
+def load_outcomes_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract file of order_extract: rows read and rows per load outcome."""
+    return load.outcomes_by_file(star_for(spark, data_dir).classified)

@@ -107,3 +107,16 @@ def outcome_counts(classified: DataFrame) -> DataFrame:
         .orderBy("_ord")
         .drop("_ord")
     )
+
+
+def outcomes_by_file(classified: DataFrame) -> DataFrame:
+    """Per extract file: rows read and rows per load outcome, to find the deliveries that lose rows.
+
+    The outcome list is fixed, so the pivot needs no extra pass to find its values.
+    """
+    counts = classified.groupBy("extract_file").pivot("outcome", OUTCOMES).agg(F.count(F.lit(1)))
+    return counts.select(
+        "extract_file",
+        sum((F.coalesce(F.col(o), F.lit(0)) for o in OUTCOMES), F.lit(0)).cast("long").alias("rows_read"),
+        *[F.coalesce(F.col(o), F.lit(0)).cast("long").alias(o) for o in OUTCOMES],
+    ).orderBy("extract_file")

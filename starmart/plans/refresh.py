@@ -9,7 +9,8 @@ Steps:
 3. write dim_customer, dim_product, dim_location, fact_sales and the
    quarantine table (rows whose dates or numbers do not convert, with the
    reason) into this run's own folders, stamping every row with one
-   load_date for the run; keep the calendar, building it once if missing;
+   load_date for the run; keep the calendar, building it once if missing
+   or declared empty;
 4. publish all tables in one manifest entry.
 
 Any failure raises before step 4, so readers keep the previous tables.
@@ -21,15 +22,48 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from starmart.plans import dimensions as dims
 from starmart.plans.facts import KeyedStar, build_keyed, fact_quarantine
 from starmart.plans.load import outcome_counts
 from starmart.plans.quality import check_foreign_keys
 from starmart.plans.star import CLASSIFIED_SQL, Star, build_star
+from starmart.schemas import (
+    DIM_CUSTOMER_SCHEMA,
+    DIM_LOCATION_SCHEMA,
+    DIM_PRODUCT_SCHEMA,
+    DIM_TIME_SCHEMA,
+    FACT_SALES_SCHEMA,
+    LOAD_DATE,
+)
 from starmart.sources.store import TableStore
 
 
+# The published star: every table ends with the run's load_date.
+STAR_SCHEMAS = {
+    name: StructType([*schema.fields, LOAD_DATE])
+    for name, schema in [
+        ("dim_customer", DIM_CUSTOMER_SCHEMA),
+        ("dim_product", DIM_PRODUCT_SCHEMA),
+        ("dim_location", DIM_LOCATION_SCHEMA),
+        ("dim_time", DIM_TIME_SCHEMA),
+        ("fact_sales", FACT_SALES_SCHEMA),
+    ]
+}
+
+
+def create_warehouse(store: TableStore) -> None:
+    """Declare the empty star (four dimensions and the fact) in ``store``."""
+    store.create(STAR_SCHEMAS)
+
+
+def reset_warehouse(store: TableStore) -> None:
+    """Unpublish the fact, then the dimensions; staging and files stay."""
+    store.drop(["fact_sales"])
+    store.drop(["dim_customer", "dim_product", "dim_location", "dim_time", "fact_quarantine"])
+
+
 class RefreshFailed(RuntimeError):
     """The new star failed validation; nothing was published."""
 
@@ -95,7 +129,7 @@ def refresh_warehouse(
     current = store.current()
     calendar = store.read("dim_time") if "dim_time" in current else None
     tables: dict[str, str] = {}
-    if calendar is None:
+    if calendar is None or calendar.limit(1).count() == 0:
         path = store.run_path(run, "dim_time")
         dims.dim_time(spark).withColumn("load_date", stamp).write.parquet(path)
         tables["dim_time"] = path
@@ -126,3 +160,13 @@ SELECT n.outcome, count(c.outcome)::BIGINT AS row_count
 FROM names n LEFT JOIN classified c ON c.outcome = n.outcome
 GROUP BY n.outcome, n.ord ORDER BY n.ord
 """
+
+LOAD_OUTCOMES_BY_FILE_SQL = "WITH " + CLASSIFIED_SQL.strip() + """
+SELECT extract_file, count(*)::BIGINT AS rows_read,
+       count(*) FILTER (WHERE outcome = 'missing_required')::BIGINT AS missing_required,
+       count(*) FILTER (WHERE outcome = 'quarantined')::BIGINT AS quarantined,
+       count(*) FILTER (WHERE outcome = 'outside_calendar')::BIGINT AS outside_calendar,
+       count(*) FILTER (WHERE outcome = 'no_location')::BIGINT AS no_location,
+       count(*) FILTER (WHERE outcome = 'loaded')::BIGINT AS loaded
+FROM classified GROUP BY extract_file ORDER BY extract_file
+"""

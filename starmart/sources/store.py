@@ -6,11 +6,13 @@ validated. Readers follow the newest manifest entry, so a run that fails
 half way changes nothing readers see, and the previous tables stay current.
 The manifest is itself a small Spark-written JSON dataset (one entry per
 table per run), so the store works on any file system Spark can write.
+Dropping a table publishes an empty entry for it; no file is deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from starmart.session import run_id
@@ -38,13 +40,27 @@ class TableStore:
         except AnalysisException:
             return {}
         latest = entries.groupBy("table").agg(F.max(F.struct("run", "path")).alias("v"))
-        # One row per table name: a handful of rows.
-        return {r["table"]: r["v"]["path"] for r in latest.collect()}
+        # One row per table name: a handful of rows. An empty path marks a dropped table.
+        return {r["table"]: r["v"]["path"] for r in latest.collect() if r["v"]["path"]}
 
     def read(self, table: str) -> DataFrame | None:
         path = self.current().get(table)
         return self.spark.read.parquet(path) if path else None
 
+    def create(self, schemas: dict[str, StructType]) -> None:
+        """Declare empty tables with the given schemas and publish them together."""
+        run = self.new_run()
+        tables = {}
+        for name, schema in schemas.items():
+            path = self.run_path(run, name)
+            self.spark.createDataFrame([], schema).write.parquet(path)
+            tables[name] = path
+        self.publish(run, tables)
+
+    def drop(self, names: list[str]) -> None:
+        """Stop publishing ``names``; readers no longer see them. Files are kept."""
+        self.publish(self.new_run(), {n: "" for n in names})
+
     def publish(self, run: str, tables: dict[str, str]) -> None:
         """Make ``tables`` (name to folder) current, in one manifest write."""
         rows = [(run, name, path) for name, path in sorted(tables.items())]

@@ -176,3 +176,16 @@ def test_keyed_fact_has_resolvable_keys(spark, sf001):
     keyed = facts.keyed_for(star_for(spark, sf001))
     orphans = quality.check_foreign_keys(keyed, dimensions.dim_time(spark))
     assert orphans.where("orphans > 0").count() == 0
+
+
+def test_create_and_reset_warehouse(spark):
+    store = TableStore(spark, scratch())
+    refresh.create_warehouse(store)
+    assert set(store.current()) == set(refresh.STAR_SCHEMAS)
+    fact = store.read("fact_sales")
+    assert fact.count() == 0 and fact.columns[0] == "sales_key" and fact.columns[-1] == "load_date"
+    refresh.refresh_warehouse(extract_frame(spark), store)
+    assert store.read("fact_sales").count() == 6
+    assert store.read("dim_time").count() == 1461  # the declared empty calendar is filled once
+    refresh.reset_warehouse(store)
+    assert store.current() == {}

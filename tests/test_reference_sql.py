@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.plans import facts, insights, measures, quality
+from starmart.plans import facts, insights, measures, quality, refresh
 
 from .compare import assert_same, duck
 
@@ -48,6 +48,7 @@ CASES |= {
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "duplicate_products": quality.DUPLICATE_PRODUCTS_SQL,
     "check_foreign_keys": quality.CHECK_FOREIGN_KEYS_SQL,
+    "load_outcomes_by_file": refresh.LOAD_OUTCOMES_BY_FILE_SQL,
 }
 
 ORDERED = {f"measure_{n}" for n in TIME} | {
