@@ -36,6 +36,7 @@ def assign_keys(
     key: str,
     offset: int | Column = 0,
     partitions: int | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Add ``key`` numbering the rows offset+1..offset+n in ``order``.
 
@@ -43,11 +44,14 @@ def assign_keys(
     Rows tied on the whole order get consecutive keys in no set order.
     Large inputs are stored once in the shared folder; inputs of
     at most ``SMALL_ROWS`` rows (checked) are numbered by one ordered window.
+    ``small`` passes the result of an earlier size check.
     """
     spark = df.sparkSession
     cols = _order_columns(order)
     start = offset if isinstance(offset, Column) else F.lit(offset)
-    if is_small(df, SMALL_ROWS):
+    if small is None:
+        small = is_small(df, SMALL_ROWS)
+    if small:
         # Checked bound: a single ordered window over at most SMALL_ROWS rows.
         return df.withColumn(key, (start + F.row_number().over(Window.orderBy(*cols))).cast("long"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from starmart.functions.parsing import date_key
 from starmart.operators.best_row import best_row
 from starmart.operators.joins import lookup_join
+from starmart.operators import keys
 from starmart.operators.keys import assign_keys
 from starmart.plans import dimensions as dims
 from starmart.plans.star import CLASSIFIED_SQL, STAR_SQL, Star
@@ -73,7 +74,8 @@ def build_keyed(star: Star) -> KeyedStar:
         "order_date_key": date_key(F.col("order_date")),
         "ship_date_key": date_key(F.col("ship_date")),
     })
-    numbered = assign_keys(f, FACT_ORDER, "sales_key")
+    # The loaded facts are stored Parquet, so their row count comes from file footers.
+    numbered = assign_keys(f, FACT_ORDER, "sales_key", small=star.facts.count() <= keys.SMALL_ROWS)
     return KeyedStar(
         dim_customer=customers,
         dim_product=products,
