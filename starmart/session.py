@@ -39,7 +39,6 @@ def shared_dir(spark: SparkSession) -> str:
             )
         # A single-machine session has no cluster folder to share; use a scratch one.
         base = tempfile.mkdtemp(prefix="starmart-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if current is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")
