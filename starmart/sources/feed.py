@@ -20,7 +20,7 @@ generation with no Python and no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starmart.schemas import STAGING_COLUMNS
 
@@ -115,3 +115,40 @@ EXTRACT_CSV_INGEST_SQL = PARSED_LINES_SQL + "SELECT line_id, file_name, line_no,
 EXTRACT_CSV_REJECTS_SQL = PARSED_LINES_SQL + (
     "SELECT line_id, file_name, line_no, raw_line, reason FROM r WHERE reason IS NOT NULL ORDER BY line_id"
 )
+
+
+def read_feed_files(spark, path: str, received_at=None) -> DataFrame:
+    """Delivery files under ``path`` as lines: line_id, file_name, line_no, line, received_at.
+
+    Files are read with the text source, split across tasks like any large
+    input. Line numbers come from each split's position inside its file:
+    every split is stored with its rows' positions, splits are counted, and a
+    running sum over a file's split counts (one row per split) gives each
+    split its first line number. No file is ever read by a single task.
+    ``received_at`` defaults to the file's modification time.
+    """
+    from starmart.sources.tables import materialize
+
+    raw = spark.read.format("text").load(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    # Stored with their positions, so re-reading cannot re-split the files differently.
+    lines = materialize(raw, "feed_lines")
+    splits = lines.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_base"))
+    before = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1)
+    numbered = lines.join(F.broadcast(offsets.select("_path", "_start", "_base", "_first")), ["_path", "_start"])
+    line_no = (F.col("_first") + F.col("_pos") - F.col("_base")).cast("int")
+    stamp = F.col("_mtime") if received_at is None else F.lit(received_at)
+    return numbered.select(
+        F.xxhash64("_path", line_no).alias("line_id"),
+        "file_name",
+        line_no.alias("line_no"),
+        "line",
+        stamp.cast("timestamp_ntz").alias("received_at"),
+    )

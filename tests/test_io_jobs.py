@@ -189,3 +189,28 @@ def test_create_and_reset_warehouse(spark):
     assert store.read("dim_time").count() == 1461  # the declared empty calendar is filled once
     refresh.reset_warehouse(store)
     assert store.current() == {}
+
+
+def test_read_feed_files_numbers_lines_across_splits(spark):
+    from .edge import HEADER
+
+    folder = scratch()
+    body = [HEADER, *RECORDS]
+    # Two made-up delivery files; the second repeats its header inside and ends lines with CR.
+    with open(os.path.join(folder, "feed_01.csv"), "w", encoding="utf-8") as f:
+        f.write("\n".join(body) + "\n")
+    with open(os.path.join(folder, "feed_02.csv"), "w", encoding="utf-8") as f:
+        f.write("\r\n".join([HEADER, RECORDS[0], HEADER, RECORDS[1]]) + "\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        lines = feed.read_feed_files(spark, folder).cache()
+        assert lines.rdd.getNumPartitions() >= 1
+        got = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 15
+    assert [got[("feed_01.csv", i + 1)] for i in range(11)] == body
+    assert got[("feed_02.csv", 3)].startswith("Category,") and got[("feed_02.csv", 4)] == RECORDS[1]
+    parsed = feed.parse_lines(lines)
+    assert feed.staging_rows(parsed).count() == 9 + 3
+    assert [r.reason for r in feed.reject_rows(parsed).collect()] == ["quoting"]
