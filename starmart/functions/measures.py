@@ -7,7 +7,8 @@ measure from them, so a scorecard of many measures is one aggregation.
 
 Guarded ratios use div0: 0 when the divisor is zero or NULL, NULL when only
 the numerator is NULL. Values are exact decimals; callers round as the last
-step.
+step. ``sales_performance`` compares a group's sales with the sales of all
+categories under the same other filters and groupings.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from starmart.functions.numeric import div0, rounded
 
@@ -39,9 +40,14 @@ def _margin_pct(by: list[str]) -> Column:
 
 
 def _sales_of_all(by: list[str]) -> Column:
-    # The total with the category filter removed; other groupings stay.
-    others = [c for c in by if c != "category"]
-    return F.sum(F.coalesce(F.col("S"), F.lit(0))).over(Window.partitionBy(*others))
+    # Sales with the category filter removed (see ``ALL_SALES``), 0 when there are none.
+    return F.coalesce(F.col(ALL_SALES), F.lit(0))
+
+
+# Column holding sales with the category filter removed, supplied by the evaluator.
+ALL_SALES = "_all_sales"
+# The attribute whose filter the sales-performance comparison removes.
+PERFORMANCE_ATTRIBUTE = "category"
 
 
 MEASURES: dict[str, Measure] = {

@@ -9,21 +9,38 @@ shifting dates, and accumulate year-to-date sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
-
-from starmart.functions.measures import SCORECARD, apply_measures, needs_customers
+from pyspark.sql import Column, DataFrame, functions as F
+
+from starmart.functions.measures import (
+    ALL_SALES,
+    PERFORMANCE_ATTRIBUTE,
+    SCORECARD,
+    apply_measures,
+    needs_customers,
+)
 from starmart.functions.numeric import rounded
 from starmart.functions.parsing import month_label
-from starmart.operators.joins import lookup_join
 from starmart.operators.periods import compare_months, growth_pct, month_spine, year_to_date
 from starmart.operators.ranking import dense_rank_desc
 from starmart.plans.load import CALENDAR_END, CALENDAR_START
 from starmart.plans.star import STAR_SQL, Star, exact_ratio_sql, totals
 
 
-def evaluate(star: Star, names: list[str], by: list[str]) -> DataFrame:
-    """The measures ``names`` over the facts grouped by ``by``."""
-    base = totals(star, by, customers=needs_customers(names))
+def evaluate(
+    star: Star, names: list[str], by: list[str], where: dict[str, Column] | None = None
+) -> DataFrame:
+    """The measures ``names`` over the facts grouped by ``by``, under the filters ``where``.
+
+    ``where`` maps attributes (as in ``star.totals``) to predicates.
+    """
+    where = dict(where or {})
+    base = totals(star, by, customers=needs_customers(names), where=where)
+    if "sales_performance" in names:
+        # Remove only the category filter and grouping; everything else stays.
+        others = [c for c in by if c != PERFORMANCE_ATTRIBUTE]
+        kept = {k: v for k, v in where.items() if k != PERFORMANCE_ATTRIBUTE}
+        all_sales = totals(star, others, where=kept).select(*others, F.col("S").alias(ALL_SALES))
+        base = base.join(all_sales, others, "left") if others else base.crossJoin(all_sales)
     return apply_measures(base, names, by)
 
 
@@ -36,36 +53,35 @@ def category_scorecard(star: Star) -> DataFrame:
     return evaluate(star, SCORECARD, ["category"]).orderBy("category")
 
 
-def _sales_by_name(star: Star, names: DataFrame, key: str, attr: str, dim: DataFrame) -> DataFrame:
-    # Facts collapse to one row per natural key before meeting the names.
-    per_key = star.facts.groupBy(key).agg(F.sum("sales").alias("_s"))
-    named = (
-        lookup_join(per_key, dim.select(key, attr), [key])
-        .groupBy(attr)
-        .agg(F.sum("_s").alias("_s"))
-        .withColumnRenamed(attr, "_name")
-    )
+def _sales_by_name(star: Star, names: DataFrame, attr: str, where: dict[str, Column]) -> DataFrame:
+    # Sales per name under the other filters: one aggregate of the facts.
+    named = totals(star, [attr], where=where).select(F.col(attr).alias("_name"), F.col("S").alias("_s"))
     # A NULL name is a name too: match it null-safely.
     joined = names.join(named, names[attr].eqNullSafe(named["_name"]), "left")
     return joined.select(attr, F.coalesce(F.col("_s"), F.lit(0)).cast("decimal(20,2)").alias("_total"))
 
 
-def product_rank(star: Star) -> DataFrame:
+def _rank(star: Star, names: DataFrame, attr: str, rank: str, where: dict[str, Column] | None) -> DataFrame:
+    """Dense rank of every name by sales; the filter on the name itself applies after ranking."""
+    where = dict(where or {})
+    own = where.pop(attr, None)
+    t = _sales_by_name(star, names, attr, where)
+    ranked = dense_rank_desc(t, "_total", rank).select(
+        attr, rounded(F.col("_total"), 2, 20).alias("total_sales"), rank
+    )
+    return (ranked.where(own) if own is not None else ranked).orderBy(rank, attr)
+
+
+def product_rank(star: Star, where: dict[str, Column] | None = None) -> DataFrame:
+    """Every product name (names without sales rank with total 0) by sales."""
     names = star.products.select("product_name").distinct()
-    t = _sales_by_name(star, names, "product_id", "product_name", star.products)
-    ranked = dense_rank_desc(t, "_total", "product_rank")
-    return ranked.select(
-        "product_name", rounded(F.col("_total"), 2, 20).alias("total_sales"), "product_rank"
-    ).orderBy("product_rank", "product_name")
+    return _rank(star, names, "product_name", "product_rank", where)
 
 
-def customer_rank(star: Star) -> DataFrame:
+def customer_rank(star: Star, where: dict[str, Column] | None = None) -> DataFrame:
+    """Every customer name (names without sales rank with total 0) by sales."""
     names = star.customer_rows.select("customer_name").distinct()
-    t = _sales_by_name(star, names, "customer_id", "customer_name", star.customers)
-    ranked = dense_rank_desc(t, "_total", "customer_rank")
-    return ranked.select(
-        "customer_name", rounded(F.col("_total"), 2, 20).alias("total_sales"), "customer_rank"
-    ).orderBy("customer_rank", "customer_name")
+    return _rank(star, names, "customer_name", "customer_rank", where)
 
 
 # Calendar grains: months per period and how a period start is labelled.

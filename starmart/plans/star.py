@@ -151,38 +151,48 @@ def with_attributes(star: Star, facts: DataFrame, by: list[str]) -> DataFrame:
     return out.withColumns(dates) if dates else out
 
 
-def totals(star: Star, by: list[str], customers: bool = False) -> DataFrame:
-    """Base aggregates of the facts grouped by ``by``.
+def totals(
+    star: Star,
+    by: list[str],
+    customers: bool = False,
+    where: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Base aggregates of the facts grouped by ``by``, under the filters ``where``.
 
     ``by`` may name dimension attributes and order-date attributes (see
-    ``DIMENSION_ATTRIBUTES`` and ``DATE_ATTRIBUTES``). The result has the
-    ``by`` columns and S, P, Q, SH, D (sums of sales, profit, quantity,
-    shipping cost, discount), N (rows), NS and NP (non-NULL sales and
-    profit), MIN_SALE, MAX_SALE, and with ``customers`` also C, the number
-    of distinct customer ids.
+    ``DIMENSION_ATTRIBUTES`` and ``DATE_ATTRIBUTES``). ``where`` maps such
+    attributes to predicates over them; facts failing any are left out. The
+    result has the ``by`` columns and S, P, Q, SH, D (sums of sales, profit,
+    quantity, shipping cost, discount), N (rows), NS and NP (non-NULL sales
+    and profit), MIN_SALE, MAX_SALE, and with ``customers`` also C, the
+    number of distinct customer ids.
     """
     by = list(by)
-    need = _needed_dimensions(by)
+    where = dict(where or {})
+    attrs = list(dict.fromkeys([*by, *where]))
+    need = _needed_dimensions(attrs)
     extra = ["customer_id"] if customers else []
     if all(star.broadcastable(n) for n in need):
-        grain = with_attributes(star, star.facts, by)
+        grain = with_attributes(star, star.facts, attrs)
+        for cond in where.values():
+            grain = grain.where(cond)
         part = grain.groupBy(*by, *extra).agg(*[f().alias(k) for k, (f, _) in BASE_AGGREGATES.items()])
     else:
         # Collapse facts to one row per natural key first; hot keys shrink
         # map-side and only aggregates reach the dimension joins.
         natural = [k for n in need for k in DIMENSION_ATTRIBUTES[n][0]]
-        dates = _date_columns(by)
+        dates = _date_columns(attrs)
         pre = star.facts.withColumns(dates) if dates else star.facts
         keys = list(dict.fromkeys([*natural, *dates, *extra]))
         pre = pre.groupBy(*keys).agg(*[f().alias(k) for k, (f, _) in BASE_AGGREGATES.items()])
-        grain = with_attributes(star, pre, [c for c in by if c not in dates])
+        grain = with_attributes(star, pre, [c for c in attrs if c not in dates])
+        for cond in where.values():
+            grain = grain.where(cond)
         part = grain.groupBy(*by, *extra).agg(*[g(k).alias(k) for k, (_, g) in BASE_AGGREGATES.items()])
     rolled = [g(k).cast(BASE_TYPES[k]).alias(k) for k, (_, g) in BASE_AGGREGATES.items()]
     if customers:
         rolled.append(F.count("customer_id").alias("C"))
         return part.groupBy(*by).agg(*rolled)
-    if not by:
-        return part.select(*[F.col(k).cast(BASE_TYPES[k]).alias(k) for k in BASE_AGGREGATES])
     return part.select(*by, *[F.col(k).cast(BASE_TYPES[k]).alias(k) for k in BASE_AGGREGATES])
 
 

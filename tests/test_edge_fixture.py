@@ -156,3 +156,27 @@ def test_yearly_and_quarterly_growth(star):
     assert q["2012-Q1"].sales == Decimal("600.00") and q["2012-Q1"].yoy_growth_pct == Decimal("20.00")
     assert q["2011-Q2"].qoq_growth_pct == Decimal("-100.00") and q["2011-Q3"].qoq_growth_pct is None
     assert q["2012-Q1"].ytd_sales == Decimal("600.00") and q["2012-Q2"].ytd_sales == Decimal("600.00")
+
+
+def test_measures_under_filters(star):
+    from pyspark.sql import functions as F
+
+    in_2012 = {"year": F.col("year") == 2012}
+    got = {r.category: (r.total_sales, r.sales_performance)
+           for r in measures.evaluate(star, ["total_sales", "sales_performance"], ["category"], in_2012).collect()}
+    assert got == {"Tech": (Decimal("400.00"), "Below Average"), "Supplies": (Decimal("0.00"), "Below Average"),
+                   "Furniture": (Decimal("200.00"), "Below Average")}
+    # The category filter narrows the groups but not the total they are compared with.
+    only_tech = {"category": F.col("category") == "Tech"}
+    base = measures.evaluate(star, ["total_sales", "sales_performance"], ["category"], only_tech).collect()
+    assert [(r.category, r.total_sales) for r in base] == [("Tech", Decimal("600.00"))]
+
+
+def test_rank_under_filters(star):
+    from pyspark.sql import functions as F
+
+    furniture = {"category": F.col("category") == "Furniture"}
+    got = {r.product_name: r.product_rank for r in measures.product_rank(star, furniture).collect()}
+    assert got == {"Desk": 1, 'Cable, 6" black': 2, "Stand 5 ¾”": 2, "Hub": 2}
+    hub = measures.product_rank(star, {"product_name": F.col("product_name") == "Hub"}).collect()
+    assert [(r.product_name, r.product_rank) for r in hub] == [("Hub", 3)]
