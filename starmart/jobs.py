@@ -13,15 +13,27 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import dimensions, facts, insights, measures, quality, reports
-from starmart.plans import customers, export, incremental, ingest, load, refresh
+from starmart.plans import (
+    customers,
+    dimensions,
+    export,
+    facts,
+    incremental,
+    ingest,
+    insights,
+    load,
+    measures,
+    quality,
+    refresh,
+    reports,
+)
+from starmart.plans.star import star_for
+from starmart.schemas import STAGING_COLUMNS
 from starmart.session import store_dir
 from starmart.sources import feed
-from starmart.schemas import STAGING_COLUMNS
 from starmart.sources.extract import read_table
-from starmart.streaming import feed as stream
 from starmart.sources.store import TableStore
-from starmart.plans.star import star_for
+from starmart.streaming import feed as stream
 
 
 def _report(fn):

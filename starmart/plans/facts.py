@@ -63,6 +63,7 @@ def keyed_dimensions(star: Star) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def build_keyed(star: Star) -> KeyedStar:
+    """Keyed dimensions and the numbered fact of ``star``."""
     customers, products, locations = keyed_dimensions(star)
     # One key per customer id: the first variant (the only one when ids are unique).
     customer_keys = best_row(customers, ["customer_id"], ["customer_key"])
@@ -105,6 +106,7 @@ def fact_quarantine(star: Star) -> DataFrame:
 
 
 def table_preview(keyed: KeyedStar, n: int = 5) -> DataFrame:
+    """The ``n`` facts with the smallest sales_key."""
     return keyed.fact_sales().orderBy("sales_key").limit(n)
 
 
@@ -133,6 +135,7 @@ def zero_value_sales(keyed: KeyedStar) -> DataFrame:
 
 
 def dimension_row_counts(star: Star) -> DataFrame:
+    """Rows of each dimension, labelled in upper case."""
     spark = star.facts.sparkSession
     calendar = dims.dim_time(spark)
     parts = [
@@ -151,6 +154,7 @@ def dimension_row_counts(star: Star) -> DataFrame:
 
 
 def fact_row_count(star: Star) -> DataFrame:
+    """Rows of the sales fact."""
     return star.facts.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
         F.lit("FACT_SALES").alias("table_name"), "row_count"
     )

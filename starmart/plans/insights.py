@@ -17,12 +17,14 @@ from starmart.plans.star import STAR_SQL, Star, exact_ratio_sql, totals
 
 
 def items_per_order(star: Star) -> DataFrame:
+    """Fact lines, distinct orders and lines per order."""
     return star.facts.agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders")
     ).select("lines", "orders", rounded(ratio(F.col("lines"), F.col("orders")), 2).alias("items_per_order"))
 
 
 def category_share(star: Star) -> DataFrame:
+    """Each category's sales and share of all sales."""
     t = totals(star, ["category"])
     # Over one row per category: the grand total without a second scan.
     w = Window.partitionBy()
@@ -34,6 +36,7 @@ def category_share(star: Star) -> DataFrame:
 
 
 def region_concentration(star: Star, k: int = 3) -> DataFrame:
+    """Share of all sales held by the ``k`` largest and the ``k`` smallest regions."""
     t = totals(star, ["region"])
     ranked = t.select(
         "S",
@@ -56,6 +59,7 @@ def _monthly(star: Star) -> DataFrame:
 
 
 def yearly_monthly_profile(star: Star) -> DataFrame:
+    """Per year: smallest, largest and mean monthly sales, and growth of the mean over the first year."""
     per_year = _monthly(star).groupBy("year").agg(
         F.min("S").alias("_min"),
         F.max("S").alias("_max"),
@@ -80,6 +84,7 @@ def _extreme(df: DataFrame, period: str, best: bool) -> DataFrame:
 
 
 def seasonal_extremes(star: Star) -> DataFrame:
+    """Per year: best and worst month and quarter by sales, ties to the earliest."""
     months = _monthly(star).cache()
     quarters = months.groupBy("year", "quarter").agg(F.sum("S").alias("S"))
     bm = _extreme(months, "month", True).select(
@@ -101,6 +106,7 @@ def seasonal_extremes(star: Star) -> DataFrame:
 
 
 def quarter_yoy_growth(star: Star) -> DataFrame:
+    """Sales of each quarter with facts and its growth over the same quarter a year before."""
     q = totals(star, ["year", "quarter"]).select("year", "quarter", "S")
     prior = q.select((F.col("year") + 1).alias("year"), "quarter", F.col("S").alias("_prior"))
     return (
@@ -116,6 +122,7 @@ def quarter_yoy_growth(star: Star) -> DataFrame:
 
 
 def quarter_over_quarter_growth(star: Star) -> DataFrame:
+    """Every quarter from the first to the last with facts: sales, growth and multiple of the first."""
     q = totals(star, ["year", "quarter"]).select(
         (F.col("year") * 4 + F.col("quarter") - 1).alias("_idx"), "S"
     )
@@ -141,6 +148,7 @@ def _top(df: DataFrame, value: str, label: str, highest: bool = True) -> DataFra
 
 
 def executive_summary(star: Star) -> DataFrame:
+    """One row: revenue, margin, best and worst margin category, peak quarter, fastest-growing year, top region and segment."""
     # One scan of the facts at the finest grain the summary needs; every part
     # below re-aggregates this small table (categories x quarters x regions x segments).
     base = totals(star, ["category", "year", "quarter", "region", "segment"]).select(

@@ -45,6 +45,7 @@ def evaluate(
 
 
 def category_measure(star: Star, name: str) -> DataFrame:
+    """One measure per product category."""
     return evaluate(star, [name], ["category"]).orderBy("category")
 
 
@@ -146,6 +147,7 @@ def yearly_time_intelligence(star: Star) -> DataFrame:
 
 
 def time_measure(star: Star, name: str) -> DataFrame:
+    """One monthly time measure per calendar month."""
     return monthly_time_intelligence(star).select("month", name)
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from starmart.functions.parsing import to_date_mdy, to_decimal
 from starmart.plans.facts import KeyedStar
+from starmart.plans.load import bad_date, bad_number
 from starmart.plans import dimensions as dims
 from starmart.schemas import MEASURE_TYPES, TEXT_LIMITS
 
@@ -40,9 +40,9 @@ def check_column_limits(extract: DataFrame) -> DataFrame:
     for c, limit in TEXT_LIMITS.items():
         rules[c] = F.coalesce(F.octet_length(F.col(c)) > limit, F.lit(False))
     for c, (p, s) in MEASURE_TYPES.items():
-        rules[c] = F.col(c).isNotNull() & to_decimal(F.col(c), p, s).isNull()
+        rules[c] = bad_number(F.col(c), p, s)
     for c in ["order_date", "ship_date"]:
-        rules[c] = F.col(c).isNotNull() & to_date_mdy(F.col(c)).isNull()
+        rules[c] = bad_date(F.col(c))
     return _counts_per_rule(extract, rules, "column_name", "violations")
 
 

@@ -45,6 +45,7 @@ def _by_sales(df: DataFrame, *ties: str) -> DataFrame:
 
 
 def overall_metrics(star: Star) -> DataFrame:
+    """Headline totals of all facts: lines, orders, revenue, profit, units, means, extremes, margin."""
     # One aggregate: Spark groups by order_id for the distinct count and
     # carries the other sums as partial aggregates through the same shuffle.
     t = star.facts.agg(
@@ -73,6 +74,7 @@ def overall_metrics(star: Star) -> DataFrame:
 
 
 def sales_by_category(star: Star) -> DataFrame:
+    """Lines, sales, profit, units, mean sale and margin per product category."""
     t = totals(star, ["category"])
     return _by_sales(t, "category").select(
         "category",
@@ -86,6 +88,7 @@ def sales_by_category(star: Star) -> DataFrame:
 
 
 def sales_by_region(star: Star) -> DataFrame:
+    """Lines, sales, profit, mean sale, margin and share of all sales per region."""
     t = _with_grand_total(totals(star, ["region"]))
     return _by_sales(t, "region").select(
         "region",
@@ -99,6 +102,7 @@ def sales_by_region(star: Star) -> DataFrame:
 
 
 def sales_by_segment(star: Star) -> DataFrame:
+    """Lines, customers, sales, profit, mean sale and sales per customer per segment."""
     t = totals(star, ["segment"], customers=True)
     return _by_sales(t, "segment").select(
         "segment",
@@ -115,6 +119,7 @@ def sales_by_segment(star: Star) -> DataFrame:
 
 
 def chart_category_performance(star: Star) -> DataFrame:
+    """Sales and profit in millions and margin per category, for a chart."""
     t = totals(star, ["category"])
     return _by_sales(t, "category").select(
         "category",
@@ -125,6 +130,7 @@ def chart_category_performance(star: Star) -> DataFrame:
 
 
 def chart_regional_sales(star: Star) -> DataFrame:
+    """Revenue in millions and lines per region, for a chart."""
     t = totals(star, ["region"])
     return _by_sales(t, "region").select(
         "region",
@@ -134,6 +140,7 @@ def chart_regional_sales(star: Star) -> DataFrame:
 
 
 def chart_segment_share(star: Star) -> DataFrame:
+    """Sales in millions and share of all sales per segment, for a chart."""
     t = _with_grand_total(totals(star, ["segment"]))
     return _by_sales(t, "segment").select(
         "segment",
@@ -143,11 +150,13 @@ def chart_segment_share(star: Star) -> DataFrame:
 
 
 def chart_monthly_trend(star: Star) -> DataFrame:
+    """Sales in thousands per order month with facts, for a chart."""
     t = totals(star, ["month"])
     return t.orderBy("month").select("month", scaled(F.col("S"), 1000, 1).alias("sales_k"))
 
 
 def chart_top_products(star: Star, n: int = 10) -> DataFrame:
+    """The ``n`` product names with the most sales, with units sold."""
     t = totals(star, ["product_name"])
     return _by_sales(t, "product_name").limit(n).select(
         "product_name",
@@ -157,6 +166,7 @@ def chart_top_products(star: Star, n: int = 10) -> DataFrame:
 
 
 def chart_category_margin(star: Star) -> DataFrame:
+    """Margin per category, sorted by the rounded margin."""
     t = totals(star, ["category"]).withColumn("profit_margin_pct", rounded(_margin(), 2))
     return t.orderBy(F.col("profit_margin_pct").desc_nulls_last(), F.col("category").asc_nulls_last()).select(
         "category", "profit_margin_pct"
@@ -164,6 +174,7 @@ def chart_category_margin(star: Star) -> DataFrame:
 
 
 def chart_quarterly_sales(star: Star) -> DataFrame:
+    """Sales in millions per year and quarter of the order date."""
     t = totals(star, ["year", "quarter"])
     return t.orderBy("year", "quarter").select(
         "year", "quarter", scaled(F.col("S"), 1_000_000, 2).alias("sales_m")
@@ -174,6 +185,7 @@ def chart_quarterly_sales(star: Star) -> DataFrame:
 
 
 def export_category_performance(star: Star) -> DataFrame:
+    """Rounded sales, profit, margin, lines and units per category, for export."""
     t = totals(star, ["category"])
     return _by_sales(t, "category").select(
         "category",
@@ -186,6 +198,7 @@ def export_category_performance(star: Star) -> DataFrame:
 
 
 def export_regional_performance(star: Star) -> DataFrame:
+    """Sales, profit, lines and mean sale per region and market, for export."""
     t = totals(star, ["region", "market"])
     return _by_sales(t, "region", "market").select(
         "region",
@@ -198,6 +211,7 @@ def export_regional_performance(star: Star) -> DataFrame:
 
 
 def export_monthly_trend(star: Star) -> DataFrame:
+    """Sales, profit and lines per order month with month labels, for export."""
     t = totals(star, ["year", "month_num", "month_name", "month"])
     return t.orderBy("year", "month_num").select(
         "year",
@@ -211,6 +225,7 @@ def export_monthly_trend(star: Star) -> DataFrame:
 
 
 def export_customer_segments(star: Star) -> DataFrame:
+    """Customers, sales, profit and per-customer and per-line values per segment, for export."""
     t = totals(star, ["segment"], customers=True)
     return _by_sales(t, "segment").select(
         "segment",
@@ -229,6 +244,7 @@ def quarter_label(year: Column, quarter: Column) -> Column:
 
 
 def export_quarterly_performance(star: Star) -> DataFrame:
+    """Sales, profit and lines per year and quarter with a label, for export."""
     t = totals(star, ["year", "quarter"])
     return t.orderBy("year", "quarter").select(
         "year",
@@ -241,6 +257,7 @@ def export_quarterly_performance(star: Star) -> DataFrame:
 
 
 def export_top_products(star: Star, n: int = 20) -> DataFrame:
+    """The ``n`` (name, category, sub-category) groups with the most sales, for export."""
     t = totals(star, ["product_name", "category", "sub_category"])
     return _by_sales(t, "product_name", "category", "sub_category").limit(n).select(
         "product_name",
@@ -254,6 +271,7 @@ def export_top_products(star: Star, n: int = 20) -> DataFrame:
 
 
 def export_top_customers(star: Star, n: int = 20) -> DataFrame:
+    """The ``n`` (name, segment) groups with the most sales; lines are counted as orders."""
     t = totals(star, ["customer_name", "segment"])
     return _by_sales(t, "customer_name", "segment").limit(n).select(
         "customer_name",
