@@ -11,6 +11,7 @@ so the numbering is repeatable.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
@@ -86,13 +87,15 @@ def build_keyed(star: Star) -> KeyedStar:
 
 
 _KEYED: dict[int, KeyedStar] = {}
+_LOCK = threading.Lock()
 
 
 def keyed_for(star: Star) -> KeyedStar:
     """The keyed star of ``star``, built once."""
-    if id(star) not in _KEYED:
-        _KEYED[id(star)] = build_keyed(star)
-    return _KEYED[id(star)]
+    with _LOCK:
+        if id(star) not in _KEYED:
+            _KEYED[id(star)] = build_keyed(star)
+        return _KEYED[id(star)]
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
