@@ -78,15 +78,21 @@ BASE_TYPES = {
 class Star:
     """Loaded facts and entity dimensions, materialized."""
 
-    classified: DataFrame  # every extract row with typed fields and outcome
-    facts: DataFrame  # loaded facts with natural keys
-    customers: DataFrame  # one row per customer id
-    products: DataFrame  # one row per product id
-    locations: DataFrame  # one row per (city, state, country)
+    classified: DataFrame | None  # every extract row with typed fields and outcome
+    facts: DataFrame  # loaded facts with dimension keys, measures, order and ship dates
+    customers: DataFrame  # one row per customer key
+    products: DataFrame  # one row per product key
+    locations: DataFrame  # one row per location key
     customer_rows: DataFrame  # every distinct customer variant
+    # Columns facts and each dimension join on; natural keys unless the star is keyed.
+    keys: dict[str, list[str]] | None = None
+    # The fact column identifying a customer, for distinct counts.
+    customer_column: str = "customer_id"
 
     def __post_init__(self) -> None:
         self._small: dict[str, bool] = {}
+        if self.keys is None:
+            self.keys = {name: natural for name, (natural, _) in DIMENSION_ATTRIBUTES.items()}
 
     def dimension(self, name: str) -> DataFrame:
         return {"product": self.products, "customer": self.customers, "location": self.locations}[name]
@@ -126,6 +132,32 @@ def star_for(spark: SparkSession, data_dir: str) -> Star:
         return _STARS[key]
 
 
+def star_from_store(store) -> Star:
+    """The star as published by a refresh, joined on surrogate keys.
+
+    Reports then read the stored Parquet tables instead of the extract, and
+    their joins and shuffles carry 8-byte integer keys instead of text.
+    Order and ship dates come back from the yyyyMMdd keys arithmetically.
+    """
+    def day(key: str) -> Column:
+        k = F.col(key)
+        return F.make_date((k / 10000).cast("int"), (k / 100 % 100).cast("int"), (k % 100).cast("int"))
+
+    customers = store.read("dim_customer").drop("load_date")
+    return Star(
+        classified=None,
+        facts=store.read("fact_sales").drop("load_date").withColumns(
+            {"order_date": day("order_date_key"), "ship_date": day("ship_date_key")}
+        ),
+        customers=customers,
+        products=store.read("dim_product").drop("load_date"),
+        locations=store.read("dim_location").drop("load_date"),
+        customer_rows=customers,
+        keys={"product": ["product_key"], "customer": ["customer_key"], "location": ["location_key"]},
+        customer_column="customer_key",
+    )
+
+
 def _needed_dimensions(by: list[str]) -> list[str]:
     need = []
     for name, (_, attrs) in DIMENSION_ATTRIBUTES.items():
@@ -142,7 +174,7 @@ def with_attributes(star: Star, facts: DataFrame, by: list[str]) -> DataFrame:
     """``facts`` with the dimension and date attributes named in ``by``."""
     out = facts
     for name in _needed_dimensions(by):
-        keys, attrs = DIMENSION_ATTRIBUTES[name]
+        keys, attrs = star.keys[name], DIMENSION_ATTRIBUTES[name][1]
         wanted = [c for c in attrs if c in by]
         out = lookup_join(
             out, star.dimension(name).select(*keys, *wanted), keys, small=star.broadcastable(name)
@@ -171,7 +203,7 @@ def totals(
     where = dict(where or {})
     attrs = list(dict.fromkeys([*by, *where]))
     need = _needed_dimensions(attrs)
-    extra = ["customer_id"] if customers else []
+    extra = [star.customer_column] if customers else []
     if all(star.broadcastable(n) for n in need):
         grain = with_attributes(star, star.facts, attrs)
         for cond in where.values():
@@ -180,7 +212,7 @@ def totals(
     else:
         # Collapse facts to one row per natural key first; hot keys shrink
         # map-side and only aggregates reach the dimension joins.
-        natural = [k for n in need for k in DIMENSION_ATTRIBUTES[n][0]]
+        natural = [k for n in need for k in star.keys[n]]
         dates = _date_columns(attrs)
         pre = star.facts.withColumns(dates) if dates else star.facts
         keys = list(dict.fromkeys([*natural, *dates, *extra]))
@@ -191,7 +223,7 @@ def totals(
         part = grain.groupBy(*by, *extra).agg(*[g(k).alias(k) for k, (_, g) in BASE_AGGREGATES.items()])
     rolled = [g(k).cast(BASE_TYPES[k]).alias(k) for k, (_, g) in BASE_AGGREGATES.items()]
     if customers:
-        rolled.append(F.count("customer_id").alias("C"))
+        rolled.append(F.count(star.customer_column).alias("C"))
         return part.groupBy(*by).agg(*rolled)
     return part.select(*by, *[F.col(k).cast(BASE_TYPES[k]).alias(k) for k in BASE_AGGREGATES])
 

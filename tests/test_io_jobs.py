@@ -214,3 +214,20 @@ def test_read_feed_files_numbers_lines_across_splits(spark):
     parsed = feed.parse_lines(lines)
     assert feed.staging_rows(parsed).count() == 9 + 3
     assert [r.reason for r in feed.reject_rows(parsed).collect()] == ["quoting"]
+
+
+def test_reports_over_the_published_star_match(spark, sf001):
+    from starmart.plans import insights, measures, reports
+    from starmart.plans.star import star_for, star_from_store
+
+    store = TableStore(spark, scratch())
+    star = star_for(spark, sf001)
+    refresh.refresh_warehouse(read_table(spark, sf001, "order_extract"), store, star=star,
+                              keyed=facts.keyed_for(star))
+    published = star_from_store(store)
+    for fn in [reports.overall_metrics, reports.sales_by_segment, reports.export_top_customers,
+               reports.export_regional_performance, reports.chart_monthly_trend, measures.category_scorecard,
+               measures.customer_rank, measures.monthly_time_intelligence, insights.executive_summary,
+               insights.items_per_order]:
+        a, b = fn(star), fn(published)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, fn.__name__
