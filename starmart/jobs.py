@@ -240,4 +240,4 @@ def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_outcomes_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract file of order_extract: rows read and rows per load outcome."""
-    return load.outcomes_by_file(star_for(spark, data_dir).classified)
+    return load.outcomes_by_file(star_for(spark, data_dir).outcomes())

@@ -105,7 +105,7 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
 
 def fact_quarantine(star: Star) -> DataFrame:
     """Extract rows set aside because a date or number does not convert."""
-    return quarantine_rows(star.classified)
+    return quarantine_rows(star.rejected)
 
 
 def table_preview(keyed: KeyedStar, n: int = 5) -> DataFrame:

@@ -149,7 +149,7 @@ def refresh_warehouse(
         df.withColumn("load_date", stamp).write.parquet(path)
         tables[name] = path
     store.publish(run, tables)
-    return outcome_counts(star.classified)
+    return outcome_counts(star.outcomes())
 
 
 # Reference SQL (DuckDB dialect): the load outcome of every extract row.

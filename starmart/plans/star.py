@@ -25,12 +25,14 @@ import os
 import threading
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starmart.functions.parsing import month_label
 from starmart.operators.joins import is_small, lookup_join
 from starmart.plans import dimensions as dims
 from starmart.plans.load import classify, loaded_facts
+from starmart.schemas import STAGING_COLUMNS
 from starmart.sources.extract import read_table
 from starmart.sources.tables import materialize
 
@@ -78,7 +80,7 @@ BASE_TYPES = {
 class Star:
     """Loaded facts and entity dimensions, materialized."""
 
-    classified: DataFrame | None  # every extract row with typed fields and outcome
+    rejected: DataFrame | None  # extract rows that did not load: staging text, extract_file, outcome, reason
     facts: DataFrame  # loaded facts with dimension keys, measures, order and ship dates
     customers: DataFrame  # one row per customer key
     products: DataFrame  # one row per product key
@@ -94,6 +96,13 @@ class Star:
         if self.keys is None:
             self.keys = {name: natural for name, (natural, _) in DIMENSION_ATTRIBUTES.items()}
 
+    def outcomes(self) -> DataFrame:
+        """extract_file and outcome of every extract row."""
+        if self.rejected is None:
+            raise ValueError("this star was not built from an extract")
+        loaded = self.facts.select("extract_file", F.lit("loaded").alias("outcome"))
+        return loaded.unionByName(self.rejected.select("extract_file", "outcome"))
+
     def dimension(self, name: str) -> DataFrame:
         return {"product": self.products, "customer": self.customers, "location": self.locations}[name]
 
@@ -105,12 +114,27 @@ class Star:
 
 
 def build_star(extract: DataFrame) -> Star:
-    """Classify ``extract`` and materialize its facts and dimensions."""
-    classified = classify(extract)
-    facts = materialize(loaded_facts(classified), "facts")
+    """Classify ``extract`` and materialize its facts, its rejected rows and its dimensions.
+
+    The extract is parsed once: the classified rows are kept (memory, then
+    local disk) while the loaded facts and the rows that did not load are
+    written, so later outcome reports read stored rows instead of parsing
+    the extract again.
+    """
+    classified = classify(extract).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        facts = materialize(loaded_facts(classified, keep=["extract_file"]), "facts")
+        rejected = materialize(
+            classified.where(F.col("outcome") != "loaded").select(
+                *STAGING_COLUMNS, "extract_file", "outcome", "reason"
+            ),
+            "rejected",
+        )
+    finally:
+        classified.unpersist()
     customer_rows = materialize(dims.customer_rows(extract), "customer_rows")
     return Star(
-        classified=classified,
+        rejected=rejected,
         facts=facts,
         customers=materialize(dims.customer_lookup(customer_rows), "customers"),
         products=materialize(dims.product_rows(extract), "products"),
@@ -145,7 +169,7 @@ def star_from_store(store) -> Star:
 
     customers = store.read("dim_customer").drop("load_date")
     return Star(
-        classified=None,
+        rejected=None,
         facts=store.read("fact_sales").drop("load_date").withColumns(
             {"order_date": day("order_date_key"), "ship_date": day("ship_date_key")}
         ),

@@ -31,7 +31,7 @@ def test_parse_accepts_nine_and_rejects_the_open_quote(spark):
 
 
 def test_outcomes(star):
-    got = {r.outcome: r.row_count for r in outcome_counts(star.classified).collect()}
+    got = {r.outcome: r.row_count for r in outcome_counts(star.outcomes()).collect()}
     assert got == {"missing_required": 1, "quarantined": 0, "outside_calendar": 1, "no_location": 1, "loaded": 6}
 
 
