@@ -108,9 +108,18 @@ def fact_quarantine(star: Star) -> DataFrame:
     return quarantine_rows(star.rejected)
 
 
+def preview(df: DataFrame, order: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows of any table in ``order`` (ascending, NULLs last).
+
+    ``orderBy`` next to ``limit`` plans a per-task top-n and a merge, never
+    a sort of the whole table.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
+
+
 def table_preview(keyed: KeyedStar, n: int = 5) -> DataFrame:
     """The ``n`` facts with the smallest sales_key."""
-    return keyed.fact_sales().orderBy("sales_key").limit(n)
+    return preview(keyed.fact_sales(), ["sales_key"], n)
 
 
 def sales_detail(keyed: KeyedStar, n: int = 10) -> DataFrame:

@@ -180,3 +180,13 @@ def test_rank_under_filters(star):
     assert got == {"Desk": 1, 'Cable, 6" black': 2, "Stand 5 ¾”": 2, "Hub": 2}
     hub = measures.product_rank(star, {"product_name": F.col("product_name") == "Hub"}).collect()
     assert [(r.product_name, r.product_rank) for r in hub] == [("Hub", 3)]
+
+
+def test_previews(spark, star):
+    from .edge import lines_frame
+
+    staged = facts.preview(feed.staging_rows(feed.parse_lines(lines_frame(spark))), ["line_id"], 5)
+    assert [r.line_no for r in staged.collect()] == [2, 3, 4, 5, 6]
+    calendar = facts.preview(dimensions.dim_time(spark), ["date_key"], 10).collect()
+    assert [r.date_key for r in calendar] == list(range(20110101, 20110111))
+    assert facts.table_preview(facts.build_keyed(star)).count() == 5
