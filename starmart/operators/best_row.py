@@ -3,6 +3,12 @@
 Expressed as ``min(struct(...))`` in a grouped aggregate, so Spark combines
 map-side before the shuffle: a key held by a third of all rows still sends
 one partial row per task, never its whole group to one place.
+
+A struct of text cannot live in a hash-aggregation buffer, so Spark runs
+this aggregate sort-based. When the input repeats the same values many
+times (an extract repeats each product on every line), ``dedupe`` first
+drops repeats with a hash aggregate, and only the distinct variants are
+sorted.
 """
 
 from __future__ import annotations
@@ -18,6 +24,7 @@ def best_row(
     order: Sequence[str],
     carry: Sequence[str] | None = None,
     lowest: bool = True,
+    dedupe: bool = False,
 ) -> DataFrame:
     """One row per ``keys`` holding the ``order`` (and ``carry``) values of its best row.
 
@@ -26,6 +33,8 @@ def best_row(
     NULLs after every value when ``lowest`` and before every value otherwise.
     ``carry`` columns come from the same row and only break remaining ties.
     """
+    if dedupe:
+        df = df.select(*keys, *order, *(carry or [])).distinct()
     parts = []
     for c in order:
         flag = F.col(c).isNull() if lowest else F.col(c).isNotNull()

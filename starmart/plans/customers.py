@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from starmart.operators.best_row import best_row
 from starmart.operators.keys import assign_keys
+from starmart.sources.tables import materialize
 
 DIMENSION_COLUMNS = ["customer_key", "customer_id", "customer_name", "segment", "load_date"]
 
@@ -31,6 +32,7 @@ def latest_customers(extract: DataFrame) -> DataFrame:
         ["customer_id"],
         ["extracted_at", "customer_name", "segment"],
         lowest=False,
+        dedupe=True,
     ).select("customer_id", "customer_name", "segment")
 
 
@@ -56,6 +58,8 @@ def upsert_customers(stored: DataFrame, extract: DataFrame, load_date: dt.dateti
         "load_date",
         action.alias("action"),
     ).withColumn("load_date", F.when(F.col("action") == "unchanged", F.col("load_date")).otherwise(stamp))
+    # Stored once: both the kept rows and the new ids below read the merge.
+    rows = materialize(rows, "customer_merge")
     # The largest stored key is one value; new ids are numbered above it.
     top = stored.agg(F.max("customer_key")).first()[0] or 0
     new = assign_keys(

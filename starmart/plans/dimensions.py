@@ -13,8 +13,8 @@ refresh. The calendar is generated from its bounds.
   and market from the row with the lowest region, then market.
 - time: one row per calendar day.
 
-Surrogate keys number each dimension 1..n in natural-key order with the
-distributed numbering of ``operators.keys``.
+Surrogate keys are added by ``plans.facts.keyed_dimensions``, numbering each
+dimension 1..n in natural-key order with ``operators.keys``.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.functions.parsing import date_key
 from starmart.operators.best_row import best_row
-from starmart.operators.keys import assign_keys
 from starmart.plans.load import CALENDAR_END, CALENDAR_START
 
 
@@ -44,6 +43,7 @@ def product_rows(extract: DataFrame) -> DataFrame:
         extract.where(F.col("product_id").isNotNull()),
         ["product_id"],
         ["product_name", "category", "sub_category"],
+        dedupe=True,
     )
 
 
@@ -53,6 +53,7 @@ def location_rows(extract: DataFrame) -> DataFrame:
         extract.where(F.col("city").isNotNull()),
         ["city", "state", "country"],
         ["region", "market"],
+        dedupe=True,
     )
 
 
@@ -65,24 +66,6 @@ def customer_lookup(customers: DataFrame) -> DataFrame:
     return best_row(customers, ["customer_id"], ["customer_name", "segment"])
 
 
-def dim_customer(extract: DataFrame) -> DataFrame:
-    return assign_keys(
-        customer_rows(extract), ["customer_id", "customer_name", "segment"], "customer_key"
-    ).select("customer_key", "customer_id", "customer_name", "segment")
-
-
-def dim_product(extract: DataFrame) -> DataFrame:
-    return assign_keys(product_rows(extract), ["product_id"], "product_key").select(
-        "product_key", "product_id", "product_name", "category", "sub_category"
-    )
-
-
-def dim_location(extract: DataFrame) -> DataFrame:
-    return assign_keys(
-        location_rows(extract), ["city", "state", "country"], "location_key"
-    ).select("location_key", "city", "state", "country", "region", "market")
-
-
 def dim_time(
     spark: SparkSession,
     start: dt.date = CALENDAR_START,
