@@ -143,13 +143,13 @@ def build_star(extract: DataFrame) -> Star:
     )
 
 
-_STARS: dict[tuple[int, str], Star] = {}
+_STARS: dict[tuple[str, str], Star] = {}
 _LOCK = threading.Lock()
 
 
 def star_for(spark: SparkSession, data_dir: str) -> Star:
     """The star of ``order_extract`` in ``data_dir``, built once per session."""
-    key = (id(spark.sparkContext), os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     with _LOCK:
         if key not in _STARS:
             _STARS[key] = build_star(read_table(spark, data_dir, "order_extract"))
