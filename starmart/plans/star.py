@@ -25,7 +25,6 @@ import os
 import threading
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starmart.functions.parsing import month_label
@@ -80,7 +79,7 @@ BASE_TYPES = {
 class Star:
     """Loaded facts and entity dimensions, materialized."""
 
-    rejected: DataFrame | None  # extract rows that did not load: staging text, extract_file, outcome, reason
+    classified: DataFrame | None  # every extract row with typed fields and outcome (lazy)
     facts: DataFrame  # loaded facts with dimension keys, measures, order and ship dates
     customers: DataFrame  # one row per customer key
     products: DataFrame  # one row per product key
@@ -93,13 +92,32 @@ class Star:
 
     def __post_init__(self) -> None:
         self._small: dict[str, bool] = {}
+        self._rejected: DataFrame | None = None
+        self._rejected_lock = threading.Lock()
         if self.keys is None:
             self.keys = {name: natural for name, (natural, _) in DIMENSION_ATTRIBUTES.items()}
 
+    @property
+    def rejected(self) -> DataFrame:
+        """Extract rows that did not load: staging text, extract_file, outcome, reason.
+
+        Written once, on first use, so report-only work never pays for it
+        and every outcome report after the first reads the stored rows.
+        """
+        if self.classified is None:
+            raise ValueError("this star was not built from an extract")
+        with self._rejected_lock:
+            if self._rejected is None:
+                self._rejected = materialize(
+                    self.classified.where(F.col("outcome") != "loaded").select(
+                        *STAGING_COLUMNS, "extract_file", "outcome", "reason"
+                    ),
+                    "rejected",
+                )
+            return self._rejected
+
     def outcomes(self) -> DataFrame:
         """extract_file and outcome of every extract row."""
-        if self.rejected is None:
-            raise ValueError("this star was not built from an extract")
         loaded = self.facts.select("extract_file", F.lit("loaded").alias("outcome"))
         return loaded.unionByName(self.rejected.select("extract_file", "outcome"))
 
@@ -114,27 +132,16 @@ class Star:
 
 
 def build_star(extract: DataFrame) -> Star:
-    """Classify ``extract`` and materialize its facts, its rejected rows and its dimensions.
+    """Classify ``extract`` and materialize its loaded facts and its dimensions.
 
-    The extract is parsed once: the classified rows are kept (memory, then
-    local disk) while the loaded facts and the rows that did not load are
-    written, so later outcome reports read stored rows instead of parsing
-    the extract again.
+    The rows that did not load are stored later, on first use (see
+    ``Star.rejected``).
     """
-    classified = classify(extract).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        facts = materialize(loaded_facts(classified, keep=["extract_file"]), "facts")
-        rejected = materialize(
-            classified.where(F.col("outcome") != "loaded").select(
-                *STAGING_COLUMNS, "extract_file", "outcome", "reason"
-            ),
-            "rejected",
-        )
-    finally:
-        classified.unpersist()
+    classified = classify(extract)
+    facts = materialize(loaded_facts(classified, keep=["extract_file"]), "facts")
     customer_rows = materialize(dims.customer_rows(extract), "customer_rows")
     return Star(
-        rejected=rejected,
+        classified=classified,
         facts=facts,
         customers=materialize(dims.customer_lookup(customer_rows), "customers"),
         products=materialize(dims.product_rows(extract), "products"),
@@ -169,7 +176,7 @@ def star_from_store(store) -> Star:
 
     customers = store.read("dim_customer").drop("load_date")
     return Star(
-        rejected=None,
+        classified=None,
         facts=store.read("fact_sales").drop("load_date").withColumns(
             {"order_date": day("order_date_key"), "ship_date": day("ship_date_key")}
         ),
