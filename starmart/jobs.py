@@ -116,6 +116,8 @@ seasonal_extremes = _report(insights.seasonal_extremes)
 quarter_yoy_growth = _report(insights.quarter_yoy_growth)
 quarter_over_quarter_growth = _report(insights.quarter_over_quarter_growth)
 executive_summary = _report(insights.executive_summary)
+region_margin_drivers = _report(insights.region_margin_drivers)
+month_of_year_profile = _report(insights.month_of_year_profile)
 
 
 def _keyed(fn):

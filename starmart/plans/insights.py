@@ -141,6 +141,46 @@ def quarter_over_quarter_growth(star: Star) -> DataFrame:
     ).orderBy("year", "quarter")
 
 
+def region_margin_drivers(star: Star) -> DataFrame:
+    """Per region: sales, margin and the usual margin drivers, discounting and shipping cost.
+
+    discount_rate_pct is the mean discount per line, discounted_line_pct the
+    share of lines with any discount, shipping_cost_pct shipping cost as a
+    share of sales. Sorted by margin, lowest first, so problem regions lead.
+    """
+    t = totals(star, ["region"])
+    return t.select(
+        "region",
+        rounded(F.col("S"), 2, 20).alias("total_sales"),
+        rounded(percent(F.col("P"), F.col("S")), 2).alias("profit_margin_pct"),
+        rounded(percent(F.col("D"), F.col("N")), 2).alias("discount_rate_pct"),
+        rounded(percent(F.col("ND"), F.col("N")), 2).alias("discounted_line_pct"),
+        rounded(percent(F.col("SH"), F.col("S")), 2).alias("shipping_cost_pct"),
+        F.col("N").alias("transactions"),
+    ).orderBy(F.col("profit_margin_pct").asc_nulls_last(), "region")
+
+
+def month_of_year_profile(star: Star) -> DataFrame:
+    """Seasonality: per calendar month (1-12), sales over all years, mean per year and share of all sales.
+
+    years counts the years with facts in that month; mean_sales divides by it.
+    """
+    per = totals(star, ["year", "month_num", "month_name"]).select("year", "month_num", "month_name", "S")
+    months = per.groupBy("month_num", "month_name").agg(
+        F.sum("S").alias("S"), F.count(F.lit(1)).alias("years")
+    )
+    # Over twelve rows: the grand total without a second scan.
+    everything = F.sum("S").over(Window.partitionBy())
+    return months.select(
+        "month_num",
+        "month_name",
+        F.col("years").cast("long").alias("years"),
+        rounded(F.col("S"), 2, 20).alias("total_sales"),
+        rounded(ratio(F.col("S"), F.col("years")), 2, 20).alias("mean_sales"),
+        rounded(percent(F.col("S"), everything), 2).alias("pct_of_total"),
+    ).orderBy("month_num")
+
+
 def _top(df: DataFrame, value: str, label: str, highest: bool = True) -> DataFrame:
     order = F.col(value).desc() if highest else F.col(value).asc()
     w = Window.orderBy(order, F.col(label).asc_nulls_last())
@@ -290,3 +330,24 @@ SELECT o.S::DECIMAL(20,2) AS total_revenue, {_r2('o.P * 100', 'o.S')} AS margin_
        (SELECT segment FROM seg) AS top_segment
 FROM o
 """
+
+REGION_MARGIN_DRIVERS_SQL = STAR_SQL + f"""
+SELECT region, S::DECIMAL(20,2) AS total_sales, {_r2('P * 100', 'S')} AS profit_margin_pct,
+       {exact_ratio_sql('D * 100', 'N', 2, 4)}::DECIMAL(12,2) AS discount_rate_pct,
+       {_r2('ND * 100', 'N')} AS discounted_line_pct, {_r2('SH * 100', 'S')} AS shipping_cost_pct,
+       N::BIGINT AS transactions
+FROM (SELECT region, sum(sales) AS S, sum(profit) AS P, sum(discount) AS D, sum(shipping_cost) AS SH,
+             count(*) FILTER (WHERE discount > 0) AS ND, count(*) AS N FROM star GROUP BY region)
+ORDER BY profit_margin_pct ASC NULLS LAST, region
+"""
+
+MONTH_OF_YEAR_PROFILE_SQL = STAR_SQL + f"""
+, m AS (SELECT month_num, month_name, sum(S) AS S, count(*) AS Y
+        FROM (SELECT year, month_num, month_name, sum(sales) AS S FROM star GROUP BY 1, 2, 3)
+        GROUP BY month_num, month_name)
+SELECT month_num, month_name, Y::BIGINT AS years, S::DECIMAL(20,2) AS total_sales,
+       {exact_ratio_sql('S', 'Y', 2)}::DECIMAL(20,2) AS mean_sales,
+       {_r2('S * 100', 'T')} AS pct_of_total
+FROM m, (SELECT sum(S) AS T FROM m)
+ORDER BY month_num
+"""

@@ -65,13 +65,14 @@ BASE_AGGREGATES = {
     "NP": (lambda: F.count("profit"), F.sum),
     "MIN_SALE": (lambda: F.min("sales"), F.min),
     "MAX_SALE": (lambda: F.max("sales"), F.max),
+    "ND": (lambda: F.count_if(F.col("discount") > 0), F.sum),
 }
 
 # Types of the rolled-up aggregates (sums widen by 10 digits, as Spark's sum does).
 BASE_TYPES = {
     "S": "decimal(20,2)", "P": "decimal(20,2)", "Q": "decimal(28,4)", "SH": "decimal(20,2)",
     "D": "decimal(15,4)", "N": "bigint", "NS": "bigint", "NP": "bigint",
-    "MIN_SALE": "decimal(10,2)", "MAX_SALE": "decimal(10,2)",
+    "MIN_SALE": "decimal(10,2)", "MAX_SALE": "decimal(10,2)", "ND": "bigint",
 }
 
 

@@ -49,9 +49,11 @@ CASES |= {
     "duplicate_products": quality.DUPLICATE_PRODUCTS_SQL,
     "check_foreign_keys": quality.CHECK_FOREIGN_KEYS_SQL,
     "load_outcomes_by_file": refresh.LOAD_OUTCOMES_BY_FILE_SQL,
+    "region_margin_drivers": insights.REGION_MARGIN_DRIVERS_SQL,
+    "month_of_year_profile": insights.MONTH_OF_YEAR_PROFILE_SQL,
 }
 
-ORDERED = {f"measure_{n}" for n in TIME} | {
+ORDERED = {f"measure_{n}" for n in TIME} | {"region_margin_drivers", "month_of_year_profile",
     "monthly_time_intelligence", "quarterly_time_intelligence", "yearly_time_intelligence", "table_preview", "sales_detail", "duplicate_products",
     "quarter_over_quarter_growth", "fact_sales",
 }
