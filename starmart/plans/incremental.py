@@ -89,13 +89,18 @@ class IncrementalLoad:
         merged = pool.groupBy(*keys).agg(
             F.min(F.struct(*parts)).alias("_best"), F.max(key).alias(key), F.min("_first").alias("_first")
         ).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in attrs], key, "_first")
-        # New ids are numbered file by file, each file's ids in natural-key order.
-        new = assign_keys(
-            merged.where(F.col(key).isNull()).drop(key), ["_first", *keys], key, offset=top
-        )
-        out = merged.where(F.col(key).isNotNull()).unionByName(new).drop("_first")
-        path = f"{self.target}/dims/step={step + 1}/{name}"
-        out.write.mode("overwrite").parquet(path)
+        # One row per key: kept while the new ids are counted, numbered and written.
+        merged = merged.cache()
+        try:
+            # New ids are numbered file by file, each file's ids in natural-key order.
+            new = assign_keys(
+                merged.where(F.col(key).isNull()).drop(key), ["_first", *keys], key, offset=top
+            )
+            out = merged.where(F.col(key).isNotNull()).unionByName(new).drop("_first")
+            path = f"{self.target}/dims/step={step + 1}/{name}"
+            out.write.mode("overwrite").parquet(path)
+        finally:
+            merged.unpersist()
         stored = self.spark.read.parquet(path)
         top_key, size = stored.agg(F.max(key), F.count(F.lit(1))).first()
         return stored, top_key or 0, size
