@@ -59,3 +59,18 @@ def test_best_row_prefers_values_over_nulls(spark):
     assert got == {"p": ("A", "z"), "q": (None, None)}
     top = {r.k: (r.a, r.b) for r in best_row(df, ["k"], ["a", "b"], lowest=False).collect()}
     assert top == {"p": ("B", "y"), "q": (None, None)}
+
+
+def test_salted_left_lookup_keeps_unmatched_rows(spark):
+    # Made-up keys: a hot key with no dimension row, and a NULL key.
+    facts = spark.range(0, 5000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("GONE")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.lit("K1")).alias("key"),
+        F.col("id"),
+    )
+    dim = spark.createDataFrame([("K1", 1)], "key string, attr int")
+    got = joins.lookup_join(facts, dim, ["key"], how="left", small=False, salts=4)
+    assert got.count() == 5000
+    assert got.where("key = 'GONE' AND attr IS NULL").count() == 2500
+    assert got.where("key IS NULL AND attr IS NULL").count() == facts.where("key IS NULL").count()
+    assert got.where("key = 'K1' AND attr = 1").count() == facts.where("key = 'K1'").count()
