@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starmart.llm import byte_bpe, credentials, decontaminate, packed_ids, quality, simhash, slots
+from starmart.llm import byte_bpe, credentials, decontaminate, lm_score, packed_ids, quality, simhash, slots
 from starmart.session import run_id, store_dir
 from starmart.sources.extract import read_table
 from starmart.sources.tables import materialize
@@ -97,3 +97,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
     groups = simhash.group(_documents(spark, data_dir), distance=3, size=3)
     return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under word counts and under the attention model; a seventh is held out."""
+    held_out = "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2"
+    return lm_score.score(_documents(spark, data_dir), held_out, byte_bpe.load_ranks())

@@ -10,8 +10,8 @@ any storage that Spark reaches, and a failed task leaves nothing behind.
 
 from __future__ import annotations
 
-import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from starmart.llm.byte_bpe import stretches
+from starmart.llm.byte_bpe import SPLIT_PATTERN, stretches
 
 BLOCK = 256
 FITTING = 90
@@ -75,24 +75,33 @@ def unpack(stored: dict[str, bytes], n_ids: int) -> np.ndarray:
     return (above + minima[:, None]).ravel()[:n_ids]
 
 
+# Byte-level BPE writes each byte as a character: printable Latin-1 as itself, the rest from code point 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_REST = [b for b in range(256) if b not in _PRINTABLE]
+ALPHABET = {b: b if b in _PRINTABLE else 256 + _REST.index(b) for b in range(256)}
+
 _tokenizers: dict = {}
 
 
 def _tokenizer(definition: str) -> tuple:
-    """A tokenizer and the ids it gave to words so far, kept by each Python worker between its tasks."""
+    """The encoder of a byte-level BPE tokenizer file and the ids it gave to words so far, kept by each Python worker between its tasks."""
     if definition not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on every core already
+        import regex
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
+        find, model = regex.compile(SPLIT_PATTERN).findall, Tokenizer.from_str(definition).model.tokenize
+
+        def encode(word: str) -> bytes:
+            written = (part.encode().decode("latin1").translate(ALPHABET) for part in find(word))
+            return array("I", [token.id for part in written for token in model(part)]).tobytes()
+
         _tokenizers.clear()
-        _tokenizers[definition] = (tokenizer, {})
+        _tokenizers[definition] = (encode, {})
     return _tokenizers[definition]
 
 
 def write(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int = 0, text: str = "text", id_column: str = "doc_id") -> None:
-    """Tokenize ``documents`` and store the ids in ``folder``, in ascending order of document.
+    """Tokenize ``documents`` by a byte-level BPE file of the tokenizers library and store the ids in ``folder``, in ascending order of document.
 
     ``end_id`` closes every document. Null and empty texts have that id alone.
     Documents with a null id come first; repeated ids are all kept.
@@ -102,7 +111,7 @@ def write(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int =
     remembered = 400_000  # words a worker keeps; the rest are encoded again
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(shared.value)
+        encode_word, known = _tokenizer(shared.value)
         end, place = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         held: list[bytes] = []
         names: list[int | None] = []
@@ -114,21 +123,21 @@ def write(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int =
             return pa.RecordBatch.from_pylist([values], schema)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
                 cut = stretches(part.column("text"))
                 coded = cut.flatten().dictionary_encode()
                 words = coded.dictionary.to_pylist()
-                if new := [w for w in words if w not in known]:
-                    if len(known) > remembered:
-                        known.clear()
-                        new = words
-                    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                        known[word] = np.array(found.ids, "<u4").tobytes()
-                ids = [known[w] for w in words]
+                if len(known) > remembered:
+                    known.clear()
+                ids = []
+                for word in words:
+                    if (found := known.get(word)) is None:
+                        found = known[word] = encode_word(word)
+                    ids.append(found)
                 codes, edges = coded.indices.to_numpy(zero_copy_only=False).tolist(), cut.offsets.to_pylist()
                 for name, a, b in zip(part.column("id").to_pylist(), edges, edges[1:]):
-                    held.append(b"".join([ids[c] for c in codes[a - edges[0]:b - edges[0]]]) + end)
+                    held.append(b"".join(map(ids.__getitem__, codes[a - edges[0]:b - edges[0]])) + end)
                     names.append(name)
                     size += len(held[-1]) // 4
                     if size >= ROW_IDS:
