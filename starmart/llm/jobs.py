@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starmart.llm import byte_bpe, credentials, decontaminate, lm_score, packed_ids, quality, simhash, slots
+from starmart.llm import byte_bpe, credentials, decontaminate, licenses, lm_score, packed_ids, quality, simhash, slots
 from starmart.session import run_id, store_dir
 from starmart.sources.extract import read_table
 from starmart.sources.tables import materialize
@@ -103,3 +103,8 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under word counts and under the attention model; a seventh is held out."""
     held_out = "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2"
     return lm_score.score(_documents(spark, data_dir), held_out, byte_bpe.load_ranks())
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence texts and notices in every document, with coverage and word spans."""
+    return licenses.scan(_documents(spark, data_dir)).select("doc_id", F.size("licenses").alias("n_licenses"), "licenses")
