@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starmart.llm import byte_bpe, credentials, decontaminate, licenses, lm_score, packed_ids, quality, simhash, slots
+from starmart.llm import byte_bpe, credentials, decontaminate, licenses, lm_score, packed_ids, passages, quality, simhash, slots
 from starmart.session import run_id, store_dir
 from starmart.sources.extract import read_table
 from starmart.sources.tables import materialize
@@ -108,3 +108,8 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence texts and notices in every document, with coverage and word spans."""
     return licenses.scan(_documents(spark, data_dir)).select("doc_id", F.size("licenses").alias("n_licenses"), "licenses")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without the passages that earlier text already has."""
+    return passages.remove_repeats(_documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
