@@ -43,7 +43,7 @@ def rebalance(slot_map: DataFrame, slot_bytes: DataFrame, shards: int) -> DataFr
     filled = Window.partitionBy("shard").orderBy(F.desc("bytes"), "slot").rowsBetween(Window.unboundedPreceding, 0)
     share = sized.agg((F.sum("bytes") / shards).alias("share"))
     placed = sized.crossJoin(F.broadcast(share)).withColumn(
-        "stays", (F.col("shard") < shards) & (F.sum("bytes").over(filled) <= F.col("share"))
+        "stays", (F.col("shard") < shards) & ((F.col("bytes") == 0) | (F.sum("bytes").over(filled) <= F.col("share")))
     )
     # One row: the slots that stay give the loads that the moving slots are dealt onto.
     state = placed.agg(
