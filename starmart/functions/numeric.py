@@ -11,6 +11,15 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql.types import DecimalType
 
 
+def resum(amount: str) -> Column:
+    """The sum of sums of money, in the type of the parts.
+
+    A second sum would widen the decimal further, and a quotient of wider
+    decimals keeps fewer places before the final rounding.
+    """
+    return F.sum(amount).cast(DecimalType(20, 2))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when the denominator is zero or NULL."""
     return F.try_divide(numerator, denominator)

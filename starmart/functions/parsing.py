@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import DecimalType
 
-PLAIN_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-MONTH_DAY_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+PLAIN_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+MONTH_DAY_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def to_decimal(text: Column, precision: int, scale: int) -> Column:

@@ -154,8 +154,8 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact: surrogate keys, typed measures, sales_key 1..n."""
-    return facts.keyed_for(star_for(spark, data_dir)).fact_sales()
+    """The sales fact: surrogate keys, typed measures, sales_key 1..n, in order of sales_key."""
+    return facts.keyed_for(star_for(spark, data_dir)).fact_sales().orderBy("sales_key")
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,10 +189,7 @@ def extract_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and publish the star from order_extract; row counts per load outcome."""
     store = TableStore(spark, store_dir(spark, "warehouse", data_dir))
-    star = star_for(spark, data_dir)
-    return refresh.refresh_warehouse(
-        read_table(spark, data_dir, "order_extract"), store, star=star, keyed=facts.keyed_for(star)
-    )
+    return refresh.refresh_warehouse(read_table(spark, data_dir, "order_extract"), store)
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,13 +217,14 @@ def incremental_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load = incremental.IncrementalLoad(spark, store_dir(spark, "incremental", data_dir))
     return load.run(read_table(spark, data_dir, "order_extract"), files_per_step=12)
 
+
 approx_monthly_customer_count = _report(measures.approx_monthly_customer_count)
 
 
 def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest extract_lines as a stream into staging rows and rejects; the staging rows once all lines are in."""
     target = store_dir(spark, "feed_ingest_stream", data_dir)
-    lines = stream.read_lines_stream(spark, data_dir, "extract_lines.parquet")
+    lines = stream.read_table_stream(spark, data_dir, "extract_lines")
     stream.start_feed_ingest(lines, f"{target}/out", f"{target}/checkpoint").awaitTermination()
     columns = ["line_id", "file_name", "line_no", *STAGING_COLUMNS]
     return stream.read_ingested(spark, f"{target}/out", "staging", columns)
@@ -235,7 +233,7 @@ def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales over extract_lines read as a stream; the totals once all lines are in."""
     target = store_dir(spark, "monthly_sales_stream", data_dir)
-    lines = stream.read_lines_stream(spark, data_dir, "extract_lines.parquet")
+    lines = stream.read_table_stream(spark, data_dir, "extract_lines")
     stream.start_monthly_sales(lines, f"{target}/out", f"{target}/checkpoint").awaitTermination()
     return stream.read_monthly_sales(spark, f"{target}/out")
 

@@ -16,12 +16,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from starmart.operators.joins import is_small
 from starmart.sources.tables import materialize
 
-# Up to this many rows, one ordered window numbers the rows directly.
-SMALL_ROWS = 100_000
-
 
 def _order_columns(order: Sequence[Column | str]) -> list[Column]:
     cols = []
@@ -36,24 +32,16 @@ def assign_keys(
     key: str,
     offset: int | Column = 0,
     partitions: int | None = None,
-    small: bool | None = None,
 ) -> DataFrame:
     """Add ``key`` numbering the rows offset+1..offset+n in ``order``.
 
     ``order`` holds column names (ascending, NULLs last) or sort Columns.
     Rows tied on the whole order get consecutive keys in no set order.
-    Large inputs are stored once in the shared folder; inputs of
-    at most ``SMALL_ROWS`` rows (checked) are numbered by one ordered window.
-    ``small`` passes the result of an earlier size check.
+    The rows are stored once in the shared folder.
     """
     spark = df.sparkSession
     cols = _order_columns(order)
     start = offset if isinstance(offset, Column) else F.lit(offset)
-    if small is None:
-        small = is_small(df, SMALL_ROWS)
-    if small:
-        # Checked bound: a single ordered window over at most SMALL_ROWS rows.
-        return df.withColumn(key, (start + F.row_number().over(Window.orderBy(*cols))).cast("long"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Stored with their partition and position, so re-reading cannot re-cut the ranges.
     tagged = materialize(

@@ -3,22 +3,20 @@
 ``dense_rank().over(Window.orderBy(...))`` without a partition moves every
 row into one task. Here the distinct values are numbered with the
 distributed surrogate keys (range partitioning plus offsets), which is
-exactly a dense rank, and the numbers are joined back by value. The join
-back uses the size-checked lookup join, so a value shared by very many rows
-(all names without sales share total 0) is salted instead of landing in one
-task.
+exactly a dense rank, and the numbers are joined back by value. Spark splits
+the join where one value is shared by very many rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from starmart.operators.joins import lookup_join
 from starmart.operators.keys import assign_keys
+from starmart.sources.tables import materialize
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank: str) -> DataFrame:
     """``df`` with ``rank``: 1 for the largest ``value``, equal values share a rank."""
-    values = df.select(value).distinct()
-    ranks = assign_keys(values, [F.col(value).desc_nulls_last()], rank)
-    return lookup_join(df, ranks.withColumn(rank, F.col(rank).cast("int")), [value])
+    df = materialize(df, "ranked-totals")  # read for the values and again for the rows
+    ranks = assign_keys(df.select(value).distinct(), [F.col(value).desc_nulls_last()], rank)
+    return df.join(ranks.withColumn(rank, F.col(rank).cast("int")), value)

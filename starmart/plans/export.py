@@ -14,7 +14,11 @@ from starmart.plans import reports
 from starmart.plans.reports import EXPORTS
 from starmart.plans.star import Star
 
-CSV_OPTIONS = {"header": "true", "quoteAll": "true", "escape": '"'}
+# NULL is written as \N and empty text as ""; values keep their spaces and line breaks.
+CSV_OPTIONS = {
+    "header": "true", "quoteAll": "true", "escape": '"', "multiLine": "true", "nullValue": "\\N", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -1,9 +1,8 @@
 """The sales fact with surrogate keys, and the views built on it.
 
 Each loaded extract line becomes one fact (repeated lines stay repeated).
-Natural keys are replaced by the dimensions' surrogate keys through
-size-checked lookup joins (broadcast when the dimension is small, salted
-shuffle joins for hot keys otherwise), dates become yyyyMMdd keys, and
+Natural keys are replaced by the dimensions' surrogate keys through joins
+that Spark plans by the dimensions' bytes, dates become yyyyMMdd keys, and
 ``sales_key`` numbers the facts 1..n by order_id and then every other stored
 column, ascending with NULLs last. Rows tied on all of them are identical,
 so the numbering is repeatable.
@@ -18,8 +17,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from starmart.functions.parsing import date_key
 from starmart.operators.best_row import best_row
-from starmart.operators.joins import lookup_join
-from starmart.operators import keys
 from starmart.operators.keys import assign_keys
 from starmart.plans import dimensions as dims
 from starmart.plans.star import CLASSIFIED_SQL, STAR_SQL, Star
@@ -69,15 +66,14 @@ def build_keyed(star: Star) -> KeyedStar:
     # One key per customer id: the first variant (the only one when ids are unique).
     customer_keys = best_row(customers, ["customer_id"], ["customer_key"])
     f = star.facts
-    f = lookup_join(f, customer_keys, ["customer_id"])
-    f = lookup_join(f, products.select("product_id", "product_key"), ["product_id"])
-    f = lookup_join(f, locations.select("city", "state", "country", "location_key"), ["city", "state", "country"])
+    f = f.join(customer_keys, ["customer_id"])
+    f = f.join(products.select("product_id", "product_key"), ["product_id"])
+    f = f.join(locations.select("city", "state", "country", "location_key"), ["city", "state", "country"])
     f = f.withColumns({
         "order_date_key": date_key(F.col("order_date")),
         "ship_date_key": date_key(F.col("ship_date")),
     })
-    # The loaded facts are stored Parquet, so their row count comes from file footers.
-    numbered = assign_keys(f, FACT_ORDER, "sales_key", small=star.facts.count() <= keys.SMALL_ROWS)
+    numbered = assign_keys(f, FACT_ORDER, "sales_key")
     return KeyedStar(
         dim_customer=customers,
         dim_product=products,
@@ -86,16 +82,15 @@ def build_keyed(star: Star) -> KeyedStar:
     )
 
 
-_KEYED: dict[int, KeyedStar] = {}
 _LOCK = threading.Lock()
 
 
 def keyed_for(star: Star) -> KeyedStar:
-    """The keyed star of ``star``, built once."""
+    """The keyed star of ``star``, built once and kept with it."""
     with _LOCK:
-        if id(star) not in _KEYED:
-            _KEYED[id(star)] = build_keyed(star)
-        return _KEYED[id(star)]
+        if star.keyed is None:
+            star.keyed = build_keyed(star)
+        return star.keyed
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:

@@ -25,7 +25,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starmart.operators.joins import BROADCAST_ROW_LIMIT, lookup_join
 from starmart.operators.keys import assign_keys
 from starmart.functions.parsing import date_key
 from starmart.plans.facts import quarantine_rows
@@ -53,7 +52,9 @@ class IncrementalLoad:
     def ledger(self) -> DataFrame:
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).json(f"{self.target}/_ledger")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def _dimension(self, name: str, step: int) -> DataFrame | None:
@@ -71,7 +72,7 @@ class IncrementalLoad:
         files = self.ledger().select("extract_file")
         return self.spark.read.parquet(f"{self.target}/facts").join(F.broadcast(files), "extract_file", "left_semi")
 
-    def _merge(self, name: str, step: int, rows: DataFrame, top: int) -> tuple[DataFrame, int, int]:
+    def _merge(self, name: str, step: int, rows: DataFrame, top: int) -> tuple[DataFrame, int]:
         """Dimension ``name`` after adding ``rows`` (tagged with ``_rank``, their file's order)."""
         keys, attrs, key = DIMENSIONS[name]
         prev = self._dimension(name, step)
@@ -102,29 +103,19 @@ class IncrementalLoad:
         finally:
             merged.unpersist()
         stored = self.spark.read.parquet(path)
-        top_key, size = stored.agg(F.max(key), F.count(F.lit(1))).first()
-        return stored, top_key or 0, size
+        return stored, stored.agg(F.max(key)).first()[0] or 0
 
     def apply_files(self, files: list[str], rows: DataFrame, step: int, tops: dict[str, int]) -> dict:
         """Apply ``files`` (in order) whose extract rows are ``rows``; nothing is recorded yet."""
         rank = F.array_position(F.array(*[F.lit(f) for f in files]), F.col("extract_file"))
         classified = classify(rows).withColumn("_rank", rank).cache()
         try:
-            merged, new_tops, small = {}, {}, {}
+            merged, new_tops = {}, {}
             for name in DIMENSIONS:
-                merged[name], new_tops[name], size = self._merge(name, step, classified, tops[name])
-                small[name] = size <= BROADCAST_ROW_LIMIT
+                merged[name], new_tops[name] = self._merge(name, step, classified, tops[name])
             f = loaded_facts(classified, keep=["extract_file"])
-            f = lookup_join(
-                f, merged["customer"].select("customer_id", "customer_key"), ["customer_id"], small=small["customer"]
-            )
-            f = lookup_join(
-                f, merged["product"].select("product_id", "product_key"), ["product_id"], small=small["product"]
-            )
-            f = lookup_join(
-                f, merged["location"].select("city", "state", "country", "location_key"),
-                ["city", "state", "country"], small=small["location"],
-            )
+            for name, (natural, _, key) in DIMENSIONS.items():
+                f = f.join(merged[name].select(*natural, key), natural)
             f = f.withColumns({
                 "order_date_key": date_key(F.col("order_date")),
                 "ship_date_key": date_key(F.col("ship_date")),

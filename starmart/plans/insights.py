@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from starmart.functions.numeric import percent, ratio, rounded
+from starmart.functions.numeric import percent, ratio, resum, rounded
 from starmart.plans.reports import quarter_label
 from starmart.plans.star import STAR_SQL, Star, exact_ratio_sql, totals
 
@@ -31,7 +31,7 @@ def category_share(star: Star) -> DataFrame:
     return t.select(
         "category",
         rounded(F.col("S"), 2, 20).alias("total_sales"),
-        rounded(percent(F.col("S"), F.sum("S").over(w)), 2).alias("pct_of_total"),
+        rounded(percent(F.col("S"), F.sum("S").over(w).cast("decimal(20,2)")), 2).alias("pct_of_total"),
     ).orderBy(F.col("total_sales").desc_nulls_last(), "category")
 
 
@@ -44,9 +44,9 @@ def region_concentration(star: Star, k: int = 3) -> DataFrame:
         F.row_number().over(Window.orderBy(F.col("S").asc_nulls_last(), F.col("region"))).alias("_bottom"),
     )
     agg = ranked.agg(
-        F.sum(F.when(F.col("_top") <= k, F.col("S"))).alias("_t"),
-        F.sum(F.when(F.col("_bottom") <= k, F.col("S"))).alias("_b"),
-        F.sum("S").alias("_all"),
+        F.sum(F.when(F.col("_top") <= k, F.col("S"))).cast("decimal(20,2)").alias("_t"),
+        F.sum(F.when(F.col("_bottom") <= k, F.col("S"))).cast("decimal(20,2)").alias("_b"),
+        resum("S").alias("_all"),
     )
     return agg.select(
         rounded(percent(F.col("_t"), F.col("_all")), 2).alias("top_pct"),
@@ -63,17 +63,20 @@ def yearly_monthly_profile(star: Star) -> DataFrame:
     per_year = _monthly(star).groupBy("year").agg(
         F.min("S").alias("_min"),
         F.max("S").alias("_max"),
-        ratio(F.sum("S"), F.count(F.lit(1))).alias("_mean"),
-    )
-    first = F.first("_mean").over(
-        Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        resum("S").alias("_sum"),
+        F.count(F.lit(1)).alias("_n"),
     )
+    whole = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_sum, first_n = F.first("_sum").over(whole), F.first("_n").over(whole)
+    # mean / first mean - 1, over whole numbers of months, so that nothing is rounded on the way.
+    scaled_first = (first_sum * F.col("_n")).cast("decimal(26,2)")
+    change = (F.col("_sum") * first_n).cast("decimal(26,2)") - scaled_first
     return per_year.select(
         "year",
         rounded(F.col("_min"), 2, 20).alias("min_month_sales"),
         rounded(F.col("_max"), 2, 20).alias("max_month_sales"),
-        rounded(F.col("_mean"), 2, 20).alias("mean_month_sales"),
-        rounded(percent(F.col("_mean") - first, first), 2).alias("growth_pct"),
+        rounded(ratio(F.col("_sum"), F.col("_n")), 2, 20).alias("mean_month_sales"),
+        rounded(percent(change, scaled_first), 2).alias("growth_pct"),
     ).orderBy("year")
 
 
@@ -86,7 +89,7 @@ def _extreme(df: DataFrame, period: str, best: bool) -> DataFrame:
 def seasonal_extremes(star: Star) -> DataFrame:
     """Per year: best and worst month and quarter by sales, ties to the earliest."""
     months = _monthly(star).cache()
-    quarters = months.groupBy("year", "quarter").agg(F.sum("S").alias("S"))
+    quarters = months.groupBy("year", "quarter").agg(resum("S").alias("S"))
     bm = _extreme(months, "month", True).select(
         "year", F.col("month").alias("best_month"), rounded(F.col("S"), 2, 20).alias("best_month_sales")
     )
@@ -167,10 +170,10 @@ def month_of_year_profile(star: Star) -> DataFrame:
     """
     per = totals(star, ["year", "month_num", "month_name"]).select("year", "month_num", "month_name", "S")
     months = per.groupBy("month_num", "month_name").agg(
-        F.sum("S").alias("S"), F.count(F.lit(1)).alias("years")
+        resum("S").alias("S"), F.count(F.lit(1)).alias("years")
     )
     # Over twelve rows: the grand total without a second scan.
-    everything = F.sum("S").over(Window.partitionBy())
+    everything = F.sum("S").over(Window.partitionBy()).cast("decimal(20,2)")
     return months.select(
         "month_num",
         "month_name",
@@ -196,9 +199,9 @@ def executive_summary(star: Star) -> DataFrame:
     ).cache()
 
     def by(*cols: str) -> DataFrame:
-        return base.groupBy(*cols).agg(F.sum("S").alias("S"), F.sum("P").alias("P"))
+        return base.groupBy(*cols).agg(resum("S").alias("S"), resum("P").alias("P"))
 
-    overall = base.agg(F.sum("S").alias("S"), F.sum("P").alias("P")).select(
+    overall = base.agg(resum("S").alias("S"), resum("P").alias("P")).select(
         rounded(F.col("S"), 2, 20).alias("total_revenue"),
         rounded(percent(F.col("P"), F.col("S")), 2).alias("margin_pct"),
     )

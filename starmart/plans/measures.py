@@ -9,6 +9,8 @@ shifting dates, and accumulate year-to-date sales.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from starmart.functions.measures import (
@@ -18,7 +20,7 @@ from starmart.functions.measures import (
     apply_measures,
     needs_customers,
 )
-from starmart.functions.numeric import rounded
+from starmart.functions.numeric import resum, rounded
 from starmart.functions.parsing import month_label
 from starmart.operators.periods import compare_months, growth_pct, month_spine, year_to_date
 from starmart.operators.ranking import dense_rank_desc
@@ -39,8 +41,10 @@ def evaluate(
         # Remove only the category filter and grouping; everything else stays.
         others = [c for c in by if c != PERFORMANCE_ATTRIBUTE]
         kept = {k: v for k, v in where.items() if k != PERFORMANCE_ATTRIBUTE}
-        all_sales = totals(star, others, where=kept).select(*others, F.col("S").alias(ALL_SALES))
-        base = base.join(all_sales, others, "left") if others else base.crossJoin(all_sales)
+        all_sales = totals(star, others, where=kept).select(*[F.col(c).alias(f"_all_{c}") for c in others], F.col("S").alias(ALL_SALES))
+        # NULL is a group like any other.
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_all_{c}")) for c in others], F.lit(True))
+        base = base.join(all_sales, same, "left").drop(*[f"_all_{c}" for c in others])
     return apply_measures(base, names, by)
 
 
@@ -105,7 +109,7 @@ def time_intelligence(star: Star, grain: str = "month") -> DataFrame:
     monthly = totals(star, ["month_start"]).select("month_start", "S", "N")
     start = F.trunc("month_start", grain if grain != "month" else "month")
     periods = monthly.groupBy(start.alias("month_start")).agg(
-        F.sum("S").alias("S"), F.sum("N").alias("N")
+        resum("S").alias("S"), F.sum("N").alias("N")
     )
     spine = month_spine(spark, CALENDAR_START, CALENDAR_END).select(start.alias("month_start")).distinct()
     t = spine.join(periods, "month_start", "left")
@@ -287,7 +291,7 @@ def approx_monthly_customer_count(star: Star, relative_error: float = 0.01) -> D
         star.facts.groupBy(month_label(F.col("order_date")).alias("month"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.approx_count_distinct("customer_id", relative_error).cast("double").alias("customers_approx"),
+            F.approx_count_distinct(star.customer_column, relative_error).cast("double").alias("customers_approx"),
         )
         .orderBy("month")
     )

@@ -12,27 +12,24 @@ joining by surrogate key (each key maps 1:1 to its natural key), so reports
 need no surrogate numbering. Calendar attributes are pure functions of the
 order date, so the calendar join is folded into date expressions.
 
-Plan shape: when every needed dimension is under the broadcast limit, the
-facts stream through broadcast hash joins into a map-side-combined
-aggregate (the only shuffle carries partial aggregates). Otherwise facts are
-first aggregated by natural key, which collapses hot keys before any
-shuffle, and only the aggregates are joined to the dimensions.
+Plan shape: facts join the needed dimensions and flow into a map-side
+combined aggregate. Spark picks each join by the dimension's bytes: small ones
+are broadcast, for others it splits the partitions of hot keys at run time.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starmart.functions.parsing import month_label
-from starmart.operators.joins import is_small, lookup_join
 from starmart.plans import dimensions as dims
 from starmart.plans.load import classify, loaded_facts
 from starmart.schemas import STAGING_COLUMNS
-from starmart.sources.extract import read_table
+from starmart.session import full_path
+from starmart.sources.extract import read_table, table_state
 from starmart.sources.tables import materialize
 
 # Columns each dimension contributes, and the natural key it joins on.
@@ -92,7 +89,7 @@ class Star:
     customer_column: str = "customer_id"
 
     def __post_init__(self) -> None:
-        self._small: dict[str, bool] = {}
+        self.keyed = None  # the star with surrogate keys, once it has been built
         self._rejected: DataFrame | None = None
         self._rejected_lock = threading.Lock()
         if self.keys is None:
@@ -125,12 +122,6 @@ class Star:
     def dimension(self, name: str) -> DataFrame:
         return {"product": self.products, "customer": self.customers, "location": self.locations}[name]
 
-    def broadcastable(self, name: str) -> bool:
-        """Whether dimension ``name`` is under the broadcast row limit (checked once)."""
-        if name not in self._small:
-            self._small[name] = is_small(self.dimension(name))
-        return self._small[name]
-
 
 def build_star(extract: DataFrame) -> Star:
     """Classify ``extract`` and materialize its loaded facts and its dimensions.
@@ -151,17 +142,18 @@ def build_star(extract: DataFrame) -> Star:
     )
 
 
-_STARS: dict[tuple[str, str], Star] = {}
+_STARS: dict[tuple, tuple[tuple, Star]] = {}
 _LOCK = threading.Lock()
 
 
 def star_for(spark: SparkSession, data_dir: str) -> Star:
-    """The star of ``order_extract`` in ``data_dir``, built once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """The star of ``order_extract`` in ``data_dir``, built once per session and state of the table's files."""
+    key = (spark.sparkContext.applicationId, full_path(data_dir))
+    state = table_state(spark, data_dir, "order_extract")
     with _LOCK:
-        if key not in _STARS:
-            _STARS[key] = build_star(read_table(spark, data_dir, "order_extract"))
-        return _STARS[key]
+        if key not in _STARS or _STARS[key][0] != state:
+            _STARS[key] = state, build_star(read_table(spark, data_dir, "order_extract"))
+        return _STARS[key][1]
 
 
 def star_from_store(store) -> Star:
@@ -208,9 +200,7 @@ def with_attributes(star: Star, facts: DataFrame, by: list[str]) -> DataFrame:
     for name in _needed_dimensions(by):
         keys, attrs = star.keys[name], DIMENSION_ATTRIBUTES[name][1]
         wanted = [c for c in attrs if c in by]
-        out = lookup_join(
-            out, star.dimension(name).select(*keys, *wanted), keys, small=star.broadcastable(name)
-        )
+        out = out.join(star.dimension(name).select(*keys, *wanted), keys)
     dates = _date_columns(by)
     return out.withColumns(dates) if dates else out
 
@@ -234,25 +224,11 @@ def totals(
     by = list(by)
     where = dict(where or {})
     attrs = list(dict.fromkeys([*by, *where]))
-    need = _needed_dimensions(attrs)
     extra = [star.customer_column] if customers else []
-    if all(star.broadcastable(n) for n in need):
-        grain = with_attributes(star, star.facts, attrs)
-        for cond in where.values():
-            grain = grain.where(cond)
-        part = grain.groupBy(*by, *extra).agg(*[f().alias(k) for k, (f, _) in BASE_AGGREGATES.items()])
-    else:
-        # Collapse facts to one row per natural key first; hot keys shrink
-        # map-side and only aggregates reach the dimension joins.
-        natural = [k for n in need for k in star.keys[n]]
-        dates = _date_columns(attrs)
-        pre = star.facts.withColumns(dates) if dates else star.facts
-        keys = list(dict.fromkeys([*natural, *dates, *extra]))
-        pre = pre.groupBy(*keys).agg(*[f().alias(k) for k, (f, _) in BASE_AGGREGATES.items()])
-        grain = with_attributes(star, pre, [c for c in attrs if c not in dates])
-        for cond in where.values():
-            grain = grain.where(cond)
-        part = grain.groupBy(*by, *extra).agg(*[g(k).alias(k) for k, (_, g) in BASE_AGGREGATES.items()])
+    grain = with_attributes(star, star.facts, attrs)
+    for cond in where.values():
+        grain = grain.where(cond)
+    part = grain.groupBy(*by, *extra).agg(*[f().alias(k) for k, (f, _) in BASE_AGGREGATES.items()])
     rolled = [g(k).cast(BASE_TYPES[k]).alias(k) for k, (_, g) in BASE_AGGREGATES.items()]
     if customers:
         rolled.append(F.count(star.customer_column).alias("C"))

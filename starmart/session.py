@@ -44,13 +44,18 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def full_path(path: str) -> str:
+    """``path`` independent of the working directory; addresses with a scheme are so already."""
+    return path.rstrip("/") if "://" in path else os.path.abspath(path)
+
+
 def store_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` run over the tables in ``source``.
 
     Stable so that reruns resume (incremental loads, streams) or replace
     (refreshes) what the previous run published.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(full_path(source).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/starmart/{STORE_LAYOUT}/{job}/{tag}"
 
 

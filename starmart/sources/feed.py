@@ -34,7 +34,7 @@ _FIELD_AFTER_COMMA = r',("(?:[^"]|"")*+"|[^",]*+)'
 
 
 def _line_text() -> Column:
-    return F.regexp_replace(F.col("line"), "\r$", "")
+    return F.regexp_replace(F.col("line"), r"\r\z", "")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

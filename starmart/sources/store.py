@@ -18,6 +18,9 @@ from pyspark.sql.utils import AnalysisException
 from starmart.session import run_id
 
 
+ENTRY = "run string, table string, path string, number long"
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -33,13 +36,20 @@ class TableStore:
     def run_path(self, run: str, table: str) -> str:
         return f"{self.root}/runs/{run}/{table}"
 
+    def _entries(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(ENTRY).json(self.manifest_path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], ENTRY)
+
+    def _published(self) -> int:
+        return self._entries().agg(F.max("number")).first()[0] or 0
+
     def current(self) -> dict[str, str]:
         """Table name to folder, for each table's newest published version."""
-        try:
-            entries = self.spark.read.schema("run string, table string, path string").json(self.manifest_path)
-        except AnalysisException:
-            return {}
-        latest = entries.groupBy("table").agg(F.max(F.struct("run", "path")).alias("v"))
+        latest = self._entries().groupBy("table").agg(F.max(F.struct("number", "run", "path")).alias("v"))
         # One row per table name: a handful of rows. An empty path marks a dropped table.
         return {r["table"]: r["v"]["path"] for r in latest.collect() if r["v"]["path"]}
 
@@ -63,6 +73,8 @@ class TableStore:
 
     def publish(self, run: str, tables: dict[str, str]) -> None:
         """Make ``tables`` (name to folder) current, in one manifest write."""
-        rows = [(run, name, path) for name, path in sorted(tables.items())]
-        entry = self.spark.createDataFrame(rows, "run string, table string, path string")
+        # Numbered by publication: a run may start earlier and publish later than another.
+        number = self._published() + 1
+        rows = [(run, name, path, number) for name, path in sorted(tables.items())]
+        entry = self.spark.createDataFrame(rows, ENTRY)
         entry.coalesce(1).write.mode("append").json(self.manifest_path)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.parsing import month_label, to_date_mdy, to_decimal
 from starmart.sources import feed
+from starmart.sources.extract import table_path
 
 EXTRACT_LINES_SCHEMA = "line_id bigint, file_name string, line_no int, line string, received_at timestamp_ntz"
 
@@ -36,6 +37,15 @@ def read_lines_stream(
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The lines of table ``name`` in ``data_dir`` as a stream, whether it is stored as one file or as a folder of files."""
+    path = table_path(data_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return read_lines_stream(spark, data_dir, f"{name}.parquet")
+    return read_lines_stream(spark, path)
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 import tempfile
@@ -176,6 +177,12 @@ def test_keyed_fact_has_resolvable_keys(spark, sf001):
     keyed = facts.keyed_for(star_for(spark, sf001))
     orphans = quality.check_foreign_keys(keyed, dimensions.dim_time(spark))
     assert orphans.where("orphans > 0").count() == 0
+    # Without one product, exactly its facts are reported.
+    gone = keyed.fact_sales().first()["product_key"]
+    broken = dataclasses.replace(keyed, dim_product=keyed.dim_product.where(F.col("product_key") != gone))
+    found = {r["constraint"]: r["orphans"] for r in quality.check_foreign_keys(broken, dimensions.dim_time(spark)).collect()}
+    assert found.pop("product_key") == keyed.fact_sales().where(F.col("product_key") == gone).count() > 0
+    assert not any(found.values())
 
 
 def test_create_and_reset_warehouse(spark):

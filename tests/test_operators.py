@@ -1,22 +1,15 @@
-"""Operators on their large-data paths, forced on small inputs."""
+"""Operators that work on any table, on small inputs."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import Window, functions as F
 
-from starmart.operators import joins, keys
 from starmart.operators.best_row import best_row
 from starmart.operators.keys import assign_keys
 from starmart.operators.ranking import dense_rank_desc
 
 
-@pytest.fixture
-def force_distributed(monkeypatch):
-    monkeypatch.setattr(keys, "SMALL_ROWS", 0)
-
-
-def test_distributed_keys_follow_the_order(spark, force_distributed):
+def test_distributed_keys_follow_the_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"), (F.col("id") % 3).alias("g"))
     keyed = assign_keys(df.repartition(13), ["g", F.col("v").desc()], "k", partitions=7)
     expected = df.withColumn("k", F.row_number().over(Window.orderBy("g", F.col("v").desc())))
@@ -24,27 +17,13 @@ def test_distributed_keys_follow_the_order(spark, force_distributed):
     assert keyed.select("g", "v", "k").exceptAll(expected.select("g", "v", F.col("k").cast("long"))).count() == 0
 
 
-def test_keys_with_offset_and_nulls_last(spark, force_distributed):
+def test_keys_with_offset_and_nulls_last(spark):
     df = spark.createDataFrame([("b",), (None,), ("a",)], "x string")
     got = [(r.x, r.k) for r in assign_keys(df, ["x"], "k", offset=10).orderBy("k").collect()]
     assert got == [("a", 11), ("b", 12), (None, 13)]
 
 
-def test_salted_lookup_join_matches_plain_join(spark):
-    # One hot key holding most rows, as one large account does.
-    facts = spark.range(0, 20000).select(
-        F.when(F.col("id") % 10 < 7, F.lit("HOT")).otherwise(F.concat(F.lit("K"), (F.col("id") % 97).cast("string"))).alias("key"),
-        F.col("id"),
-    )
-    dim = spark.range(0, 97).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("key"), F.col("id").alias("attr"))
-    dim = dim.unionByName(spark.createDataFrame([("HOT", -1)], "key string, attr long"))
-    salted = joins.lookup_join(facts, dim, ["key"], small=False, salts=8)
-    plain = facts.join(dim, "key")
-    assert salted.count() == plain.count() == 20000
-    assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
-
-
-def test_dense_rank_desc(spark, force_distributed):
+def test_dense_rank_desc(spark):
     df = spark.createDataFrame([("a", 5), ("b", 7), ("c", 5), ("d", 0), ("e", 0)], "n string, v int")
     got = {r.n: r.r for r in dense_rank_desc(df, "v", "r").collect()}
     assert got == {"b": 1, "a": 2, "c": 2, "d": 3, "e": 3}
@@ -59,18 +38,3 @@ def test_best_row_prefers_values_over_nulls(spark):
     assert got == {"p": ("A", "z"), "q": (None, None)}
     top = {r.k: (r.a, r.b) for r in best_row(df, ["k"], ["a", "b"], lowest=False).collect()}
     assert top == {"p": ("B", "y"), "q": (None, None)}
-
-
-def test_salted_left_lookup_keeps_unmatched_rows(spark):
-    # Made-up keys: a hot key with no dimension row, and a NULL key.
-    facts = spark.range(0, 5000).select(
-        F.when(F.col("id") % 2 == 0, F.lit("GONE")).when(F.col("id") % 7 == 0, F.lit(None))
-        .otherwise(F.lit("K1")).alias("key"),
-        F.col("id"),
-    )
-    dim = spark.createDataFrame([("K1", 1)], "key string, attr int")
-    got = joins.lookup_join(facts, dim, ["key"], how="left", small=False, salts=4)
-    assert got.count() == 5000
-    assert got.where("key = 'GONE' AND attr IS NULL").count() == 2500
-    assert got.where("key IS NULL AND attr IS NULL").count() == facts.where("key IS NULL").count()
-    assert got.where("key = 'K1' AND attr = 1").count() == facts.where("key = 'K1'").count()

@@ -65,12 +65,10 @@ def test_job_matches_reference(spark, sf001, name):
     assert_same(df, duck(sf001), CASES[name], ordered=name in ORDERED)
 
 
-def test_fact_numbering_on_the_distributed_path(spark, sf001, monkeypatch):
-    from starmart.operators import keys
+def test_fact_numbering_of_a_fresh_star(spark, sf001):
     from starmart.plans.star import build_star
     from starmart.sources.extract import read_table
 
-    monkeypatch.setattr(keys, "SMALL_ROWS", 0)
     keyed = facts.build_keyed(build_star(read_table(spark, sf001, "order_extract")))
     con = duck(sf001)
     assert_same(keyed.fact_sales(), con, facts.FACT_SALES_SQL)
