@@ -11,7 +11,7 @@ Layout:
 - ``functions``: column expressions (text-to-number and text-to-date
   conversion, exact rounding, guarded division, reusable measures).
 - ``operators``: table-independent building blocks (best row per key,
-  distributed surrogate keys, size-checked lookup joins, ranking, period
+  distributed surrogate keys, ranking, period
   comparison, data checks).
 - ``plans``: the warehouse jobs and reports themselves.
 - ``streaming``: Structured Streaming jobs over the delivery feed.
