@@ -10,28 +10,33 @@ session and data folder.
 from __future__ import annotations
 
 import datetime
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import (
+    customer_insights,
     customers,
     dimensions,
     export,
+    extension,
     facts,
     incremental,
     ingest,
     insights,
     load,
     measures,
+    product_insights,
     quality,
     refresh,
+    repeats,
     reports,
 )
 from starmart.plans.star import star_for
 from starmart.schemas import STAGING_COLUMNS
 from starmart.session import store_dir
 from starmart.sources import feed
-from starmart.sources.extract import read_table
+from starmart.sources.extract import read_table, table_state
 from starmart.sources.store import TableStore
 from starmart.streaming import feed as stream
 
@@ -119,6 +124,15 @@ executive_summary = _report(insights.executive_summary)
 region_margin_drivers = _report(insights.region_margin_drivers)
 month_of_year_profile = _report(insights.month_of_year_profile)
 
+category_monthly_growth = _report(measures.category_monthly_growth)
+category_vs_average = _report(measures.category_vs_average)
+regional_product_ranks = _report(measures.regional_product_ranks)
+customer_retention = _report(customer_insights.customer_retention)
+customer_rfm_scores = _report(customer_insights.customer_rfm_scores)
+discount_margin_profile = _report(product_insights.discount_margin_profile)
+product_affinity = _report(product_insights.product_affinity)
+seasonal_demand_forecast = _report(product_insights.seasonal_demand_forecast)
+
 
 def _keyed(fn):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +187,7 @@ check_not_null = _extract(quality.check_not_null)
 check_column_limits = _extract(quality.check_column_limits)
 check_unique = _extract(quality.check_unique)
 duplicate_products = _extract(quality.duplicate_products)
+repeated_line_audit = _extract(repeats.repeated_line_audit)
 
 
 def extract_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,3 +256,41 @@ def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_outcomes_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract file of order_extract: rows read and rows per load outcome."""
     return load.outcomes_by_file(star_for(spark, data_dir).outcomes())
+
+
+def _state_dir(spark: SparkSession, job: str, data_dir: str, *tables: str) -> str:
+    """A folder for ``job`` over the present files of ``tables``; replaced tables start anew."""
+    state = repr([table_state(spark, data_dir, t) for t in tables])
+    return f"{store_dir(spark, job, data_dir)}/{hashlib.sha1(state.encode()).hexdigest()[:12]}"
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the totals and subtotals that dashboards read, in place of the earlier ones; return them."""
+    store = TableStore(spark, store_dir(spark, "dashboards", data_dir))
+    store.write(store.new_run(), {"dashboard_cube": product_insights.dashboard_cube(star_for(spark, data_dir))})
+    return store.read("dashboard_cube")
+
+
+def customer_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every version of each customer's name and segment."""
+    store = TableStore(spark, store_dir(spark, "customer_history", data_dir))
+    history = customer_insights.customer_history(read_table(spark, data_dir, "customer_master"), read_table(spark, data_dir, "extract_lines"))
+    store.write(store.new_run(), {"customer_history": history})
+    return store.read("customer_history")
+
+
+def calendar_extension_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the warehouse's calendar by 2015 and load what its old end kept out; the sales added per order date."""
+    extract = read_table(spark, data_dir, "order_extract")
+    store = TableStore(spark, _state_dir(spark, "calendar_extension", data_dir, "order_extract"))
+    if store.read("dim_time") is None:
+        extension.load_warehouse(extract, store)
+    extension.extend_calendar(extract, store, extension.NEW_END)
+    return extension.sales_added_after(store, load.CALENDAR_END)
+
+
+def feed_warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load order_extract, append the daily feeds, and report both together per category."""
+    target = incremental.IncrementalLoad(spark, _state_dir(spark, "feed_append", data_dir, "order_extract", "extract_lines"))
+    star = incremental.append_feed(target, read_table(spark, data_dir, "order_extract"), read_table(spark, data_dir, "extract_lines"))
+    return incremental.sales_by_source(star)

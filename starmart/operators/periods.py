@@ -10,32 +10,38 @@ per month, bounded by the calendar, after the facts are aggregated.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from starmart.operators.matching import join_same
 
-def month_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per calendar month from ``start`` to ``end``: month_start (date)."""
+
+def month_spine(groups: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Each row of ``groups`` once per calendar month from ``start`` to ``end``, with month_start (date)."""
     first = dt.date(start.year, start.month, 1)
     last = dt.date(end.year, end.month, 1)
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("month_start")
+    return groups.select(
+        "*", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("month_start")
     )
 
 
-def compare_months(spine: DataFrame, monthly: DataFrame, months_back: int, prefix: str) -> DataFrame:
-    """Attach to ``spine`` the totals of the month ``months_back`` earlier.
+def compare_months(
+    spine: DataFrame, monthly: DataFrame, months_back: int, prefix: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Attach to ``spine`` the totals of the same ``by`` group ``months_back`` months earlier.
 
     ``monthly`` has month_start, S (sales) and N (rows); the attached
     columns are ``<prefix>_S`` and ``<prefix>_N`` (NULL when that month has
     no facts).
     """
     shifted = monthly.select(
+        *by,
         F.add_months("month_start", months_back).alias("month_start"),
         F.col("S").alias(f"{prefix}_S"),
         F.col("N").alias(f"{prefix}_N"),
     )
-    return spine.join(shifted, "month_start", "left")
+    return join_same(spine, shifted, [*by, "month_start"], "left")
 
 
 def growth_pct(current_s: str, current_n: str, prior_s: str, prior_n: str):
@@ -56,9 +62,9 @@ def growth_pct(current_s: str, current_n: str, prior_s: str, prior_n: str):
     )
 
 
-def year_to_date(s: str):
-    """Running sum of ``s`` from January through the current month of its year."""
-    w = Window.partitionBy(F.year("month_start")).orderBy("month_start").rowsBetween(
+def year_to_date(s: str, by: Sequence[str] = ()):
+    """Running sum of ``s`` from January through the current month of its year, per ``by`` group."""
+    w = Window.partitionBy(*by, F.year("month_start")).orderBy("month_start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return F.sum(s).over(w)

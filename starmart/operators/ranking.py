@@ -1,22 +1,37 @@
-"""Dense ranking over many rows without a single-partition window.
+"""Ranking over many rows without a single-partition window.
 
 ``dense_rank().over(Window.orderBy(...))`` without a partition moves every
-row into one task. Here the distinct values are numbered with the
-distributed surrogate keys (range partitioning plus offsets), which is
-exactly a dense rank, and the numbers are joined back by value. Spark splits
-the join where one value is shared by very many rows.
+row into one task, and a partition by region still moves a large region into
+one. Here the distinct values are numbered with the distributed surrogate keys
+(range partitioning plus offsets), which is exactly a dense rank, and the
+numbers are joined back by value. Spark splits the join where one value is
+shared by very many rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from starmart.operators.keys import assign_keys
+from starmart.operators.matching import join_same
 from starmart.sources.tables import materialize
 
 
-def dense_rank_desc(df: DataFrame, value: str, rank: str) -> DataFrame:
-    """``df`` with ``rank``: 1 for the largest ``value``, equal values share a rank."""
+def dense_rank_desc(df: DataFrame, value: str, rank: str, within: Sequence[str] = ()) -> DataFrame:
+    """``df`` with ``rank``: 1 for the largest ``value`` of its ``within`` group, equal values share a rank."""
     df = materialize(df, "ranked-totals")  # read for the values and again for the rows
-    ranks = assign_keys(df.select(value).distinct(), [F.col(value).desc_nulls_last()], rank)
-    return df.join(ranks.withColumn(rank, F.col(rank).cast("int")), value)
+    ranks = assign_keys(df.select(*within, value).distinct(), [*within, F.col(value).desc_nulls_last()], rank)
+    if within:
+        # Groups are numbered one after another, so each group's ranks count from its first number.
+        first = ranks.groupBy(*within).agg(F.min(rank).alias("_first"))
+        ranks = join_same(ranks, first, within).withColumn(rank, F.col(rank) - F.col("_first") + 1).drop("_first")
+    return join_same(df, ranks.withColumn(rank, F.col(rank).cast("int")), [*within, value])
+
+
+def count_lower(df: DataFrame, value: str, name: str) -> DataFrame:
+    """``df`` with ``name``: how many of its rows have a strictly lower ``value`` (not NULL)."""
+    numbered = assign_keys(df.select(value), [value], name)
+    lower = numbered.groupBy(value).agg((F.min(name) - 1).alias(name))
+    return df.join(lower, value)

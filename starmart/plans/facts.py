@@ -60,19 +60,22 @@ def keyed_dimensions(star: Star) -> tuple[DataFrame, DataFrame, DataFrame]:
     return customers, products, locations
 
 
-def build_keyed(star: Star) -> KeyedStar:
-    """Keyed dimensions and the numbered fact of ``star``."""
-    customers, products, locations = keyed_dimensions(star)
+def with_keys(facts: DataFrame, customers: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
+    """Loaded rows with the surrogate keys of their dimensions and dates."""
     # One key per customer id: the first variant (the only one when ids are unique).
-    customer_keys = best_row(customers, ["customer_id"], ["customer_key"])
-    f = star.facts
-    f = f.join(customer_keys, ["customer_id"])
+    f = facts.join(best_row(customers, ["customer_id"], ["customer_key"]), ["customer_id"])
     f = f.join(products.select("product_id", "product_key"), ["product_id"])
     f = f.join(locations.select("city", "state", "country", "location_key"), ["city", "state", "country"])
-    f = f.withColumns({
+    return f.withColumns({
         "order_date_key": date_key(F.col("order_date")),
         "ship_date_key": date_key(F.col("ship_date")),
     })
+
+
+def build_keyed(star: Star) -> KeyedStar:
+    """Keyed dimensions and the numbered fact of ``star``."""
+    customers, products, locations = keyed_dimensions(star)
+    f = with_keys(star.facts, customers, products, locations)
     numbered = assign_keys(f, FACT_ORDER, "sales_key")
     return KeyedStar(
         dim_customer=customers,

@@ -29,7 +29,11 @@ from starmart.operators.keys import assign_keys
 from starmart.functions.parsing import date_key
 from starmart.plans.facts import quarantine_rows
 from starmart.plans.load import classify, loaded_facts
-from starmart.plans.star import CLASSIFIED_SQL
+from starmart.plans.star import CLASSIFIED_SQL, STAR_SQL, Star, exact_ratio_sql, with_attributes
+from starmart.functions.numeric import percent, rounded
+from starmart.schemas import STAGING_COLUMNS
+from starmart.sources import feed
+from starmart.sources.tables import materialize
 
 LEDGER_SCHEMA = (
     "extract_file string, extracted_at timestamp_ntz, rows_read bigint, facts_added bigint, step int, "
@@ -72,6 +76,13 @@ class IncrementalLoad:
         files = self.ledger().select("extract_file")
         return self.spark.read.parquet(f"{self.target}/facts").join(F.broadcast(files), "extract_file", "left_semi")
 
+    def star(self) -> Star:
+        """The loaded tables in the form that every report and measure reads."""
+        return Star(
+            classified=None, facts=self.facts(), customers=self.dimension("customer"), products=self.dimension("product"),
+            locations=self.dimension("location"), customer_rows=self.dimension("customer"),
+        )
+
     def _merge(self, name: str, step: int, rows: DataFrame, top: int) -> tuple[DataFrame, int]:
         """Dimension ``name`` after adding ``rows`` (tagged with ``_rank``, their file's order)."""
         keys, attrs, key = DIMENSIONS[name]
@@ -90,51 +101,43 @@ class IncrementalLoad:
         merged = pool.groupBy(*keys).agg(
             F.min(F.struct(*parts)).alias("_best"), F.max(key).alias(key), F.min("_first").alias("_first")
         ).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in attrs], key, "_first")
-        # One row per key: kept while the new ids are counted, numbered and written.
-        merged = merged.cache()
-        try:
-            # New ids are numbered file by file, each file's ids in natural-key order.
-            new = assign_keys(
-                merged.where(F.col(key).isNull()).drop(key), ["_first", *keys], key, offset=top
-            )
-            out = merged.where(F.col(key).isNotNull()).unionByName(new).drop("_first")
-            path = f"{self.target}/dims/step={step + 1}/{name}"
-            out.write.mode("overwrite").parquet(path)
-        finally:
-            merged.unpersist()
+        # One row per key: stored while the new ids are numbered and written.
+        merged = materialize(merged, "merged")
+        # New ids are numbered file by file, each file's ids in natural-key order.
+        new = assign_keys(merged.where(F.col(key).isNull()).drop(key), ["_first", *keys], key, offset=top)
+        out = merged.where(F.col(key).isNotNull()).unionByName(new).drop("_first")
+        path = f"{self.target}/dims/step={step + 1}/{name}"
+        out.write.mode("overwrite").parquet(path)
         stored = self.spark.read.parquet(path)
         return stored, stored.agg(F.max(key)).first()[0] or 0
 
     def apply_files(self, files: list[str], rows: DataFrame, step: int, tops: dict[str, int]) -> dict:
         """Apply ``files`` (in order) whose extract rows are ``rows``; nothing is recorded yet."""
         rank = F.array_position(F.array(*[F.lit(f) for f in files]), F.col("extract_file"))
-        classified = classify(rows).withColumn("_rank", rank).cache()
-        try:
-            merged, new_tops = {}, {}
-            for name in DIMENSIONS:
-                merged[name], new_tops[name] = self._merge(name, step, classified, tops[name])
-            f = loaded_facts(classified, keep=["extract_file"])
-            for name, (natural, _, key) in DIMENSIONS.items():
-                f = f.join(merged[name].select(*natural, key), natural)
-            f = f.withColumns({
-                "order_date_key": date_key(F.col("order_date")),
-                "ship_date_key": date_key(F.col("ship_date")),
-            })
-            # Replace only these files' partitions; recorded files stay untouched.
-            f.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "extract_file"
-            ).parquet(f"{self.target}/facts")
-            quarantine_rows(classified).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("extract_file").parquet(f"{self.target}/quarantine")
-            counts = {
-                r["extract_file"]: (r["read"], r["added"])
-                for r in classified.groupBy("extract_file")
-                .agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("outcome") == "loaded").alias("added"))
-                .collect()  # one row per file of this step
-            }
-        finally:
-            classified.unpersist()
+        classified = materialize(classify(rows).withColumn("_rank", rank), "classified")
+        merged, new_tops = {}, {}
+        for name in DIMENSIONS:
+            merged[name], new_tops[name] = self._merge(name, step, classified, tops[name])
+        f = loaded_facts(classified, keep=["extract_file"])
+        for name, (natural, _, key) in DIMENSIONS.items():
+            f = f.join(merged[name].select(*natural, key), natural)
+        f = f.withColumns({
+            "order_date_key": date_key(F.col("order_date")),
+            "ship_date_key": date_key(F.col("ship_date")),
+        })
+        # Replace only these files' partitions; recorded files stay untouched.
+        f.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "extract_file"
+        ).parquet(f"{self.target}/facts")
+        quarantine_rows(classified).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("extract_file").parquet(f"{self.target}/quarantine")
+        counts = {
+            r["extract_file"]: (r["read"], r["added"])
+            for r in classified.groupBy("extract_file")
+            .agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("outcome") == "loaded").alias("added"))
+            .collect()  # one row per file of this step
+        }
         return {"counts": counts, "tops": new_tops}
 
     def run(self, extract: DataFrame, files_per_step: int = 1, max_files: int | None = None) -> DataFrame:
@@ -180,6 +183,50 @@ class IncrementalLoad:
         )
 
 
+FEED = "feed_received_"
+
+
+def feed_deliveries(lines: DataFrame) -> DataFrame:
+    """The readable lines of the daily feeds as extract rows, one delivery per month in which they arrived.
+
+    Lines of a feed file may arrive long after its first ones, so files are
+    never complete; what arrived in a past month is. A month counts as loaded
+    once it is recorded: pass lines of months that are over.
+    """
+    arrived = lines.select("line_id", F.col("received_at").alias("extracted_at"))
+    staged = feed.staging_rows(feed.parse_lines(lines)).join(arrived, "line_id")
+    month = F.concat(F.lit(FEED), F.date_format("extracted_at", "yyyy-MM"))
+    return staged.select(*STAGING_COLUMNS, month.alias("extract_file"), "extracted_at")
+
+
+def append_feed(load: IncrementalLoad, extract: DataFrame, lines: DataFrame) -> Star:
+    """Load ``extract``, then append the feed ``lines``; what is recorded as loaded is skipped. Returns the whole star."""
+    every = 10_000  # deliveries in one pass
+    load.run(extract, files_per_step=every)
+    load.run(feed_deliveries(lines), files_per_step=every)
+    return load.star()
+
+
+def sales_by_source(star: Star) -> DataFrame:
+    """Per category: facts from the extract and from the feed, and sales, profit and margin over both."""
+    fed = F.col("extract_file").startswith(FEED)
+    return with_attributes(star, star.facts, ["category"]).groupBy("category").agg(
+        F.count_if(~fed).alias("extract_facts"), F.count_if(fed).alias("feed_facts"), F.sum("sales").alias("total_sales"),
+        F.sum("profit").alias("total_profit"), rounded(percent(F.sum("profit"), F.sum("sales")), 2).alias("profit_margin_pct"),
+    ).orderBy("category")
+
+
+# Reference SQL: one load of both sources together.
+_FED = ", ".join(f"{feed.field_sql(c)} AS {c}" for c in STAGING_COLUMNS)
+FEED_APPEND_SQL = feed.PARSED_LINES_SQL + f""", given AS (
+  SELECT {", ".join(STAGING_COLUMNS)}, false AS fed FROM order_extract UNION ALL SELECT {_FED}, true FROM r WHERE reason IS NULL
+), """ + STAR_SQL.strip().removeprefix("WITH ").replace("order_extract", "given").replace("AS order_date, sd", "AS order_date, fed, sd") + f"""
+SELECT category, count(*) FILTER (WHERE NOT fed) AS extract_facts, count(*) FILTER (WHERE fed) AS feed_facts,
+       sum(sales)::DECIMAL(20,2) AS total_sales, sum(profit)::DECIMAL(20,2) AS total_profit,
+       ({exact_ratio_sql('sum(profit) * 100', 'sum(sales)', 2)})::DECIMAL(12,2) AS profit_margin_pct
+FROM star GROUP BY category
+"""
+
 # Reference SQL (DuckDB dialect): what each extract file contributes.
 INCREMENTAL_EXTRACT_LOAD_SQL = "WITH " + CLASSIFIED_SQL.strip() + """
 SELECT extract_file, max(extracted_at) AS extracted_at, count(*)::BIGINT AS rows_read,

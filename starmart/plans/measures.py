@@ -9,7 +9,7 @@ shifting dates, and accumulate year-to-date sales.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -22,6 +22,7 @@ from starmart.functions.measures import (
 )
 from starmart.functions.numeric import resum, rounded
 from starmart.functions.parsing import month_label
+from starmart.operators.matching import join_same
 from starmart.operators.periods import compare_months, growth_pct, month_spine, year_to_date
 from starmart.operators.ranking import dense_rank_desc
 from starmart.plans.load import CALENDAR_END, CALENDAR_START
@@ -41,10 +42,8 @@ def evaluate(
         # Remove only the category filter and grouping; everything else stays.
         others = [c for c in by if c != PERFORMANCE_ATTRIBUTE]
         kept = {k: v for k, v in where.items() if k != PERFORMANCE_ATTRIBUTE}
-        all_sales = totals(star, others, where=kept).select(*[F.col(c).alias(f"_all_{c}") for c in others], F.col("S").alias(ALL_SALES))
-        # NULL is a group like any other.
-        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_all_{c}")) for c in others], F.lit(True))
-        base = base.join(all_sales, same, "left").drop(*[f"_all_{c}" for c in others])
+        all_sales = totals(star, others, where=kept).select(*others, F.col("S").alias(ALL_SALES))
+        base = join_same(base, all_sales, others, "left")
     return apply_measures(base, names, by)
 
 
@@ -97,44 +96,89 @@ GRAINS = {
 }
 
 
-def time_intelligence(star: Star, grain: str = "month") -> DataFrame:
-    """Per calendar period: sales, previous-year sales, YoY and previous-period growth, YTD sales.
+def time_intelligence(
+    star: Star, grain: str = "month", by: Sequence[str] = (), where: dict[str, Column] | None = None
+) -> DataFrame:
+    """Per ``by`` group and calendar period: sales, previous-year sales, YoY and previous-period growth, YTD sales.
 
     Periods are every month, quarter or year of the calendar, with or
-    without facts. Monthly totals are computed once from the facts; periods
-    roll them up, so comparisons shift dates, never rows.
+    without facts. ``by`` names attributes such as category or region; a
+    group appears if it has facts at all, and NULL is a group. ``where`` maps
+    attributes to predicates (as in ``star.totals``). Monthly totals are
+    computed once from the facts; periods roll them up, so comparisons shift
+    dates, never rows.
     """
-    spark = star.facts.sparkSession
     months, label = GRAINS[grain]
-    monthly = totals(star, ["month_start"]).select("month_start", "S", "N")
-    start = F.trunc("month_start", grain if grain != "month" else "month")
-    periods = monthly.groupBy(start.alias("month_start")).agg(
-        resum("S").alias("S"), F.sum("N").alias("N")
-    )
-    spine = month_spine(spark, CALENDAR_START, CALENDAR_END).select(start.alias("month_start")).distinct()
-    t = spine.join(periods, "month_start", "left")
-    t = compare_months(t, periods, 12, "py")
-    t = compare_months(t, periods, months, "pp")
+    monthly = totals(star, [*by, "month_start"], where=where).select(*by, "month_start", "S", "N")
+    start = F.trunc("month_start", grain)
+    periods = monthly.groupBy(*by, start.alias("month_start")).agg(resum("S").alias("S"), F.sum("N").alias("N"))
+    groups = periods.select(*by).distinct() if by else star.facts.sparkSession.range(1)
+    spine = month_spine(groups, CALENDAR_START, CALENDAR_END).select(*by, start.alias("month_start")).distinct()
+    t = join_same(spine, periods, [*by, "month_start"], "left")
+    t = compare_months(t, periods, 12, "py", by)
+    t = compare_months(t, periods, months, "pp", by)
     has = F.coalesce(F.col("N"), F.lit(0)) > 0
     return t.select(
+        *by,
         label(F.col("month_start")).alias("period"),
         rounded(F.when(has, F.col("S")), 2, 20).alias("sales"),
         rounded(F.when(F.col("py_N") > 0, F.col("py_S")), 2, 20).alias("previous_year_sales"),
         rounded(growth_pct("S", "N", "py_S", "py_N"), 2).alias("yoy_growth_pct"),
         rounded(growth_pct("S", "N", "pp_S", "pp_N"), 2).alias("pop_growth_pct"),
-        rounded(year_to_date("S"), 2, 20).alias("ytd_sales"),
+        rounded(year_to_date("S", by), 2, 20).alias("ytd_sales"),
         "month_start",
-    ).orderBy("month_start").drop("month_start")
+    ).orderBy(*by, "month_start").drop("month_start")
 
 
-def monthly_time_intelligence(star: Star) -> DataFrame:
-    """Per calendar month: sales, previous-year sales, YoY and MoM growth, YTD sales."""
-    return time_intelligence(star, "month").select(
-        F.col("period").alias("month"), "sales", "previous_year_sales", "yoy_growth_pct",
+def monthly_time_intelligence(
+    star: Star, by: Sequence[str] = (), where: dict[str, Column] | None = None
+) -> DataFrame:
+    """Per ``by`` group and calendar month: sales, previous-year sales, YoY and MoM growth, YTD sales."""
+    return time_intelligence(star, "month", by, where).select(
+        *by, F.col("period").alias("month"), "sales", "previous_year_sales", "yoy_growth_pct",
         F.col("pop_growth_pct").alias("mom_growth_pct"), "ytd_sales",
     )
 
 
+def category_monthly_growth(star: Star) -> DataFrame:
+    """The monthly time measures within each product category."""
+    return monthly_time_intelligence(star, ["category"])
+
+
+def category_vs_average(star: Star, within: str = "region", item: str = "category") -> DataFrame:
+    """Mark, in each ``within`` group, the ``item`` groups that sell more than the mean one.
+
+    The mean counts each item group with facts once, missing sales as 0.
+    """
+    sold = totals(star, [within, item]).select(within, item, F.coalesce("S", F.lit(0)).cast("decimal(20,2)").alias("_s"))
+    group = sold.groupBy(within).agg(resum("_s").alias("_all"), F.count("*").alias("_n"))
+    return join_same(sold, group, [within]).select(
+        within, item, F.col("_s").alias("total_sales"),
+        rounded(F.try_divide("_all", "_n"), 2, 20).alias("average_sales"),
+        # Multiplied instead of divided, so the comparison is exact.
+        F.when(F.col("_s") * F.col("_n") > F.col("_all"), "Above Average").otherwise("Below Average").alias("sales_performance"),
+    ).orderBy(within, item)
+
+
+def regional_product_ranks(star: Star, within: str = "region") -> DataFrame:
+    """Every product name sold in a ``within`` group, with its dense rank by sales there and in the whole company.
+
+    Names not sold in a group count as total 0 in its ranking, but give no row.
+    """
+    sold = totals(star, [within, "product_name"]).select(
+        within, "product_name", F.coalesce("S", F.lit(0)).cast("decimal(20,2)").alias("total_sales"), F.lit(True).alias("_sold")
+    )
+    n_names = star.products.select("product_name").distinct().count()
+    unsold = sold.groupBy(within).agg(F.count("*").alias("_n")).where(F.col("_n") < n_names).select(
+        within, F.lit(None).cast("string").alias("product_name"), F.lit(0).cast("decimal(20,2)").alias("total_sales"), F.lit(False).alias("_sold")
+    )
+    ranked = dense_rank_desc(sold.unionByName(unsold), "total_sales", "region_rank", [within]).where("_sold")
+    company = product_rank(star).select("product_name", F.col("product_rank").alias("company_rank"))
+    return join_same(ranked, company, ["product_name"]).select(
+        within, "product_name", "total_sales", "region_rank", "company_rank"
+    ).orderBy(within, "region_rank", "product_name")
+
+
 def quarterly_time_intelligence(star: Star) -> DataFrame:
     """Per calendar quarter ('yyyy-Qn'): sales, previous-year sales, YoY and QoQ growth, YTD sales."""
     return time_intelligence(star, "quarter").select(
@@ -274,6 +318,46 @@ YEARLY_TIME_INTELLIGENCE_SQL = _time_sql(
 )
 
 
+CATEGORY_MONTHLY_GROWTH_SQL = STAR_SQL + f"""
+, periods AS (SELECT category, date_trunc('month', order_date)::DATE AS m, sum(sales) AS S, count(*) AS N
+              FROM star GROUP BY ALL),
+  spine AS (SELECT category, (generate_series)::DATE AS m FROM (SELECT DISTINCT category FROM periods),
+            generate_series(DATE '2011-01-01', DATE '2014-12-01', INTERVAL 1 MONTH)),
+  t AS (
+    SELECT s.category, s.m, cur.S, cur.N, py.S AS py_S, py.N AS py_N, pp.S AS pp_S, pp.N AS pp_N
+    FROM spine s
+    LEFT JOIN periods cur ON cur.category IS NOT DISTINCT FROM s.category AND cur.m = s.m
+    LEFT JOIN periods py ON py.category IS NOT DISTINCT FROM s.category AND py.m = (s.m - INTERVAL 12 MONTH)::DATE
+    LEFT JOIN periods pp ON pp.category IS NOT DISTINCT FROM s.category AND pp.m = (s.m - INTERVAL 1 MONTH)::DATE
+  )
+SELECT category, strftime(m, '%Y-%m') AS month, S::DECIMAL(20,2) AS sales, py_S::DECIMAL(20,2) AS previous_year_sales,
+       {_growth_sql('S', 'N', 'py_S', 'py_N')} AS yoy_growth_pct, {_growth_sql('S', 'N', 'pp_S', 'pp_N')} AS mom_growth_pct,
+       (sum(S) OVER (PARTITION BY category, year(m) ORDER BY m))::DECIMAL(20,2) AS ytd_sales
+FROM t
+"""
+
+CATEGORY_VS_AVERAGE_SQL = STAR_SQL + f"""
+, sold AS (SELECT region, category, coalesce(sum(sales), 0) AS s FROM star GROUP BY ALL),
+  t AS (SELECT *, sum(s) OVER (PARTITION BY region) AS a, count(*) OVER (PARTITION BY region) AS n FROM sold)
+SELECT region, category, s::DECIMAL(20,2) AS total_sales, ({exact_ratio_sql('a', 'n', 2)})::DECIMAL(20,2) AS average_sales,
+       CASE WHEN s * n > a THEN 'Above Average' ELSE 'Below Average' END AS sales_performance
+FROM t
+"""
+
+REGIONAL_PRODUCT_RANKS_SQL = STAR_SQL + """
+, names AS (SELECT DISTINCT product_name FROM prod),
+  places AS (SELECT DISTINCT region FROM star),
+  sold AS (SELECT region, product_name, coalesce(sum(sales), 0) AS s FROM star GROUP BY ALL),
+  every AS (SELECT p.region, n.product_name, coalesce(s.s, 0) AS s, s.s IS NOT NULL AS has_facts
+            FROM places p CROSS JOIN names n LEFT JOIN sold s
+              ON s.region IS NOT DISTINCT FROM p.region AND s.product_name IS NOT DISTINCT FROM n.product_name),
+  here AS (SELECT *, dense_rank() OVER (PARTITION BY region ORDER BY s DESC) AS r FROM every),
+  company AS (SELECT product_name, dense_rank() OVER (ORDER BY sum(s) DESC) AS r FROM every GROUP BY product_name)
+SELECT h.region, h.product_name, h.s::DECIMAL(20,2) AS total_sales, h.r::INTEGER AS region_rank, c.r::INTEGER AS company_rank
+FROM here h JOIN company c ON h.product_name IS NOT DISTINCT FROM c.product_name WHERE h.has_facts
+"""
+
+
 def time_measure_sql(name: str) -> str:
     """Reference SQL of one monthly time measure."""
     return f"SELECT month, {name} FROM ({MONTHLY_TIME_INTELLIGENCE_SQL}) ORDER BY month"

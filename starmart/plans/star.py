@@ -19,6 +19,7 @@ are broadcast, for others it splits the partitions of hot keys at run time.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starmart.functions.parsing import month_label
 from starmart.plans import dimensions as dims
-from starmart.plans.load import classify, loaded_facts
+from starmart.plans.load import CALENDAR_END, CALENDAR_START, classify, loaded_facts
 from starmart.schemas import STAGING_COLUMNS
 from starmart.session import full_path
 from starmart.sources.extract import read_table, table_state
@@ -123,13 +124,13 @@ class Star:
         return {"product": self.products, "customer": self.customers, "location": self.locations}[name]
 
 
-def build_star(extract: DataFrame) -> Star:
-    """Classify ``extract`` and materialize its loaded facts and its dimensions.
+def build_star(extract: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> Star:
+    """Classify ``extract`` by the calendar bounds and materialize its loaded facts and its dimensions.
 
     The rows that did not load are stored later, on first use (see
     ``Star.rejected``).
     """
-    classified = classify(extract)
+    classified = classify(extract, start, end)
     facts = materialize(loaded_facts(classified, keep=["extract_file"]), "facts")
     customer_rows = materialize(dims.customer_rows(extract), "customer_rows")
     return Star(

@@ -109,8 +109,15 @@ r AS (
   FROM p
 )
 """
+
+
+def field_sql(column: str) -> str:
+    """A staging column of the parsed lines ``r``."""
+    return f"fields[{STAGING_COLUMNS.index(column) + 1}]"
+
+
 EXTRACT_CSV_INGEST_SQL = PARSED_LINES_SQL + "SELECT line_id, file_name, line_no, " + ", ".join(
-    f"fields[{i + 1}] AS {c}" for i, c in enumerate(STAGING_COLUMNS)
+    f"{field_sql(c)} AS {c}" for c in STAGING_COLUMNS
 ) + " FROM r WHERE reason IS NULL ORDER BY line_id"
 EXTRACT_CSV_REJECTS_SQL = PARSED_LINES_SQL + (
     "SELECT line_id, file_name, line_no, raw_line, reason FROM r WHERE reason IS NOT NULL ORDER BY line_id"

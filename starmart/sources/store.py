@@ -7,6 +7,8 @@ half way changes nothing readers see, and the previous tables stay current.
 The manifest is itself a small Spark-written JSON dataset (one entry per
 table per run), so the store works on any file system Spark can write.
 Dropping a table publishes an empty entry for it; no file is deleted.
+Appending to a table publishes an entry that lists its earlier folders and the
+new one, so stored rows are never rewritten.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from starmart.session import run_id
 
 
 ENTRY = "run string, table string, path string, number long"
+_AND = "\n"  # between the folders of a table
 
 
 class TableStore:
@@ -48,14 +51,23 @@ class TableStore:
         return self._entries().agg(F.max("number")).first()[0] or 0
 
     def current(self) -> dict[str, str]:
-        """Table name to folder, for each table's newest published version."""
+        """Table name to folder (or folders, one per line), for each table's newest published version."""
         latest = self._entries().groupBy("table").agg(F.max(F.struct("number", "run", "path")).alias("v"))
         # One row per table name: a handful of rows. An empty path marks a dropped table.
         return {r["table"]: r["v"]["path"] for r in latest.collect() if r["v"]["path"]}
 
     def read(self, table: str) -> DataFrame | None:
-        path = self.current().get(table)
-        return self.spark.read.parquet(path) if path else None
+        paths = self.current().get(table)
+        return self.spark.read.parquet(*paths.split(_AND)) if paths else None
+
+    def write(self, run: str, tables: dict[str, DataFrame], append: bool = False) -> None:
+        """Write ``tables`` and publish them together, in place of their current rows or after them."""
+        paths, current = {}, self.current() if append else {}
+        for name, rows in tables.items():
+            path = self.run_path(run, name)
+            rows.write.parquet(path)
+            paths[name] = _AND.join(filter(None, [current.get(name), path]))
+        self.publish(run, paths)
 
     def create(self, schemas: dict[str, StructType]) -> None:
         """Declare empty tables with the given schemas and publish them together."""

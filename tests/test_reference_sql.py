@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.plans import facts, insights, measures, quality, refresh
+from starmart.plans import customer_insights, extension, facts, incremental, insights, measures, product_insights, quality, refresh, repeats
 
 from .compare import assert_same, duck
 
@@ -51,6 +51,18 @@ CASES |= {
     "load_outcomes_by_file": refresh.LOAD_OUTCOMES_BY_FILE_SQL,
     "region_margin_drivers": insights.REGION_MARGIN_DRIVERS_SQL,
     "month_of_year_profile": insights.MONTH_OF_YEAR_PROFILE_SQL,
+    "category_monthly_growth": measures.CATEGORY_MONTHLY_GROWTH_SQL,
+    "category_vs_average": measures.CATEGORY_VS_AVERAGE_SQL,
+    "regional_product_ranks": measures.REGIONAL_PRODUCT_RANKS_SQL,
+    "customer_retention": customer_insights.CUSTOMER_RETENTION_SQL,
+    "customer_rfm_scores": customer_insights.CUSTOMER_RFM_SCORES_SQL,
+    "customer_dimension_history": customer_insights.CUSTOMER_HISTORY_SQL,
+    "discount_margin_profile": product_insights.DISCOUNT_MARGIN_PROFILE_SQL,
+    "product_affinity": product_insights.PRODUCT_AFFINITY_SQL,
+    "dashboard_cube": product_insights.DASHBOARD_CUBE_SQL,
+    "repeated_line_audit": repeats.REPEATED_LINE_AUDIT_SQL,
+    "calendar_extension_backfill": extension.CALENDAR_EXTENSION_SQL,
+    "feed_warehouse_append": incremental.FEED_APPEND_SQL,
 }
 
 ORDERED = {f"measure_{n}" for n in TIME} | {"region_margin_drivers", "month_of_year_profile",
