@@ -12,13 +12,13 @@ _RUN = run_id()
 _COUNTER = itertools.count()
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored table."""
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into Parquet in the shared folder and return the stored table.
 
     Cuts the lineage (a lost executor recomputes nothing upstream), and
@@ -27,4 +27,4 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     unless it is cached first.
     """
     path = f"{shared_dir(df.sparkSession)}/starmart/materialized/{_RUN}/{next(_COUNTER):05d}-{name}"
-    return write_parquet(df, path)
+    return write_parquet(df, path, compression=compression)
