@@ -69,30 +69,48 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
     ``ids`` is replaced; all others are kept.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    width = 2 if max(ranks.values()) < 1 << 16 else 4  # bytes of an id
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
+        import zstandard
 
+        compress = zstandard.ZstdCompressor(level=1).compress
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
         known: dict[str, bytes] = {}  # equal words meet in one task
         for batch in batches:
-            ids = []
-            for word in batch.column("word").to_pylist():
-                if (found := known.get(word)) is None:
-                    found = known[word] = np.array(encoding.encode_ordinary(word), "<u4").tobytes()
-                ids.append(found)
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("code"), pa.array(ids, pa.binary())], names=["block", "code", "ids"])
+            rows = []
+            for block, codes, words in zip(batch.column("block").to_pylist(), batch.column("codes"), batch.column("words")):
+                ids = []
+                for word in words.values.to_pylist():
+                    if (found := known.get(word)) is None:
+                        found = known[word] = np.array(encoding.encode_ordinary(word), f"<u{width}").tobytes()
+                    ids.append(found)
+                # In order of code, whose differences are small and compress well.
+                steps = np.diff(codes.values.to_numpy(), prepend=0).astype("<u4")
+                lengths = np.fromiter(map(len, ids), "<u4", len(ids))
+                parts = [steps.view(np.uint8).reshape(-1, 4).T.tobytes(), lengths.view(np.uint8).reshape(-1, 4).T.tobytes(), b"".join(ids)]
+                rows.append((block, len(ids), compress(b"".join(parts))))
+            blocks, counts, packed = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(counts, pa.int32()), pa.array(packed, pa.binary())], names=["block", "n", "packed"])
 
     def assemble(rows: pa.Table, values: pa.Table) -> pa.Table:
-        found = values.column("ids").combine_chunks()
-        found = found.chunk(0) if isinstance(found, pa.ChunkedArray) else found
-        flat = np.frombuffer(found.buffers()[2] or b"", "<u4")
-        edges = np.frombuffer(found.buffers()[1], np.int32)[found.offset:found.offset + len(found) + 1] // 4 if len(found) else np.zeros(1, np.int32)
-        lengths = np.diff(edges)
+        import zstandard
+
+        total = sum(values.column("n").to_pylist())
+        lengths, where, parts, reached = np.zeros(total, np.int64), np.zeros(total, np.int64), [], 0
+        for n, packed in zip(values.column("n").to_pylist(), values.column("packed").to_pylist()):
+            data = zstandard.decompress(packed)
+            steps, sizes = (np.ascontiguousarray(np.frombuffer(data, np.uint8, 4 * n, at).reshape(4, n).T).view("<u4").ravel() for at in (0, 4 * n))
+            codes, sizes = np.cumsum(steps, dtype=np.int64), sizes.astype(np.int64) // width
+            lengths[codes], where[codes] = sizes, reached + np.cumsum(sizes) - sizes
+            parts.append(np.frombuffer(data, f"<u{width}", offset=8 * n))
+            reached += len(parts[-1])
+        flat = np.concatenate([*parts, np.zeros(0, f"<u{width}")])
         ids = []
-        for planes in rows.column("codes").to_pylist():
-            codes = codes_of(planes)
-            ids.append(flat[_ragged(edges[codes], lengths[codes])].astype(np.int32))
+        for stored in rows.column("codes").to_pylist():
+            codes = codes_of(stored)
+            ids.append(flat[_ragged(where[codes], lengths[codes])].astype(np.int32))
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
         row = rows.column("row").combine_chunks()
         row = row.chunk(0) if isinstance(row, pa.ChunkedArray) else row
@@ -100,7 +118,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
 
     kept = documents.select(*[F.col(f"`{c}`") for c in documents.columns if c.lower() != "ids"])
     table = dictionary.coded(kept, stretches, text, name="stretches")
-    found = dictionary.entries(table).repartition("word").mapInArrow(encode_words, "block long, code int, ids binary")
+    found = dictionary.packed_entries(table).repartition("bucket").mapInArrow(encode_words, "block long, n int, packed binary")
     schema = StructType().add(table.schema["row"]).add("ids", ArrayType(IntegerType()))
     return dictionary.rejoin(table, found, assemble, schema).select("row.*", "ids")
 

@@ -32,9 +32,11 @@ def _narrow(codes: np.ndarray) -> bytes:
     return codes.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes()
 
 
-def codes_of(planes: bytes) -> np.ndarray:
+def codes_of(stored: bytes) -> np.ndarray:
     """The inverse of the stored form of a document's codes."""
-    flat = np.frombuffer(planes, np.uint8).reshape(3, -1).astype(np.uint32)
+    import zstandard
+
+    flat = np.frombuffer(zstandard.decompress(stored) if stored else b"", np.uint8).reshape(3, -1).astype(np.uint32)
     return flat[0] | flat[1] << 8 | flat[2] << 16
 
 
@@ -72,6 +74,9 @@ def coded(documents: DataFrame, split: Split, text: str = "text", weight: str =
     schema = StructType().add("block", "long").add("row", row).add("codes", "binary").add("words", ArrayType(StringType())).add("weights", ArrayType(LongType()))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        compress = zstandard.ZstdCompressor(level=1, write_checksum=False).compress
         block = TaskContext.get().partitionId() << 32
         for table in _blocks(batches, BLOCK_BYTES):
             lists = [split(c) for c in table.column("text").chunks]
@@ -88,7 +93,7 @@ def coded(documents: DataFrame, split: Split, text: str = "text", weight: str =
             codes, ends = rank[codes], np.cumsum(counts)
             for start in range(0, len(counts), 1000):
                 part = table.slice(start, 1000)
-                stored = [_narrow(codes[e - n: e]) for e, n in zip(ends[start:start + 1000], counts[start:start + 1000])]
+                stored = [compress(_narrow(codes[e - n: e])) if n else b"" for e, n in zip(ends[start:start + 1000], counts[start:start + 1000])]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([block] * len(stored), pa.int64()), part.column("row").combine_chunks(), pa.array(stored, pa.binary()),
                     pa.nulls(len(stored), pa.list_(pa.string())), pa.nulls(len(stored), pa.list_(pa.int64())),
@@ -100,7 +105,7 @@ def coded(documents: DataFrame, split: Split, text: str = "text", weight: str =
             ], names=["block", "row", "codes", "words", "weights"])
             block += 1
 
-    return materialize(packed.mapInArrow(code, schema), name)
+    return materialize(packed.mapInArrow(code, schema), name, "zstd")
 
 
 def entries(table: DataFrame) -> DataFrame:
@@ -109,14 +114,44 @@ def entries(table: DataFrame) -> DataFrame:
     return both.select("block", "code", F.col("e.words").alias("word"), F.col("e.weights").alias("weight"))
 
 
+def packed_entries(table: DataFrame) -> DataFrame:
+    """The dictionary words of all blocks, packed: ``bucket``, ``block``, ``codes`` (int32) and ``words``.
+
+    Equal words have equal buckets. A row holds a block's words of one bucket,
+    so a shuffle by bucket moves few rows. Buckets grow in number with the
+    corpus, so that each holds a bounded share of its words.
+    """
+    dictionaries = table.where("words is not null").select("block", "words")
+    buckets = 1024 + 4 * dictionaries.select("block").count()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
+
+        digest = xxhash.xxh3_64_intdigest
+        for batch in batches:
+            for block, words in zip(batch.column("block").to_pylist(), batch.column("words")):
+                words = words.values
+                bucket = np.fromiter(map(digest, words.to_pylist()), np.uint64, len(words)) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                found, starts = np.unique(bucket[order], return_index=True)
+                edges = pa.array([*starts, len(order)], pa.int32())
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(found.astype(np.int64)), pa.array([block] * len(found), pa.int64()),
+                    pa.ListArray.from_arrays(edges, pa.array(order.astype(np.int32))), pa.ListArray.from_arrays(edges, words.take(pa.array(order))),
+                ], names=["bucket", "block", "codes", "words"])
+
+    return dictionaries.mapInArrow(deal, "bucket long, block long, codes array<int>, words array<string>")
+
+
 def rejoin(table: DataFrame, found: DataFrame, assemble: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType) -> DataFrame:
-    """Bring ``found`` (``block``, ``code`` and more) back to the documents of each block.
+    """Bring ``found`` (``block``, ``code`` or packed rows, and more) back to the documents of each block.
 
     ``assemble`` gets a block's documents (``row`` and ``codes``) and its
-    entries of ``found`` in order of code, and returns rows of ``schema``.
+    entries of ``found``, in order of code if they have one, and returns rows
+    of ``schema``.
     """
     def by_code(documents: pa.Table, values: pa.Table) -> pa.Table:
-        return assemble(documents, values.sort_by("code"))
+        return assemble(documents, values.sort_by("code") if "code" in values.column_names else values)
 
     documents = table.where("codes is not null").select("block", "row", "codes")
     return documents.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(by_code, schema)
