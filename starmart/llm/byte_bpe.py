@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from starmart.llm import dictionary
-from starmart.llm.dictionary import codes_of
+from starmart.llm.dictionary import codes_of, pack_numbers, unpack_numbers
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -77,22 +77,20 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
 
         compress = zstandard.ZstdCompressor(level=1).compress
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        known: dict[str, bytes] = {}  # equal words meet in one task
+        known: dict[bytes, bytes] = {}  # equal words meet in one task
         for batch in batches:
             rows = []
-            for block, codes, words in zip(batch.column("block").to_pylist(), batch.column("codes"), batch.column("words")):
-                ids = []
-                for word in words.values.to_pylist():
+            for n, packed in zip(batch.column("n").to_pylist(), batch.column("packed").to_pylist()):
+                data, ids = zstandard.decompress(packed), []
+                edges = (8 * n + np.cumsum([0, *unpack_numbers(data, n, 4 * n)])).tolist()
+                for start, end in zip(edges, edges[1:]):
+                    word = data[start:end]
                     if (found := known.get(word)) is None:
-                        found = known[word] = np.array(encoding.encode_ordinary(word), f"<u{width}").tobytes()
+                        found = known[word] = np.array(encoding.encode_ordinary(word.decode()), f"<u{width}").tobytes()
                     ids.append(found)
-                # In order of code, whose differences are small and compress well.
-                steps = np.diff(codes.values.to_numpy(), prepend=0).astype("<u4")
-                lengths = np.fromiter(map(len, ids), "<u4", len(ids))
-                parts = [steps.view(np.uint8).reshape(-1, 4).T.tobytes(), lengths.view(np.uint8).reshape(-1, 4).T.tobytes(), b"".join(ids)]
-                rows.append((block, len(ids), compress(b"".join(parts))))
-            blocks, counts, packed = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(counts, pa.int32()), pa.array(packed, pa.binary())], names=["block", "n", "packed"])
+                # The ids take the place of the words.
+                rows.append(compress(data[:4 * n] + pack_numbers(np.fromiter(map(len, ids), np.int64, n)) + b"".join(ids)))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("n"), pa.array(rows, pa.binary())], names=["block", "n", "packed"])
 
     def assemble(rows: pa.Table, values: pa.Table) -> pa.Table:
         import zstandard
@@ -101,8 +99,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
         lengths, where, parts, reached = np.zeros(total, np.int64), np.zeros(total, np.int64), [], 0
         for n, packed in zip(values.column("n").to_pylist(), values.column("packed").to_pylist()):
             data = zstandard.decompress(packed)
-            steps, sizes = (np.ascontiguousarray(np.frombuffer(data, np.uint8, 4 * n, at).reshape(4, n).T).view("<u4").ravel() for at in (0, 4 * n))
-            codes, sizes = np.cumsum(steps, dtype=np.int64), sizes.astype(np.int64) // width
+            codes, sizes = np.cumsum(unpack_numbers(data, n, 0)), unpack_numbers(data, n, 4 * n) // width
             lengths[codes], where[codes] = sizes, reached + np.cumsum(sizes) - sizes
             parts.append(np.frombuffer(data, f"<u{width}", offset=8 * n))
             reached += len(parts[-1])

@@ -32,6 +32,16 @@ def _narrow(codes: np.ndarray) -> bytes:
     return codes.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes()
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32 as four planes of bytes."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_numbers(data: bytes, n: int, at: int) -> np.ndarray:
+    """The ``n`` numbers packed from byte ``at`` of ``data`` on."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8, 4 * n, at).reshape(4, n).T).view("<u4").ravel().astype(np.int64)
+
+
 def codes_of(stored: bytes) -> np.ndarray:
     """The inverse of the stored form of a document's codes."""
     import zstandard
@@ -115,32 +125,40 @@ def entries(table: DataFrame) -> DataFrame:
 
 
 def packed_entries(table: DataFrame) -> DataFrame:
-    """The dictionary words of all blocks, packed: ``bucket``, ``block``, ``codes`` (int32) and ``words``.
+    """The dictionary words of all blocks, packed: ``bucket``, ``block``, number of words ``n`` and ``packed``.
 
     Equal words have equal buckets. A row holds a block's words of one bucket,
     so a shuffle by bucket moves few rows. Buckets grow in number with the
-    corpus, so that each holds a bounded share of its words.
+    corpus, so that each holds a bounded share of its words. ``packed`` is
+    compressed and holds the steps between the words' codes, their lengths in
+    bytes, and their bytes.
     """
     dictionaries = table.where("words is not null").select("block", "words")
     buckets = 1024 + 4 * dictionaries.select("block").count()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
+        import zstandard
 
-        digest = xxhash.xxh3_64_intdigest
+        digest, compress = xxhash.xxh3_64_intdigest, zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             for block, words in zip(batch.column("block").to_pylist(), batch.column("words")):
-                words = words.values
+                words = words.values.cast(pa.large_binary())
                 bucket = np.fromiter(map(digest, words.to_pylist()), np.uint64, len(words)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
+                order = np.argsort(bucket, kind="stable")  # codes stay in order within a bucket
                 found, starts = np.unique(bucket[order], return_index=True)
-                edges = pa.array([*starts, len(order)], pa.int32())
+                dealt = words.take(pa.array(order))
+                offsets, data = np.frombuffer(dealt.buffers()[1], np.int64)[:len(dealt) + 1], memoryview(dealt.buffers()[2] or b"")
+                edges = [*starts.tolist(), len(order)]
+                packed = [
+                    compress(pack_numbers(np.diff(order[a:b], prepend=0)) + pack_numbers(np.diff(offsets[a:b + 1])) + bytes(data[offsets[a]:offsets[b]]))
+                    for a, b in zip(edges, edges[1:])
+                ]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(found.astype(np.int64)), pa.array([block] * len(found), pa.int64()),
-                    pa.ListArray.from_arrays(edges, pa.array(order.astype(np.int32))), pa.ListArray.from_arrays(edges, words.take(pa.array(order))),
-                ], names=["bucket", "block", "codes", "words"])
+                    pa.array(found.astype(np.int64)), pa.array([block] * len(found), pa.int64()), pa.array(np.diff(edges), pa.int32()), pa.array(packed, pa.binary()),
+                ], names=["bucket", "block", "n", "packed"])
 
-    return dictionaries.mapInArrow(deal, "bucket long, block long, codes array<int>, words array<string>")
+    return dictionaries.mapInArrow(deal, "bucket long, block long, n int, packed binary")
 
 
 def rejoin(table: DataFrame, found: DataFrame, assemble: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType) -> DataFrame:
