@@ -1,7 +1,7 @@
 """Finding licence texts and notices in documents.
 
 Each template's ``GRAM``-word sequences are winnowed: of every ``WINNOW`` in a
-row the smallest hash is kept. The kept ones form an inverted index, a few
+row the smallest hash is kept. The kept ones form an inverted index, some
 thousand entries that go to every task. A document position found in the index
 proposes a template. The proposal is settled by aligning the template with the
 document's words before and after that place, nearest words first, allowing
@@ -25,45 +25,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from starmart.llm import license_texts
 from starmart.llm.decontaminate import _hashes, normal_words
 
 GRAM, WINNOW, BAND = 3, 4, 16
 # Share of a template's words that must be found, in order.
 LEAST_COVERAGE = 0.8
-# Templates of more words are only aligned where this share of their fingerprints lies close together; two
-# copies of one cannot start within half a band. They are aligned in steps, each starting where the last one ended.
+# Templates of more words are only aligned where this share of their fingerprints lies close together, in steps
+# that each start where the last one ended.
 LONG, LEAST_SEEDS, STEP = 4 * BAND, 0.05, 128
 
 MATCH = "struct<license: string, matched: int, coverage: double, start: int, end: int>"
 
 # Notices and texts by licence and part.
-TEMPLATES = {
-    "apache-2.0 short": "Licensed under the Apache License, Version 2.0.",
-    "apache-2.0 notice": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
-        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
-        on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
-        the specific language governing permissions and limitations under the License.""",
-    "mit short": "Released under the MIT License.",
-    "mit text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
-        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
-        to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
-        copyright notice and this permission notice shall be included in all copies or substantial portions of the
-        Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
-        LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
-        SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION
-        OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
-        DEALINGS IN THE SOFTWARE.""",
-    "gpl-3.0 short": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-3.0 notice": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
-        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-        General Public License for more details.""",
-    "cc-by-nc-4.0 short": "Licensed under CC BY-NC 4.0.",
-    "cc-by-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-}
+TEMPLATES = license_texts.load()
 
 
 def _winnowed(hashes: np.ndarray) -> np.ndarray:
@@ -142,7 +117,7 @@ def _onward(template: np.ndarray, text: np.ndarray, missing: float) -> list[tupl
 
 def _settle(template: np.ndarray, needed: list[tuple[int, int]], text: np.ndarray, place: int, at: int) -> tuple[int, int, int] | None:
     """The template's words in ``text`` and their span, given that the words from ``at`` on stand at ``place``; None if too few are found."""
-    size, missing = len(template), len(template) * (1 - LEAST_COVERAGE)
+    size, missing = len(template), len(template) - LEAST_COVERAGE * len(template)
     if size <= LONG:
         near = set(text[max(0, place - at - BAND):place - at + size + BAND].tolist())
         if sum(w not in near for w in template.tolist()) > missing or any(w not in near for a, b in needed for w in template[a:b].tolist()):
@@ -168,23 +143,28 @@ def find_templates(index: dict, texts: list[str | None]) -> list[list[dict]]:
     numbers, ats = index["template"][entries], index["at"][entries]
     owners = np.searchsorted(edges, places, "right") - 1
     places = places - edges[owners]
-    # Fingerprints of long templates by where the template would start, in coarse steps.
+    # Copies of a long template start at least its length apart: of the starts within half of that, the one with most fingerprints is aligned.
     sizes = np.array([len(t) for t in index["texts"]])
-    coarse = (places - ats) // (2 * STEP)
     long = sizes[numbers] > LONG
-    seeds = Counter(zip(owners[long].tolist(), numbers[long].tolist(), coarse[long].tolist()))
+    starts = places - ats
+    regions = starts // (sizes[numbers] // 2 + 1)
+    seeds, close = Counter(), defaultdict(Counter)
+    for text, number, region, start in zip(*(x[long].tolist() for x in (owners, numbers, regions, starts))):
+        seeds[text, number, region] += 1
+        close[text, number, region][start] += 1
+    chosen = {
+        (*key, c.most_common(1)[0][0]) for key, c in close.items()
+        if sum(seeds[key[0], key[1], key[2] + d] for d in (-1, 0, 1)) >= LEAST_SEEDS * index["seeds"][key[1]]
+    }
+    usable = ~long
+    usable[long] = [key in chosen for key in zip(*(x[long].tolist() for x in (owners, numbers, regions, starts)))]
     proposed, spans, tried = defaultdict(list), defaultdict(list), set()
-    for text, number, place, at, step, big in zip(*(x.tolist() for x in (owners, numbers, places, ats, coarse, long))):
+    for text, number, place, at, region, big in zip(*(x[usable].tolist() for x in (owners, numbers, places, ats, regions, long))):
         known = spans[text, number]
-        if big:
-            if sum(seeds[text, number, step + d] for d in (-1, 0, 1)) < LEAST_SEEDS * index["seeds"][number]:
-                continue
-            if any((text, number, place - at + d) in tried for d in range(-BAND // 2, BAND // 2 + 1)):
-                continue
-        if any(a <= place < b and (big or b - a == sizes[number]) for a, b in known[-3:]):
+        if (big and (text, number, region) in tried) or any(a <= place < b and (big or b - a == sizes[number]) for a, b in known[-3:]):
             continue
         if big:
-            tried.add((text, number, place - at))
+            tried.add((text, number, region))
         template = index["texts"][number]
         if match := _settle(template, index["needed"][number], ids[edges[text]:edges[text + 1]], place, at):
             known.append(match[1:])
