@@ -1,9 +1,9 @@
 """Finding credentials in texts and linking their parts.
 
 Some credentials are plain on their own: an assignment to a name like
-``password``, a cloud access identifier, a long hexadecimal key. Others are
-weak: a login name, a 40-character random string or a service address mean
-little alone. Those are reported only when a complementary part (identifier,
+``password``, a cloud access identifier, a long hexadecimal key, an address with
+a login and its password. Others are weak: a login name, a short assigned value,
+a random string or a service address mean little alone. Those are reported only when a complementary part (identifier,
 secret or endpoint) stands within ``REACH`` characters of them in the same
 document, found by an interval join of the parts of each document.
 Positions count code points; ends are exclusive.
@@ -20,17 +20,24 @@ REACH = 200
 MARK = "[removed]"
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-# Kind, pattern, the kind of part it is, and whether it counts on its own. Spans with the same start keep this order.
+LOGIN_IN_ADDRESS = r"""://[^\x20\x09-\x0D"'<>/:@]*:[^\x20\x09-\x0D"'<>/]+@"""
+# Kind, pattern, the kind of part it is, and whether it is plain. Others count beside a part of another kind, complete
+# ones also alone. Spans with the same start keep this order.
 PATTERNS = (
     ("assign", ASSIGNMENT, "secret", True),
     ("access", r"AKIA[A-Z0-9]{14,}", "identifier", True),
     ("hex", r"[0-9a-f]{16,}", "secret", True),
-    ("login", r"""\b(?:user|username|login|account|client_id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", "identifier", False),
+    ("login", r"""(?i)\b(?:user|user_?name|login|account|account_?name|client_id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", "identifier", False),
     ("key", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", "secret", False),
     ("endpoint", r"""(?:https?|ftp|postgres|mysql|mongodb|redis|amqp)://[^\x20\x09-\x0D"'<>]+""", "endpoint", False),
+    ("short", ASSIGNMENT, "secret", False),
+    ("address", rf"""\b[A-Za-z][A-Za-z0-9+.-]{{1,20}}{LOGIN_IN_ADDRESS}[^\x20\x09-\x0D"'<>]+""", "complete", False),
+    ("random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])", "secret", False),
 )
-# An assigned value of fewer characters is no secret.
+# An assigned value of fewer characters is weak.
 LEAST_VALUE = 12
+# Random strings change between small letters, capitals and digits at least once in so many characters; names and paths do not.
+CHARACTERS_PER_CHANGE = 5
 
 _KEY = ["_id", "_hash"]
 
@@ -42,8 +49,16 @@ def _found(text: Column, number: int) -> Column:
     def counts(match: Column) -> Column:
         if kind == "assign":
             return F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= LEAST_VALUE
+        if kind == "short":
+            return F.length(F.regexp_extract(match, ASSIGNMENT, 2)) < LEAST_VALUE
+        if kind == "endpoint":
+            return ~match.rlike(LOGIN_IN_ADDRESS)
+        mixed = match.rlike("[A-Z]") & match.rlike("[a-z]") & match.rlike("[0-9]")
         if kind == "key":  # random strings mix cases and digits; paths and words do not
-            return match.rlike("[A-Z]") & match.rlike("[a-z]") & match.rlike("[0-9]")
+            return mixed
+        if kind == "random":
+            changes = F.regexp_count(match, F.lit("[a-z][A-Z0-9]|[0-9][A-Za-z]"))
+            return mixed & (changes * CHARACTERS_PER_CHANGE >= F.length(match)) & ~match.rlike("^[A-Za-z0-9+/]{40}$")
         return F.lit(True)
 
     def measured(matches: Column) -> Column:
@@ -98,7 +113,8 @@ def find_spans(documents: DataFrame, text: str = "text", id_column: str = "doc_i
         .where("counts")
         .select(*_KEY, "number", (F.col("end") - F.col("length")).alias("start"), "end", *[v[F.col("number")].alias(k) for k, v in names.items()])
     )
-    reported = parts.where("strong").unionByName(_linked(parts.where(~F.col("strong")), parts))
+    alone = F.col("strong") | (F.col("part") == "complete")
+    reported = parts.where(alone).unionByName(_linked(parts.where(~alone), parts))
     before = Window.partitionBy(*_KEY).orderBy("start", "number").rowsBetween(Window.unboundedPreceding, -1)
     return (
         reported.withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0)))
