@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from starmart.session import run_id
+from starmart.sources.tables import literal_rows
 
 
 ENTRY = "run string, table string, path string, number long"
@@ -45,7 +46,7 @@ class TableStore:
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], ENTRY)
+            return literal_rows(self.spark, [], ENTRY)
 
     def _published(self) -> int:
         return self._entries().agg(F.max("number")).first()[0] or 0
@@ -87,6 +88,5 @@ class TableStore:
         """Make ``tables`` (name to folder) current, in one manifest write."""
         # Numbered by publication: a run may start earlier and publish later than another.
         number = self._published() + 1
-        rows = [(run, name, path, number) for name, path in sorted(tables.items())]
-        entry = self.spark.createDataFrame(rows, ENTRY)
-        entry.coalesce(1).write.mode("append").json(self.manifest_path)
+        rows = [{"run": run, "table": name, "path": path, "number": number} for name, path in sorted(tables.items())]
+        literal_rows(self.spark, rows, ENTRY).write.mode("append").json(self.manifest_path)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.session import run_id, shared_dir
 
@@ -12,6 +13,12 @@ _RUN = run_id()
 _COUNTER = itertools.count()
 
 
+def literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few given rows as a DataFrame of ``schema``, without starting a Python worker."""
+    value = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1).select(F.inline(value))
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored table."""
     df.write.mode(mode).parquet(path, compression=compression)
