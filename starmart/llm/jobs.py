@@ -11,7 +11,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starmart.llm import byte_bpe, credentials, decontaminate, licenses, lm_score, packed_ids, passages, quality, simhash, slots
+from starmart.llm import (
+    byte_bpe, credentials, decontaminate, divergence, licenses, lm_score, packed_ids, passages, quality, seen_lines, simhash, slots,
+)
 from starmart.session import run_id, store_dir
 from starmart.sources.extract import read_table
 from starmart.sources.tables import materialize
@@ -113,3 +115,16 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left without the passages that earlier text already has."""
     return passages.remove_repeats(_documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without the lines that documents of lower id have."""
+    folder = f"{store_dir(spark, 'line_index', data_dir)}/{run_id()}"
+    return seen_lines.drop_repeated_lines(_documents(spark, data_dir), folder).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("clean_text", F.lit("")), 256).alias("kept_sha256")
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the most typical words of each."""
+    return divergence.compare_sources(_documents(spark, data_dir, "lang", "source"))
