@@ -18,10 +18,12 @@ import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starmart.sources.tables import materialize
@@ -31,13 +33,13 @@ TOP_TERMS = 200
 SCALE = 1_000_000_000
 
 BLOCK = 1_000_000  # entries of a block in memory
-PAGE = 1_000  # entries of a run in one row
+PAGE = 1_000  # terms of a run in one row
 PIECE = 100_000  # words of a text split at a time
 
 # Lower-cases A-Z; all other ASCII characters but letters separate terms.
 _TERMS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
-PAGES = "shard int, lang string, first binary, terms array<binary>, sources array<string>, counts array<bigint>, documents array<bigint>"
+PAGES = "shard int, lang string, first binary, terms array<binary>, sizes array<int>, names array<string>, postings binary"
 POSTINGS = "lang string, term string, sources array<string>, counts array<bigint>"
 
 
@@ -50,21 +52,46 @@ def _pieces(text: bytes) -> Iterator[list[bytes]]:
         yield words
 
 
-def _runs(counts: dict, documents: dict, shards: int) -> pa.RecordBatch:
-    """A block as pages: its entries by shard and language, sorted by term and source."""
-    entries = sorted(
-        (crc32(term) % shards, lang, term, source, count, documents[lang, source][term])
-        for (lang, source), terms in counts.items() for term, count in terms.items()
-    )
-    pages = []
-    for (shard, lang), group in groupby(entries, lambda e: e[:2]):
-        _, _, *columns = zip(*group)
-        for at in range(0, len(columns[0]), PAGE):
-            cut = [c[at:at + PAGE] for c in columns]
-            pages.append((shard, lang, cut[0][0], *cut))
-    types = [pa.int32(), pa.string(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64())]
-    names = ["shard", "lang", "first", "terms", "sources", "counts", "documents"]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pages), types)], names=names)
+def _run(counts: dict, documents: dict, shards: int) -> Iterator[pa.RecordBatch]:
+    """A block as pages of terms, sorted by shard, language and term.
+
+    A page lists its terms, how many postings each has, and the postings:
+    number of the source in ``names``, count and documents, as whole numbers.
+    """
+    names = sorted({source for _, source in counts})
+    tables = [pa.table({
+        "shard": pa.array([crc32(t) % shards for t in found], pa.int32()), "lang": pa.array([lang] * len(found), pa.string()), "term": pa.array(found, pa.binary()),
+        "source": pa.array([names.index(source)] * len(found), pa.int64()), "count": pa.array(found.values(), pa.int64()),
+        "documents": pa.array([*map(documents[lang, source].__getitem__, found)], pa.int64()),
+    }) for (lang, source), found in counts.items()]
+    block = pa.concat_tables(tables).sort_by([("shard", "ascending"), ("lang", "ascending"), ("term", "ascending")]).combine_chunks()
+    postings = np.stack([block[c].to_numpy() for c in ("source", "count", "documents")], 1)
+    keys = [block[c].combine_chunks() for c in ("shard", "lang", "term")]
+
+    def changes(columns: list[pa.Array]) -> np.ndarray:
+        """Where one of the columns has another value than before; the first and the end included."""
+        differ = [pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False) for c in columns]
+        return np.concatenate([[0], np.flatnonzero(np.logical_or.reduce(differ)) + 1, [len(block)]])
+
+    starts, rows = changes(keys), []
+    groups = np.searchsorted(starts, changes(keys[:2]))  # terms of one shard and language
+    for low, high in zip(groups[:-1], groups[1:]):
+        for at in range(low, high, PAGE):
+            edges = starts[at:min(at + PAGE, high) + 1]
+            terms = keys[2].take(pa.array(edges[:-1]))
+            rows.append((keys[0][edges[0]].as_py(), keys[1][edges[0]].as_py(), terms[0].as_py(), terms.to_pylist(), np.diff(edges), names,
+                         postings[edges[0]:edges[-1]].tobytes()))
+            if len(rows) == 100:
+                yield _pages(rows)
+                rows = []
+    if rows:
+        yield _pages(rows)
+
+
+def _pages(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int32(), pa.string(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int32()), pa.list_(pa.string()), pa.binary()]
+    names = ["shard", "lang", "first", "terms", "sizes", "names", "postings"]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
 
 def _indexing(shards: int):
@@ -80,63 +107,76 @@ def _indexing(shards: int):
                 documents[group].update(seen)
                 size += len(counts[group]) - held
                 if size >= BLOCK:
-                    yield _runs(counts, documents, shards)
+                    yield from _run(counts, documents, shards)
                     counts, documents, size = defaultdict(Counter), defaultdict(Counter), 0
         if size:
-            yield _runs(counts, documents, shards)
+            yield from _run(counts, documents, shards)
 
     return index
 
 
-def _merge(pages: Iterable[dict]) -> Iterator[tuple]:
-    """The entries of all pages in order; the pages come in the order of their first terms.
+def _merge(pages: Iterable[dict], places: dict[str, int]) -> Iterator[tuple]:
+    """The terms of all pages in order, each with its postings; the pages come in the order of their first terms.
 
-    A page is opened only when its first term is due, so of each run about one is in memory.
+    A page is opened only when its first term is due, so of each run about one
+    is in memory. ``places`` gives the sources numbers that hold for all pages.
     """
     heap = []
 
     def opened(page: dict) -> Iterator[tuple]:
-        for entry in zip(page["terms"], page["sources"], page["counts"], page["documents"]):
-            yield page["shard"], page["lang"], *entry
+        found = np.frombuffer(page["postings"], np.int64).reshape(-1, 3).copy()
+        found[:, 0] = np.array([places.setdefault(name, len(places)) for name in page["names"]])[found[:, 0]]
+        data, at = found.tobytes(), 0
+        for term, size in zip(page["terms"], page["sizes"]):
+            yield (page["shard"], page["lang"], term), data[at:(at := at + 24 * size)]
 
     def step(entries: Iterator[tuple], n: int) -> None:
         if entry := next(entries, None):
-            heapq.heappush(heap, (entry, n, entries))
+            heapq.heappush(heap, (*entry, n, entries))
 
     for n, page in enumerate(pages):
         due = (page["shard"], page["lang"], page["first"])
-        while heap and heap[0][0][:3] < due:
-            entry, k, entries = heapq.heappop(heap)
-            yield entry
+        while heap and heap[0][0] < due:
+            key, postings, k, entries = heapq.heappop(heap)
+            yield key, postings
             step(entries, k)
         step(opened(page), n)
     while heap:
-        entry, k, entries = heapq.heappop(heap)
-        yield entry
+        key, postings, k, entries = heapq.heappop(heap)
+        yield key, postings
         step(entries, k)
 
 
+def _summed(terms: list[tuple], places: dict[str, int]) -> pa.RecordBatch:
+    """Terms with enough documents, and their counts by source."""
+    found = np.frombuffer(b"".join(data for _, _, data in terms), np.int64).reshape(-1, 3)
+    owner = np.repeat(np.arange(len(terms)), [len(data) // 24 for _, _, data in terms])
+    enough = np.zeros(len(terms), np.int64)
+    np.add.at(enough, owner, found[:, 2])
+    found, owner = found[enough[owner] >= MIN_DOCUMENTS], owner[enough[owner] >= MIN_DOCUMENTS]
+    cells, cell = np.unique(owner * len(places) + found[:, 0], return_inverse=True)
+    counts = np.zeros(len(cells), np.int64)
+    np.add.at(counts, cell, found[:, 1])
+    kept, starts = np.unique(cells // max(len(places), 1), return_index=True)
+    edges = pa.array(np.append(starts, len(cells)), pa.int32())
+    sources = pa.array(list(places), pa.string()).take(pa.array(cells % max(len(places), 1)))
+    return pa.RecordBatch.from_arrays([
+        pa.array([terms[n][0] for n in kept], pa.string()), pa.array([terms[n][1] for n in kept], pa.binary()).cast(pa.string()),
+        pa.ListArray.from_arrays(edges, sources), pa.ListArray.from_arrays(edges, pa.array(counts)),
+    ], names=["lang", "term", "sources", "counts"])
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per term of a language that enough of its documents have, with its count in each source."""
-    def rows(found):
-        columns = zip(*found) if found else [[]] * 4
-        types = [pa.string(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.int64())]
-        arrays = [pa.array(c, t) for c, t in zip(columns, types)]
-        arrays[1] = arrays[1].cast(pa.string())
-        return pa.RecordBatch.from_arrays(arrays, names=["lang", "term", "sources", "counts"])
-
-    pages, found = (page for batch in batches for n in range(batch.num_rows) for page in batch.slice(n, 1).to_pylist()), []
-    for (_, lang, term), entries in groupby(_merge(pages), lambda e: e[:3]):
-        counts, documents = Counter(), 0
-        for _, _, _, source, count, holding in entries:
-            counts[source] += count
-            documents += holding
-        if documents >= MIN_DOCUMENTS:
-            found.append((lang, term, list(counts), list(counts.values())))
-        if len(found) == PAGE:
-            yield rows(found)
-            found = []
-    yield rows(found)
+    pages = (page for batch in batches for n in range(batch.num_rows) for page in batch.slice(n, 1).to_pylist())
+    places, terms = {}, []
+    for (_, lang, term), entries in groupby(_merge(pages, places), itemgetter(0)):
+        terms.append((lang, term, b"".join(postings for _, postings in entries)))
+        if len(terms) == 10 * PAGE:
+            yield _summed(terms, places)
+            terms = []
+    if terms:
+        yield _summed(terms, places)
 
 
 def postings(documents: DataFrame) -> DataFrame:
@@ -165,32 +205,36 @@ def _distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 def _common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What the terms that two sources share add to the distance of every pair, summed up per task."""
-    places, sums = defaultdict(dict), {}
+    places, sums = {}, {}
     for batch in batches:
-        terms = defaultdict(list)  # terms with equally many sources are worked on together
-        for row in batch.to_pylist():
-            known = places[row["lang"]]
-            found = [(known.setdefault(x["source"], len(known)), x["p"], x["none"]) for x in row["found"]]
-            terms[row["lang"], len(found)].append(found)
-        for (lang, n), rows in terms.items():
-            size = len(places[lang])
-            if lang not in sums or len(sums[lang]) < size:
-                grown = np.zeros((2 * size, 2 * size), np.int64)
+        lists = batch.column("source")
+        names = lists.flatten().dictionary_encode()
+        place = np.array([places.setdefault(name, len(places)) for name in names.dictionary.to_pylist()], np.int64)[names.indices.to_numpy()]
+        values = np.stack([place, *(batch.column(c).flatten().to_numpy() for c in ("p", "none"))])
+        sizes = pc.list_value_length(lists).to_numpy()
+        starts, langs = np.cumsum(sizes) - sizes, np.array(batch.column("lang").to_pylist(), object)
+        for lang in set(langs):
+            if lang not in sums or len(sums[lang]) < len(places):
+                grown = np.zeros((2 * len(places), 2 * len(places)), np.int64)
                 if lang in sums:
                     grown[:len(sums[lang]), :len(sums[lang])] = sums[lang]
                 sums[lang] = grown
-            step = max(1, 2_000_000 // n ** 2)
-            for at in range(0, len(rows), step):
-                place, p, none = np.moveaxis(np.array(rows[at:at + step], np.int64), 2, 0)
-                a, b, a0, b0 = p[:, :, None], p[:, None, :], none[:, :, None], none[:, None, :]
-                change = _distance(a, b) - _distance(a, b0) - _distance(a0, b) + _distance(a0, b0)
-                np.add.at(sums[lang], (place[:, :, None], place[:, None, :]), change)
+            # Terms with equally many sources are worked on together.
+            for n in np.unique(sizes[langs == lang]):
+                rows = starts[(langs == lang) & (sizes == n)]
+                step = max(1, 1_000_000 // n ** 2)
+                for at in range(0, len(rows), step):
+                    source, p, none = values[:, rows[at:at + step, None] + np.arange(n)]
+                    a, b, a0, b0 = p[:, :, None], p[:, None, :], none[:, :, None], none[:, None, :]
+                    change = _distance(a, b) - _distance(a, b0) - _distance(a0, b) + _distance(a0, b0)
+                    np.add.at(sums[lang], (source[:, :, None], source[:, None, :]), change)
+    names = list(places)
     for lang, found in sums.items():
-        names = list(places[lang])
-        for k, source in enumerate(names):
-            n = len(names)
+        for k in np.flatnonzero(found.any(1)):
+            to = np.flatnonzero(found[k])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * n), pa.array([source] * n), pa.array(names), pa.array(found[k, :n])], names=["lang", "source", "item", "value"]
+                [pa.array([lang] * len(to)), pa.array([names[k]] * len(to)), pa.array([names[n] for n in to]), pa.array(found[k, to])],
+                names=["lang", "source", "item", "value"],
             )
 
 
@@ -237,7 +281,7 @@ def compare_sources(documents: DataFrame, top: int = TOP_TERMS) -> DataFrame:
     one = alike.select("lang", "source", "item", (F.col("n") * (distance(p, item_none) - distance(none, item_none))).alias("value"))
     reverse = alike.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), (F.col("n") * (distance(item_none, p) - distance(item_none, none))).alias("value"))
     shared = used.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "none")).alias("found")).where(F.size("found") > 1)
-    both = shared.select("lang", "found").mapInArrow(_common_terms, "lang string, source string, item string, value long").where("source != item")
+    both = shared.select("lang", "found.source", "found.p", "found.none").mapInArrow(_common_terms, "lang string, source string, item string, value long").where("source != item")
     parts = empty.unionByName(one).unionByName(reverse).unionByName(both)
     # Parts of either sign can be larger than their sum.
     summed = parts.groupBy("lang", "source", "item").agg(F.sum(F.col("value").cast("decimal(28,0)")).cast("long").alias("value"))
