@@ -20,6 +20,26 @@ def resum(amount: str) -> Column:
     return F.sum(amount).cast(DecimalType(20, 2))
 
 
+def exact_ratio(numerator: Column, denominator: Column, places: int, precision: int = 12) -> Column:
+    """numerator / denominator rounded half away from zero once, from the exact value; NULL on a zero or NULL denominator.
+
+    Both must be whole numbers of at most 37 digits together with ``places``
+    more; scale amounts of money to cents first. A decimal quotient keeps few
+    places of its own, so rounding it would be a second rounding.
+    """
+    n, d = numerator.cast(DecimalType(38, 0)), F.nullif(denominator.cast(DecimalType(38, 0)), F.lit(0))
+    doubled = (F.abs(n) * F.lit(2 * 10 ** places) + F.abs(d)).cast(DecimalType(38, 0))
+    whole = (2 * F.abs(d)).cast(DecimalType(38, 0))
+    # Without its remainder, the dividend divides exactly.
+    quotient = ((doubled - doubled % whole) / whole).cast(DecimalType(38 - places, 0))
+    return (F.sign(n).cast("int") * F.sign(d).cast("int") * quotient * F.lit(10 ** -places).cast(DecimalType(places + 1, places))).cast(DecimalType(precision, places))
+
+
+def cents(amount: Column) -> Column:
+    """An amount with two places as a whole number."""
+    return (amount * 100).cast(DecimalType(28, 0))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when the denominator is zero or NULL."""
     return F.try_divide(numerator, denominator)

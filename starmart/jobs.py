@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import (
     customer_insights,
+    customer_periods,
     customers,
     dimensions,
     export,
     extension,
     facts,
+    growing,
     incremental,
     ingest,
     insights,
@@ -31,14 +33,15 @@ from starmart.plans import (
     refresh,
     repeats,
     reports,
+    shipping,
 )
-from starmart.plans.star import star_for
+from starmart.plans.star import build_star, star_for
 from starmart.schemas import STAGING_COLUMNS
 from starmart.session import store_dir
 from starmart.sources import feed
 from starmart.sources.extract import read_table, table_state
 from starmart.sources.store import TableStore
-from starmart.streaming import feed as stream
+from starmart.streaming import feed as stream, repeats as stream_repeats
 
 
 def _report(fn):
@@ -131,6 +134,9 @@ customer_retention = _report(customer_insights.customer_retention)
 customer_rfm_scores = _report(customer_insights.customer_rfm_scores)
 discount_margin_profile = _report(product_insights.discount_margin_profile)
 product_affinity = _report(product_insights.product_affinity)
+growth_drivers = _report(product_insights.growth_drivers)
+customer_concentration = _report(measures.customer_concentration)
+shipping_working_days = _report(shipping.shipping_working_days)
 seasonal_demand_forecast = _report(product_insights.seasonal_demand_forecast)
 
 
@@ -180,6 +186,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 table_preview = _keyed(facts.table_preview)
 sales_detail = _keyed(facts.sales_detail)
 zero_value_sales = _keyed(facts.zero_value_sales)
+suspicious_sales = _keyed(product_insights.suspicious_sales)
 fact_quarantine = _report(facts.fact_quarantine)
 dimension_row_counts = _report(facts.dimension_row_counts)
 fact_row_count = _report(facts.fact_row_count)
@@ -294,3 +301,39 @@ def feed_warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     target = incremental.IncrementalLoad(spark, _state_dir(spark, "feed_append", data_dir, "order_extract", "extract_lines"))
     star = incremental.append_feed(target, read_table(spark, data_dir, "order_extract"), read_table(spark, data_dir, "extract_lines"))
     return incremental.sales_by_source(star)
+
+
+def late_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load order_extract, append the feed lines month by month as they arrived, and report how many came late."""
+    warehouse = growing.GrowingWarehouse(TableStore(spark, _state_dir(spark, "growing_warehouse", data_dir, "order_extract")))
+    warehouse.append_extract(read_table(spark, data_dir, "order_extract"))
+    growing.append_by_month(warehouse, read_table(spark, data_dir, "extract_lines"))
+    return growing.late_lines(warehouse)
+
+
+def segment_sales_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales by the segment of the customer when ordering, beside those by the current segment."""
+    return customer_periods.segment_sales_at_order_time(star_for(spark, data_dir), customer_dimension_history(spark, data_dir))
+
+
+def period_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each month's customers, and estimate from them how many bought in every period of months."""
+    star = star_for(spark, data_dir)
+    store = TableStore(spark, _state_dir(spark, "customer_sketches", data_dir, "order_extract"))
+    if store.read("customer_sketches") is None:
+        customer_periods.add_customer_sketches(store, star.facts)
+    return customer_periods.period_customer_counts(store, star.calendar)
+
+
+def monthly_shipped_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month of shipment and orders still open, over a calendar that holds the last shipments."""
+    star = build_star(read_table(spark, data_dir, "order_extract"), end=shipping.SHIPPING_END)
+    return shipping.monthly_shipped_sales(star)
+
+
+def streaming_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read extract_lines as a stream and drop lines delivered again within 60 days; what is left once all lines are in."""
+    target = _state_dir(spark, "repeat_removal_stream", data_dir, "extract_lines")
+    lines = stream.read_table_stream(spark, data_dir, "extract_lines")
+    stream_repeats.start_repeat_removal(lines, f"{target}/out", f"{target}/checkpoint").awaitTermination()
+    return stream_repeats.read_rows(spark, f"{target}/out")

@@ -21,12 +21,20 @@ CSV_OPTIONS = {
 }
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with text that starts with a backslash changed."""
+    texts = {c: F.col(c) for c, kind in df.dtypes if kind == "string"}
+    return df.withColumns({name: F.when(c.startswith("\\"), change(c)).otherwise(c) for name, c in texts.items()}) if texts else df
+
+
 def write_csv(df: DataFrame, path: str) -> None:
+    # Such text gets one more backslash, so the text \N is not taken for NULL.
+    df = _texts(df, lambda text: F.concat(F.lit("\\"), text))
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return _texts(spark.read.options(**CSV_OPTIONS).schema(schema).csv(path), lambda text: F.substring(text, 2, 1 << 30))
 
 
 def export_reports(star: Star, target: str) -> DataFrame:

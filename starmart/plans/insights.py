@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from starmart.functions.numeric import percent, ratio, resum, rounded
+from starmart.functions.numeric import cents, exact_ratio, percent, ratio, resum, rounded
 from starmart.plans.reports import quarter_label
 from starmart.plans.star import STAR_SQL, Star, exact_ratio_sql, totals
 
@@ -76,7 +76,7 @@ def yearly_monthly_profile(star: Star) -> DataFrame:
         rounded(F.col("_min"), 2, 20).alias("min_month_sales"),
         rounded(F.col("_max"), 2, 20).alias("max_month_sales"),
         rounded(ratio(F.col("_sum"), F.col("_n")), 2, 20).alias("mean_month_sales"),
-        rounded(percent(change, scaled_first), 2).alias("growth_pct"),
+        exact_ratio(cents(change) * 100, cents(scaled_first), 2).alias("growth_pct"),
     ).orderBy("year")
 
 

@@ -10,6 +10,7 @@ shifting dates, and accumulate year-to-date sales.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -20,13 +21,13 @@ from starmart.functions.measures import (
     apply_measures,
     needs_customers,
 )
-from starmart.functions.numeric import resum, rounded
+from starmart.functions.numeric import cents, exact_ratio, resum, rounded
 from starmart.functions.parsing import month_label
 from starmart.operators.matching import join_same
 from starmart.operators.periods import compare_months, growth_pct, month_spine, year_to_date
-from starmart.operators.ranking import dense_rank_desc
-from starmart.plans.load import CALENDAR_END, CALENDAR_START
+from starmart.operators.ranking import dense_rank_desc, running_total
 from starmart.plans.star import STAR_SQL, Star, exact_ratio_sql, totals
+from starmart.sources.tables import materialize
 
 
 def evaluate(
@@ -97,23 +98,26 @@ GRAINS = {
 
 
 def time_intelligence(
-    star: Star, grain: str = "month", by: Sequence[str] = (), where: dict[str, Column] | None = None
+    star: Star, grain: str = "month", by: Sequence[str] = (), where: dict[str, Column] | None = None, date: str = "order_date"
 ) -> DataFrame:
     """Per ``by`` group and calendar period: sales, previous-year sales, YoY and previous-period growth, YTD sales.
 
     Periods are every month, quarter or year of the calendar, with or
     without facts. ``by`` names attributes such as category or region; a
     group appears if it has facts at all, and NULL is a group. ``where`` maps
-    attributes to predicates (as in ``star.totals``). Monthly totals are
+    attributes to predicates (as in ``star.totals``). ``date`` is the date
+    that counts, ``order_date`` or ``ship_date``. Monthly totals are
     computed once from the facts; periods roll them up, so comparisons shift
     dates, never rows.
     """
     months, label = GRAINS[grain]
+    if date != "order_date":
+        star = replace(star, facts=star.facts.withColumn("order_date", F.col(date)))
     monthly = totals(star, [*by, "month_start"], where=where).select(*by, "month_start", "S", "N")
     start = F.trunc("month_start", grain)
     periods = monthly.groupBy(*by, start.alias("month_start")).agg(resum("S").alias("S"), F.sum("N").alias("N"))
     groups = periods.select(*by).distinct() if by else star.facts.sparkSession.range(1)
-    spine = month_spine(groups, CALENDAR_START, CALENDAR_END).select(*by, start.alias("month_start")).distinct()
+    spine = month_spine(groups, *star.calendar).select(*by, start.alias("month_start")).distinct()
     t = join_same(spine, periods, [*by, "month_start"], "left")
     t = compare_months(t, periods, 12, "py", by)
     t = compare_months(t, periods, months, "pp", by)
@@ -160,19 +164,47 @@ def category_vs_average(star: Star, within: str = "region", item: str = "categor
     ).orderBy(within, item)
 
 
+def _ranked_within(
+    star: Star, members: DataFrame, name: str, within: str, rank: str, where: dict[str, Column] | None = None
+) -> DataFrame:
+    """``within``, ``name``, total_sales and the dense ``rank`` of every ``name`` of ``members`` sold in a ``within`` group."""
+    sold = totals(star, [within, name], where=where).select(
+        within, name, F.coalesce("S", F.lit(0)).cast("decimal(20,2)").alias("total_sales"), F.lit(True).alias("_sold")
+    )
+    # All names without sales in a group share one rank, so one row stands for them.
+    n_names = members.select(name).distinct().count()
+    unsold = sold.groupBy(within).agg(F.count("*").alias("_n")).where(F.col("_n") < n_names).select(
+        within, F.lit(None).cast("string").alias(name), F.lit(0).cast("decimal(20,2)").alias("total_sales"), F.lit(False).alias("_sold")
+    )
+    return dense_rank_desc(sold.unionByName(unsold), "total_sales", rank, [within]).where("_sold").drop("_sold")
+
+
+def customer_concentration(star: Star, within: str = "region", where: dict[str, Column] | None = None) -> DataFrame:
+    """Every customer name that bought in a ``within`` group: its rank by sales there and overall, and the share held down to that rank.
+
+    ``within`` names any attribute, ``where`` filters the facts as in
+    ``star.totals``. Customers of the same name count as one; equal totals
+    share rank and share.
+    """
+    rank = f"{within}_rank"
+    ranked = materialize(_ranked_within(star, star.customer_rows, "customer_name", within, rank, where), "customer-ranks")
+    levels = ranked.groupBy(within, rank).agg(resum("total_sales").alias("_s"))
+    down_to = running_total(levels, "_s", [rank], "_down_to", [within]).drop("_s")
+    group = ranked.groupBy(within).agg(resum("total_sales").alias("_all"))
+    company = customer_rank(star, where).select("customer_name", F.col("customer_rank").alias("company_rank"))
+    shares = join_same(join_same(ranked, down_to, [within, rank]), group, [within])
+    return join_same(shares, company, ["customer_name"]).select(
+        within, "customer_name", "total_sales", rank, "company_rank",
+        exact_ratio(cents(F.col("_down_to")) * 100, cents(F.col("_all")), 2).alias("cumulative_pct"),
+    ).orderBy(within, rank, "customer_name")
+
+
 def regional_product_ranks(star: Star, within: str = "region") -> DataFrame:
     """Every product name sold in a ``within`` group, with its dense rank by sales there and in the whole company.
 
     Names not sold in a group count as total 0 in its ranking, but give no row.
     """
-    sold = totals(star, [within, "product_name"]).select(
-        within, "product_name", F.coalesce("S", F.lit(0)).cast("decimal(20,2)").alias("total_sales"), F.lit(True).alias("_sold")
-    )
-    n_names = star.products.select("product_name").distinct().count()
-    unsold = sold.groupBy(within).agg(F.count("*").alias("_n")).where(F.col("_n") < n_names).select(
-        within, F.lit(None).cast("string").alias("product_name"), F.lit(0).cast("decimal(20,2)").alias("total_sales"), F.lit(False).alias("_sold")
-    )
-    ranked = dense_rank_desc(sold.unionByName(unsold), "total_sales", "region_rank", [within]).where("_sold")
+    ranked = _ranked_within(star, star.products, "product_name", within, "region_rank")
     company = product_rank(star).select("product_name", F.col("product_rank").alias("company_rank"))
     return join_same(ranked, company, ["product_name"]).select(
         within, "product_name", "total_sales", "region_rank", "company_rank"
@@ -358,6 +390,21 @@ FROM here h JOIN company c ON h.product_name IS NOT DISTINCT FROM c.product_name
 """
 
 
+CUSTOMER_CONCENTRATION_SQL = STAR_SQL + f"""
+, names AS (SELECT DISTINCT customer_name FROM order_extract WHERE customer_id IS NOT NULL),
+  sold AS (SELECT region, customer_name, coalesce(sum(sales), 0) AS s FROM star GROUP BY ALL),
+  every AS (SELECT p.region, n.customer_name, coalesce(s.s, 0) AS s, s.s IS NOT NULL AS has_facts
+            FROM (SELECT DISTINCT region FROM star) p CROSS JOIN names n LEFT JOIN sold s
+              ON s.region IS NOT DISTINCT FROM p.region AND s.customer_name IS NOT DISTINCT FROM n.customer_name),
+  here AS (SELECT *, dense_rank() OVER (PARTITION BY region ORDER BY s DESC) AS r, sum(s) OVER (PARTITION BY region ORDER BY s DESC) AS down,
+                  sum(s) OVER (PARTITION BY region) AS total FROM every),
+  company AS (SELECT customer_name, dense_rank() OVER (ORDER BY sum(s) DESC) AS r FROM every GROUP BY customer_name)
+SELECT h.region, h.customer_name, h.s::DECIMAL(20,2) AS total_sales, h.r::INTEGER AS region_rank, c.r::INTEGER AS company_rank,
+       ({exact_ratio_sql('h.down * 100', 'h.total', 2)})::DECIMAL(12,2) AS cumulative_pct
+FROM here h JOIN company c ON h.customer_name IS NOT DISTINCT FROM c.customer_name WHERE h.has_facts
+"""
+
+
 def time_measure_sql(name: str) -> str:
     """Reference SQL of one monthly time measure."""
     return f"SELECT month, {name} FROM ({MONTHLY_TIME_INTELLIGENCE_SQL}) ORDER BY month"

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from starmart.functions.numeric import div0, resum, rounded
+from starmart.functions.numeric import cents, div0, exact_ratio, resum, rounded
 from starmart.operators.matching import join_same
+from starmart.operators.stacking import stacked
+from starmart.plans.facts import KEYED_SQL, KeyedStar
 from starmart.plans.load import CALENDAR_END, CALENDAR_START
 from starmart.plans.star import STAR_SQL, Star, exact_ratio_sql, totals, with_attributes
 from starmart.sources.tables import materialize
@@ -49,6 +51,71 @@ def product_affinity(star: Star) -> DataFrame:
     )
 
 
+def suspicious_sales(keyed: KeyedStar, factor: int = 3) -> DataFrame:
+    """Facts whose unit price before discount lies further than ``factor`` interquartile ranges outside the product's quartiles.
+
+    Facts without a price (no sales, no positive quantity, or given away) are
+    left out. Quartiles are exact: facts are first counted per product and
+    price, so repeats of a price cost nothing.
+    """
+    left = F.lit(1) - F.coalesce("discount", F.lit(0))
+    # Cents over quantity and remaining share, each as a whole number of its last place.
+    price = exact_ratio(cents(F.col("sales")) * 10 ** 6, (F.col("quantity") * left * 10 ** 8).cast("decimal(38,0)"), 4, 24)
+    priced = keyed.facts.where(F.col("sales").isNotNull() & (F.col("quantity") > 0) & (left > 0)).select(
+        "sales_key", "order_id", "product_id", "sales", price.alias("unit_price")
+    )
+    product = Window.partitionBy("product_id")
+    counted = priced.groupBy("product_id", "unit_price").agg(F.count("*").alias("n")).withColumns({
+        "_up_to": F.sum("n").over(product.orderBy("unit_price")), "_all": F.sum("n").over(product),
+    })
+    quartiles = counted.groupBy("product_id").agg(*[
+        F.min(F.when(F.col("_up_to") * 4 >= F.col("_all") * k, F.col("unit_price"))).alias(f"_q{k}") for k in (1, 3)
+    ])
+    spread = (F.col("_q3") - F.col("_q1")) * factor
+    limits = quartiles.select("product_id", *[
+        v.cast("decimal(24,4)").alias(c) for c, v in (("lower_limit", F.col("_q1") - spread), ("upper_limit", F.col("_q3") + spread))
+    ])
+    return priced.join(limits, "product_id").where("unit_price < lower_limit or unit_price > upper_limit").select(
+        "sales_key", "order_id", "product_id", "sales", "unit_price", "lower_limit", "upper_limit"
+    ).orderBy("sales_key")
+
+
+def growth_drivers(star: Star) -> DataFrame:
+    """What each category's change in yearly sales comes from; the five effects add up to it.
+
+    Of products sold in both years, ``price_effect`` is what changed prices
+    brought at this year's units, ``volume_effect`` what selling more or fewer
+    units brought at last year's mix, and ``mix_effect`` what moved to dearer
+    or cheaper products. Products sold in one of the years only count whole.
+    """
+    product = star.keys["product"]
+    yearly = star.facts.groupBy(*product, F.year("order_date").alias("year")).agg(F.sum("sales").alias("s"), F.sum("quantity").alias("u"))
+    # Each year's totals serve as this year's once, and as the year before for the next.
+    s, u = F.col("s"), F.col("u")
+    no_sales, no_units = F.lit(None).cast("decimal(20,2)"), F.lit(None).cast("decimal(28,4)")
+    sides = yearly.select(*product, stacked(
+        {"year": F.col("year"), "s1": s, "u1": u, "s0": no_sales, "u0": no_units},
+        {"year": F.col("year") + 1, "s1": no_sales, "u1": no_units, "s0": s, "u0": u},
+    )).where(F.col("year").between(star.calendar[0].year + 1, star.calendar[1].year))
+    both = sides.groupBy(*product, "year").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("s1", "u1", "s0", "u0")])
+    s0, s1, u0, u1 = (F.col(c).cast("double") for c in ("s0", "s1", "u0", "u1"))
+    compared, new = (F.col("u0") > 0) & (F.col("u1") > 0), F.col("u0") <= 0
+
+    def total(value, where):
+        return F.coalesce(F.sum(F.when(where, value)), F.lit(0.0))
+
+    sums = both.join(star.products.select(*product, "category"), product).groupBy("category", "year").agg(
+        (F.sum("s1") - F.sum("s0")).cast("decimal(20,2)").alias("sales_change"), total(s1, compared).alias("S1"), total(s0, compared).alias("S0_"),
+        total(u0, compared).alias("U0_"), total(u1, compared).alias("U1_"), total(s0 * u1 / F.nullif(u0, F.lit(0.0)), compared).alias("same_price"),
+        total(s1 - s0, new).alias("new"), total(s1 - s0, ~new & ~compared).alias("ended"),
+    )
+    grown = F.coalesce(F.try_divide(F.col("S0_") * F.col("U1_"), F.col("U0_")), F.lit(0.0))
+    return sums.select("category", "year", "sales_change", *[F.round(v, 6).alias(c) for c, v in (
+        ("price_effect", F.col("S1") - F.col("same_price")), ("volume_effect", grown - F.col("S0_")), ("mix_effect", F.col("same_price") - grown),
+        ("new_products", F.col("new")), ("ended_products", F.col("ended")),
+    )]).orderBy("category", "year")
+
+
 def seasonal_demand_forecast(star: Star) -> DataFrame:
     """Next year's monthly units per product group: a linear trend plus a level for each calendar month.
 
@@ -137,3 +204,35 @@ SELECT level, year, region, category, segment, n AS transactions, c AS customers
        p::DECIMAL(20,2) AS total_profit, q::DECIMAL(28,4) AS units_sold, {_or_zero('p', 's')} AS profit_margin_pct
 FROM t
 """
+
+SUSPICIOUS_SALES_SQL = KEYED_SQL + f"""
+, priced AS (
+  SELECT sales_key, order_id, product_id, sales,
+         ({exact_ratio_sql('sales * 10000', '(quantity * 10000)::HUGEINT * ((1 - coalesce(discount, 0)) * 10000)::HUGEINT / 10000', 4, 4)})::DECIMAL(24,4) AS unit_price
+  FROM fact_sales WHERE sales IS NOT NULL AND quantity > 0 AND coalesce(discount, 0) < 1
+),
+q AS (SELECT product_id, quantile_disc(unit_price, 0.25) AS q1, quantile_disc(unit_price, 0.75) AS q3 FROM priced GROUP BY product_id)
+SELECT sales_key, order_id, p.product_id, sales, unit_price, (q1 - 3 * (q3 - q1))::DECIMAL(24,4) AS lower_limit, (q3 + 3 * (q3 - q1))::DECIMAL(24,4) AS upper_limit
+FROM priced p JOIN q ON p.product_id = q.product_id WHERE unit_price < q1 - 3 * (q3 - q1) OR unit_price > q3 + 3 * (q3 - q1)
+"""
+
+GROWTH_DRIVERS_SQL = STAR_SQL + """
+, yearly AS (SELECT category, product_id, year, coalesce(sum(sales), 0)::DOUBLE AS s, coalesce(sum(quantity), 0)::DOUBLE AS u FROM star GROUP BY ALL),
+pairs AS (
+  SELECT category, product_id, y AS year, sum(s) FILTER (WHERE year = y) AS s1, sum(u) FILTER (WHERE year = y) AS u1,
+         sum(s) FILTER (WHERE year = y - 1) AS s0, sum(u) FILTER (WHERE year = y - 1) AS u0
+  FROM yearly, (VALUES (2012), (2013), (2014)) t(y) WHERE year IN (y, y - 1) GROUP BY ALL
+),
+p AS (SELECT category, year, coalesce(s1, 0) AS s1, coalesce(s0, 0) AS s0, coalesce(u1, 0) AS u1, coalesce(u0, 0) AS u0 FROM pairs),
+k AS (SELECT *, u0 > 0 AND u1 > 0 AS c FROM p),
+t AS (
+  SELECT category, year, sum(s1 - s0) AS d, sum(s1) FILTER (WHERE c) AS s1, sum(s0) FILTER (WHERE c) AS s0,
+         sum(s0) FILTER (WHERE c) * sum(u1) FILTER (WHERE c) / sum(u0) FILTER (WHERE c) AS g, sum(s0 * u1 / u0) FILTER (WHERE c) AS same,
+         sum(s1 - s0) FILTER (WHERE u0 <= 0) AS new, sum(s1 - s0) FILTER (WHERE NOT c AND u0 > 0) AS ended
+  FROM k GROUP BY ALL
+)
+SELECT category, year::INTEGER AS year, round(d, 2)::DECIMAL(20,2) AS sales_change, round(coalesce(s1 - same, 0), 6) AS price_effect,
+       round(coalesce(g - s0, 0), 6) AS volume_effect, round(coalesce(same - g, 0), 6) AS mix_effect,
+       round(coalesce(new, 0), 6) AS new_products, round(coalesce(ended, 0), 6) AS ended_products
+FROM t
+"""

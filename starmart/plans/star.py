@@ -88,6 +88,8 @@ class Star:
     keys: dict[str, list[str]] | None = None
     # The fact column identifying a customer, for distinct counts.
     customer_column: str = "customer_id"
+    # First and last day of the calendar, which reports per period cover in full.
+    calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)
 
     def __post_init__(self) -> None:
         self.keyed = None  # the star with surrogate keys, once it has been built
@@ -140,6 +142,7 @@ def build_star(extract: DataFrame, start: dt.date = CALENDAR_START, end: dt.date
         products=materialize(dims.product_rows(extract), "products"),
         locations=materialize(dims.location_rows(extract), "locations"),
         customer_rows=customer_rows,
+        calendar=(start, end),
     )
 
 
@@ -180,6 +183,7 @@ def star_from_store(store) -> Star:
         customer_rows=customers,
         keys={"product": ["product_key"], "customer": ["customer_key"], "location": ["location_key"]},
         customer_column="customer_key",
+        calendar=tuple(store.read("dim_time").agg(F.min("full_date"), F.max("full_date")).first()),
     )
 
 

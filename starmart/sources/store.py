@@ -61,6 +61,10 @@ class TableStore:
         paths = self.current().get(table)
         return self.spark.read.parquet(*paths.split(_AND)) if paths else None
 
+    def parts(self, table: str) -> list[str]:
+        """The folders that hold the rows of ``table``, oldest first."""
+        return list(filter(None, self.current().get(table, "").split(_AND)))
+
     def write(self, run: str, tables: dict[str, DataFrame], append: bool = False) -> None:
         """Write ``tables`` and publish them together, in place of their current rows or after them."""
         paths, current = {}, self.current() if append else {}

@@ -46,7 +46,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return read_lines_stream(spark, path)
 
 
-def _trigger(writer, available_now: bool):
+def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
@@ -64,7 +64,7 @@ def start_feed_ingest(
             parsed.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def read_ingested(spark: SparkSession, target: str, table: str, columns: list[str]) -> DataFrame:
@@ -101,7 +101,7 @@ def start_monthly_sales(
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def read_monthly_sales(spark: SparkSession, target: str) -> DataFrame:

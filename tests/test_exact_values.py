@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.functions.numeric import percent, resum, rounded
+from starmart.functions.numeric import exact_ratio, percent, resum, rounded
 from starmart.functions.parsing import to_date_mdy, to_decimal
 from starmart.plans import export
 from starmart.sources import feed
@@ -33,8 +33,17 @@ def test_percentages_of_sums_of_sums_are_rounded_once(spark):
     assert growth.first()[0] == Decimal("0.00")
 
 
+def test_quotients_are_rounded_once_from_the_exact_value(spark):
+    # (dividend, divisor, quotient to 2 places): ties go away from zero, and just under a tie stays under it.
+    cases = [(1, 8, "0.13"), (-1, 8, "-0.13"), (1, -8, "-0.13"), (499999995, 10 ** 11, "0.00"), (5, 1000, "0.01"), (4999999999999999999999999, 10 ** 27, "0.00"),
+             (7, 0, None), (None, 3, None), (0, 5, "0.00")]
+    rows = spark.createDataFrame([(n, None if a is None else Decimal(a), Decimal(b)) for n, (a, b, _) in enumerate(cases)], "n int, a decimal(30,0), b decimal(30,0)")
+    got = [r.q for r in rows.select("n", exact_ratio(F.col("a"), F.col("b"), 2).alias("q")).orderBy("n").collect()]
+    assert got == [None if q is None else Decimal(q) for _, _, q in cases]
+
+
 def test_exported_text_reads_back_unchanged(spark, tmp_path):
-    values = [" outer spaces ", "", None, 'a "quoted", part', "two\nlines", "\\N?"]
+    values = [" outer spaces ", "", None, 'a "quoted", part', "two\nlines", "\\N?", "\\N", "\\\\N", "\\"]
     rows = spark.createDataFrame([(n, v) for n, v in enumerate(values)], "n int, v string")
     export.write_csv(rows.coalesce(1), str(tmp_path / "csv"))
     assert [r.v for r in export.read_csv(spark, str(tmp_path / "csv"), rows.schema).orderBy("n").collect()] == values

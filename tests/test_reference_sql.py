@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.plans import customer_insights, extension, facts, incremental, insights, measures, product_insights, quality, refresh, repeats
+from starmart.plans import (
+    customer_insights, customer_periods, extension, facts, incremental, insights, measures, product_insights, quality, refresh, repeats, shipping,
+)
 
 from .compare import assert_same, duck
 
@@ -63,6 +65,12 @@ CASES |= {
     "repeated_line_audit": repeats.REPEATED_LINE_AUDIT_SQL,
     "calendar_extension_backfill": extension.CALENDAR_EXTENSION_SQL,
     "feed_warehouse_append": incremental.FEED_APPEND_SQL,
+    "segment_sales_at_order_time": customer_periods.SEGMENT_SALES_SQL,
+    "customer_concentration": measures.CUSTOMER_CONCENTRATION_SQL,
+    "shipping_working_days": shipping.SHIPPING_WORKING_DAYS_SQL,
+    "monthly_shipped_sales": shipping.MONTHLY_SHIPPED_SALES_SQL,
+    "suspicious_sales": product_insights.SUSPICIOUS_SALES_SQL,
+    "growth_drivers": product_insights.GROWTH_DRIVERS_SQL,
 }
 
 ORDERED = {f"measure_{n}" for n in TIME} | {"region_margin_drivers", "month_of_year_profile",
