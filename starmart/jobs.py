@@ -34,6 +34,7 @@ from starmart.plans import (
     repeats,
     reports,
     shipping,
+    similar_names,
 )
 from starmart.plans.star import build_star, star_for
 from starmart.schemas import STAGING_COLUMNS
@@ -134,6 +135,7 @@ customer_retention = _report(customer_insights.customer_retention)
 customer_rfm_scores = _report(customer_insights.customer_rfm_scores)
 discount_margin_profile = _report(product_insights.discount_margin_profile)
 product_affinity = _report(product_insights.product_affinity)
+similar_product_names = _report(similar_names.similar_product_names)
 growth_drivers = _report(product_insights.growth_drivers)
 customer_concentration = _report(measures.customer_concentration)
 shipping_working_days = _report(shipping.shipping_working_days)

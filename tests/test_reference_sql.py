@@ -9,6 +9,8 @@ from starmart.plans import (
     customer_insights, customer_periods, extension, facts, incremental, insights, measures, product_insights, quality, refresh, repeats, shipping,
 )
 
+from starmart.streaming import repeats as repeat_stream
+
 from .compare import assert_same, duck
 
 CATEGORY = [
@@ -71,6 +73,7 @@ CASES |= {
     "monthly_shipped_sales": shipping.MONTHLY_SHIPPED_SALES_SQL,
     "suspicious_sales": product_insights.SUSPICIOUS_SALES_SQL,
     "growth_drivers": product_insights.GROWTH_DRIVERS_SQL,
+    "streaming_repeat_removal": repeat_stream.REPEAT_REMOVAL_SQL,
 }
 
 ORDERED = {f"measure_{n}" for n in TIME} | {"region_margin_drivers", "month_of_year_profile",
