@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
+from starmart.schemas import STAGING_COLUMNS
 from starmart.sources import feed
 from starmart.sources.tables import write_parquet
 
@@ -17,14 +18,18 @@ class IngestResult:
 
 
 def ingest_feed(lines: DataFrame, target: str) -> IngestResult:
-    """Parse ``lines`` and store readable rows under ``target``/staging and the rest under ``target``/rejects.
+    """Parse ``lines`` and store them under ``target``/lines, readable rows apart from the rest.
 
-    Both tables are replaced; any number of rejects lets the load go on.
+    Earlier rows there are replaced; any number of rejects lets the load go on.
+    Each line is parsed once, in the task that writes it.
     """
-    parsed = feed.parse_lines(lines).cache()
-    try:
-        staging = write_parquet(feed.staging_rows(parsed), f"{target}/staging")
-        rejects = write_parquet(feed.reject_rows(parsed), f"{target}/rejects")
-    finally:
-        parsed.unpersist()
-    return IngestResult(staging, rejects)
+    readable = F.col("reason").isNull()
+    parsed = feed.parse_lines(lines).select(
+        "line_id", "file_name", "line_no", *[F.when(readable, F.get("_fields", F.lit(n))).alias(c) for n, c in enumerate(STAGING_COLUMNS)],
+        F.when(~readable, F.col("raw_line")).alias("raw_line"), "reason", readable.alias("readable"),
+    )
+    stored = write_parquet(parsed, f"{target}/lines", partition_by="readable")
+    return IngestResult(
+        stored.where("readable").select("line_id", "file_name", "line_no", *STAGING_COLUMNS),
+        stored.where("not readable").select("line_id", "file_name", "line_no", "raw_line", "reason"),
+    )

@@ -2,15 +2,16 @@
 
 Steps:
 
-1. classify every extract row and build the dimensions and the keyed fact;
-2. validate before publishing: no customer id with two (name, segment)
-   variants, unique surrogate and natural keys, required columns filled,
-   every fact key resolvable;
-3. write dim_customer, dim_product, dim_location, fact_sales and the
+1. classify every extract row once, store the rows by outcome and build the
+   dimensions and the keyed fact from them;
+2. write dim_customer, dim_product, dim_location, fact_sales and the
    quarantine table (rows whose dates or numbers do not convert, with the
    reason) into this run's own folders, stamping every row with one
    load_date for the run; keep the calendar, building it once if missing
    or declared empty;
+3. validate the written tables: no customer id with two (name, segment)
+   variants, unique surrogate and natural keys, required columns filled,
+   every fact key resolvable;
 4. publish all tables in one manifest entry.
 
 Any failure raises before step 4, so readers keep the previous tables.
@@ -124,7 +125,7 @@ def refresh_warehouse(
     spark = extract.sparkSession
     stamp = F.lit(load_date or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
     run = store.new_run()
-    star = star or build_star(extract)
+    star = star or build_star(extract, all_rows=True)
     keyed = keyed or build_keyed(star)
     current = store.current()
     calendar = store.read("dim_time") if "dim_time" in current else None
@@ -134,9 +135,6 @@ def refresh_warehouse(
         dims.dim_time(spark).withColumn("load_date", stamp).write.parquet(path)
         tables["dim_time"] = path
         calendar = spark.read.parquet(path)
-    problems = validate(keyed, calendar)
-    if problems:
-        raise RefreshFailed("; ".join(problems))
     outputs = {
         "dim_customer": keyed.dim_customer,
         "dim_product": keyed.dim_product,
@@ -148,6 +146,13 @@ def refresh_warehouse(
         path = store.run_path(run, name)
         df.withColumn("load_date", stamp).write.parquet(path)
         tables[name] = path
+    # What was written is what is checked; until it is published, nobody reads it.
+    dim_customer, dim_product, dim_location, written = (
+        spark.read.parquet(tables[name]) for name in ("dim_customer", "dim_product", "dim_location", "fact_sales")
+    )
+    problems = validate(KeyedStar(dim_customer, dim_product, dim_location, written), calendar)
+    if problems:
+        raise RefreshFailed("; ".join(problems))
     store.publish(run, tables)
     return outcome_counts(star.outcomes())
 

@@ -90,6 +90,7 @@ class Star:
     customer_column: str = "customer_id"
     # First and last day of the calendar, which reports per period cover in full.
     calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)
+    stored: bool = False  # whether ``classified`` is a stored table
 
     def __post_init__(self) -> None:
         self.keyed = None  # the star with surrogate keys, once it has been built
@@ -109,12 +110,8 @@ class Star:
             raise ValueError("this star was not built from an extract")
         with self._rejected_lock:
             if self._rejected is None:
-                self._rejected = materialize(
-                    self.classified.where(F.col("outcome") != "loaded").select(
-                        *STAGING_COLUMNS, "extract_file", "outcome", "reason"
-                    ),
-                    "rejected",
-                )
+                rows = self.classified.where(F.col("outcome") != "loaded").select(*STAGING_COLUMNS, "extract_file", "outcome", "reason")
+                self._rejected = rows if self.stored else materialize(rows, "rejected")
             return self._rejected
 
     def outcomes(self) -> DataFrame:
@@ -126,14 +123,21 @@ class Star:
         return {"product": self.products, "customer": self.customers, "location": self.locations}[name]
 
 
-def build_star(extract: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> Star:
+def build_star(
+    extract: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END, all_rows: bool = False
+) -> Star:
     """Classify ``extract`` by the calendar bounds and materialize its loaded facts and its dimensions.
 
     The rows that did not load are stored later, on first use (see
-    ``Star.rejected``).
+    ``Star.rejected``). Work that needs them anyway passes ``all_rows``: every
+    row is then parsed once and stored by outcome, and the rest reads from there.
     """
     classified = classify(extract, start, end)
-    facts = materialize(loaded_facts(classified, keep=["extract_file"]), "facts")
+    if all_rows:
+        extract = classified = materialize(classified, "classified", partition_by="outcome")
+    facts = loaded_facts(classified, keep=["extract_file"])
+    if not all_rows:
+        facts = materialize(facts, "facts")
     customer_rows = materialize(dims.customer_rows(extract), "customer_rows")
     return Star(
         classified=classified,
@@ -143,6 +147,7 @@ def build_star(extract: DataFrame, start: dt.date = CALENDAR_START, end: dt.date
         locations=materialize(dims.location_rows(extract), "locations"),
         customer_rows=customer_rows,
         calendar=(start, end),
+        stored=all_rows,
     )
 
 

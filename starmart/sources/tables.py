@@ -19,13 +19,21 @@ def literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFram
     return spark.range(1).select(F.inline(value))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the stored table."""
-    df.write.mode(mode).parquet(path, compression=compression)
-    return df.sparkSession.read.parquet(path)
+def write_parquet(
+    df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None, partition_by: str | None = None
+) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored table.
+
+    With ``partition_by``, rows of each value of that column get a folder of
+    their own, and readers of one value skip the others.
+    """
+    df.write.mode(mode).parquet(path, compression=compression, partitionBy=partition_by)
+    reader = df.sparkSession.read
+    # A table without rows has no folders to tell its columns from.
+    return (reader.schema(df.schema) if partition_by else reader).parquet(path)
 
 
-def materialize(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, name: str, compression: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into Parquet in the shared folder and return the stored table.
 
     Cuts the lineage (a lost executor recomputes nothing upstream), and
@@ -34,4 +42,4 @@ def materialize(df: DataFrame, name: str, compression: str | None = None) -> Dat
     unless it is cached first.
     """
     path = f"{shared_dir(df.sparkSession)}/starmart/materialized/{_RUN}/{next(_COUNTER):05d}-{name}"
-    return write_parquet(df, path, compression=compression)
+    return write_parquet(df, path, compression=compression, partition_by=partition_by)

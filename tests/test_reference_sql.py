@@ -8,7 +8,6 @@ from starmart import jobs
 from starmart.plans import (
     customer_insights, customer_periods, extension, facts, incremental, insights, measures, product_insights, quality, refresh, repeats, shipping,
 )
-
 from starmart.streaming import repeats as repeat_stream
 
 from .compare import assert_same, duck
