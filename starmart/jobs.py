@@ -33,6 +33,7 @@ from starmart.plans import (
     refresh,
     repeats,
     reports,
+    restatement,
     shipping,
     similar_names,
 )
@@ -339,3 +340,8 @@ def streaming_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stream.read_table_stream(spark, data_dir, "extract_lines")
     stream_repeats.start_repeat_removal(lines, f"{target}/out", f"{target}/checkpoint").awaitTermination()
     return stream_repeats.read_rows(spark, f"{target}/out")
+
+
+def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's sales grew with every extract file, to tell when a month is final."""
+    return restatement.sales_restatement(star_for(spark, data_dir), read_table(spark, data_dir, "order_extract"))

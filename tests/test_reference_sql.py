@@ -6,7 +6,8 @@ import pytest
 
 from starmart import jobs
 from starmart.plans import (
-    customer_insights, customer_periods, extension, facts, incremental, insights, measures, product_insights, quality, refresh, repeats, shipping,
+    customer_insights, customer_periods, extension, facts, incremental, insights, measures, product_insights, quality, refresh, repeats, restatement,
+    shipping,
 )
 from starmart.streaming import repeats as repeat_stream
 
@@ -72,6 +73,7 @@ CASES |= {
     "monthly_shipped_sales": shipping.MONTHLY_SHIPPED_SALES_SQL,
     "suspicious_sales": product_insights.SUSPICIOUS_SALES_SQL,
     "growth_drivers": product_insights.GROWTH_DRIVERS_SQL,
+    "sales_restatement": restatement.SALES_RESTATEMENT_SQL,
     "streaming_repeat_removal": repeat_stream.REPEAT_REMOVAL_SQL,
 }
 
