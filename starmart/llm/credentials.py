@@ -3,9 +3,12 @@
 Some credentials are plain on their own: an assignment to a name like
 ``password``, a cloud access identifier, a long hexadecimal key, an address with
 a login and its password. Others are weak: a login name, a short assigned value,
-a random string or a service address mean little alone. Those are reported only when a complementary part (identifier,
-secret or endpoint) stands within ``REACH`` characters of them in the same
-document, found by an interval join of the parts of each document.
+a random string or a service address mean little alone. Those are reported only when a complementary part stands within
+``REACH`` characters of them in the same document, found by an interval join of
+the parts of each document: a login or an address needs a secret, a random
+string needs one of the two, and a short assigned value, which may be any word,
+needs a login. An address needs more than a short value. Parts that overlap,
+like an id inside an address, do not complete each other.
 Positions count code points; ends are exclusive.
 """
 
@@ -33,7 +36,10 @@ PATTERNS = (
     ("short", ASSIGNMENT, "secret", False),
     ("address", rf"""\b[A-Za-z][A-Za-z0-9+.-]{{1,20}}{LOGIN_IN_ADDRESS}[^\x20\x09-\x0D"'<>]+""", "complete", False),
     ("random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])", "secret", False),
+    ("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[^-]*+(?:-(?!----)[^-]*+){0,20}-----END [A-Z ]{0,30}PRIVATE KEY-----", "complete", False),
 )
+# These are reported, but stay in the text: they give nothing away without the secret.
+HARMLESS = ("login", "endpoint")
 # An assigned value of fewer characters is weak.
 LEAST_VALUE = 12
 # Random strings change between small letters, capitals and digits at least once in so many characters; names and paths do not.
@@ -79,17 +85,23 @@ def _keyed(documents: DataFrame, text: str, id_column: str) -> DataFrame:
 
 
 def _linked(weak: DataFrame, parts: DataFrame) -> DataFrame:
-    """The rows of ``weak`` that have a part of another kind within ``REACH``, by an interval join over stretches of text."""
+    """The rows of ``weak`` that have a part to complete them within ``REACH``, by an interval join over stretches of text."""
     width = 2 * REACH
     near = F.explode(F.sequence(F.floor((F.col("start") - REACH) / width), F.floor((F.col("end") + REACH) / width)))
     other = parts.select(
         F.col("_id").alias("id2"), F.col("_hash").alias("hash2"), F.col("part").alias("part2"),
-        F.col("start").alias("start2"), F.col("end").alias("end2"),
+        F.col("start").alias("start2"), F.col("end").alias("end2"), F.col("kind").alias("kind2"),
         F.explode(F.sequence(F.floor(F.col("start") / width), F.floor(F.col("end") / width))).alias("stretch2"),
     )
+    apart = (F.col("end2") <= F.col("start")) | (F.col("start2") >= F.col("end"))
+    completes = (
+        F.when(F.col("kind") == "short", F.col("part2") == "identifier")
+        .when(F.col("part") == "secret", F.col("part2").isin("identifier", "endpoint"))
+        .otherwise((F.col("part2") == "secret") & ((F.col("part") == "identifier") | (F.col("kind2") != "short")))
+    )
     meets = (
         F.col("_id").eqNullSafe(F.col("id2")) & F.col("_hash").eqNullSafe(F.col("hash2")) & (F.col("stretch") == F.col("stretch2"))
-        & (F.col("part") != F.col("part2")) & (F.col("start2") < F.col("end") + REACH) & (F.col("end2") > F.col("start") - REACH)
+        & apart & completes & (F.col("start2") < F.col("end") + REACH) & (F.col("end2") > F.col("start") - REACH)
     )
     return weak.withColumn("stretch", near).join(other, meets, "left_semi").drop("stretch").distinct()
 
@@ -98,7 +110,7 @@ def find_spans(documents: DataFrame, text: str = "text", id_column: str = "doc_i
     """Spans per distinct document that has any: ``_id``, ``_hash`` (of the text) and ``spans``.
 
     ``spans`` is an array of (start, number, end, kind, strong, covered), in
-    order of start; ``covered`` is where the spans before it end.
+    order of start; ``covered`` is where the spans before it that are to be cut end.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     scanned = with_computed(
@@ -113,11 +125,14 @@ def find_spans(documents: DataFrame, text: str = "text", id_column: str = "doc_i
         .where("counts")
         .select(*_KEY, "number", (F.col("end") - F.col("length")).alias("start"), "end", *[v[F.col("number")].alias(k) for k, v in names.items()])
     )
+    # A random string inside an address belongs to it: most are ids of pages.
+    earlier = Window.partitionBy(*_KEY).orderBy("start", "number").rowsBetween(Window.unboundedPreceding, -1)
+    address_end = F.coalesce(F.max(F.when(F.col("kind") == "endpoint", F.col("end"))).over(earlier), F.lit(0))
+    parts = parts.withColumn("_address", address_end).where(~F.col("kind").isin("key", "random") | (F.col("_address") <= F.col("start"))).drop("_address")
     alone = F.col("strong") | (F.col("part") == "complete")
     reported = parts.where(alone).unionByName(_linked(parts.where(~alone), parts))
-    before = Window.partitionBy(*_KEY).orderBy("start", "number").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        reported.withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0)))
+        reported.withColumn("covered", F.coalesce(F.max(F.when(~F.col("kind").isin(*HARMLESS), F.col("end"))).over(earlier), F.lit(0)))
         .groupBy(*_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "number", "end", "kind", "strong", "covered"))).alias("spans"))
     )
 
@@ -136,8 +151,11 @@ def scan(documents: DataFrame, text: str = "text", id_column: str = "doc_id") ->
 
 
 def redact(scanned: DataFrame, text: str = "text") -> DataFrame:
-    """The result of ``scan`` with every span cut out of the text and ``MARK`` in its place; drops ``spans``."""
-    body, spans = F.col(text), F.col("spans")
+    """The result of ``scan`` with every secret cut out of the text and ``MARK`` in its place; drops ``spans``.
+
+    Logins and addresses stay, but for addresses that hold a password.
+    """
+    body, spans = F.col(text), F.filter("spans", lambda s: ~s["kind"].isin(*HARMLESS))
     pieces = F.transform(spans, lambda s: F.when(
         s["start"] >= s["covered"],
         F.concat(F.substring(body, (s["covered"] + 1).cast("int"), (s["start"] - s["covered"]).cast("int")), F.lit(MARK)),
