@@ -8,6 +8,8 @@ so that a lost executor repeats one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.llm import byte_bpe, credentials, decontaminate, quality, simhash
@@ -15,16 +17,22 @@ from starmart.sources.extract import read_table
 from starmart.sources.tables import materialize
 
 
-def _with_text(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``rows`` with the columns of ``docs`` and ``n_chars`` counted anew for changed texts."""
-    kept = rows.select(*docs.columns)
+def _on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``step`` keeps of ``docs``, with all their columns.
+
+    Columns other than ``doc_id`` and ``text`` travel under names that no
+    operator uses, so an operator's own columns cannot replace them.
+    ``n_chars`` is counted anew, as texts may change.
+    """
+    hidden = {c: c if c in ("doc_id", "text") else f"_column{n}" for n, c in enumerate(docs.columns)}
+    done = step(docs.select(*[F.col(f"`{c}`").alias(name) for c, name in hidden.items()]))
+    kept = done.select(*[F.col(name).alias(c) for c, name in hidden.items()])
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of low quality; take navigation, boilerplate and noise lines out of the rest."""
-    assessed = quality.assess(docs).where("kept")
-    return _with_text(docs, assessed.withColumn("text", F.col("clean_text")))
+    return _on_texts(docs, lambda given: quality.assess(given).where("kept").withColumn("text", F.col("clean_text")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,12 +42,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a passage of the ``benchmark`` table."""
-    return decontaminate.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    return _on_texts(docs, lambda given: decontaminate.drop_contaminated(given, read_table(spark, data_dir, "benchmark")))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put a mark in place of every credential; no document is dropped."""
-    return _with_text(docs, credentials.redact(credentials.scan(docs)))
+    return _on_texts(docs, lambda given: credentials.redact(credentials.scan(given)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
