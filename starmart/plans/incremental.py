@@ -22,7 +22,9 @@ would number them, and the group's ledger entries are written together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart.operators.keys import assign_keys
@@ -33,7 +35,7 @@ from starmart.plans.star import CLASSIFIED_SQL, STAR_SQL, Star, exact_ratio_sql,
 from starmart.functions.numeric import percent, rounded
 from starmart.schemas import STAGING_COLUMNS
 from starmart.sources import feed
-from starmart.sources.tables import materialize
+from starmart.sources.tables import literal_rows, materialize
 
 LEDGER_SCHEMA = (
     "extract_file string, extracted_at timestamp_ntz, rows_read bigint, facts_added bigint, step int, "
@@ -48,6 +50,28 @@ DIMENSIONS = {
 }
 
 
+def member_columns(name: str) -> list[Column]:
+    """A customer, product or location row as ``dimension``, ``id`` and ``attributes``, which sort missing ones last."""
+    keys, attributes, _ = DIMENSIONS[name]
+    return [
+        F.lit(name).alias("dimension"), F.array(*keys).alias("id"),
+        F.array(*[F.struct(F.col(a).isNull().alias("missing"), F.col(a).alias("value")) for a in attributes]).alias("attributes"),
+    ]
+
+
+def member_variants(rows: DataFrame, first: str) -> DataFrame:
+    """Each customer, product and location in ``rows`` once per set of attributes, with the lowest ``first`` among its rows.
+
+    An id repeats the same attributes on most of its rows; they are dropped
+    here by hash, so that picking the lowest sorts few.
+    """
+    found = [
+        rows.where(F.col(keys[0]).isNotNull()).groupBy(*keys, *attributes).agg(F.min(first).alias(first)).select(*member_columns(name), first)
+        for name, (keys, attributes, _) in DIMENSIONS.items()
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 class IncrementalLoad:
     def __init__(self, spark: SparkSession, target: str) -> None:
         self.spark = spark
@@ -59,7 +83,7 @@ class IncrementalLoad:
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+            return literal_rows(self.spark, [], LEDGER_SCHEMA)
 
     def _dimension(self, name: str, step: int) -> DataFrame | None:
         if step == 0:
@@ -83,41 +107,42 @@ class IncrementalLoad:
             locations=self.dimension("location"), customer_rows=self.dimension("customer"),
         )
 
-    def _merge(self, name: str, step: int, rows: DataFrame, top: int) -> tuple[DataFrame, int]:
-        """Dimension ``name`` after adding ``rows`` (tagged with ``_rank``, their file's order)."""
-        keys, attrs, key = DIMENSIONS[name]
-        prev = self._dimension(name, step)
-        cand = rows.where(F.col(keys[0]).isNotNull()).select(
-            *keys, *attrs, F.lit(None).cast("long").alias(key), F.col("_rank").alias("_first")
-        )
-        if prev is not None:
-            prev = prev.withColumn("_first", F.lit(-1))
-        pool = cand if prev is None else prev.unionByName(cand)
-        # Lowest attributes per key (NULLs last), the key it already has and the
-        # first file that brought it, in one aggregate.
-        parts = []
-        for c in attrs:
-            parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
-        merged = pool.groupBy(*keys).agg(
-            F.min(F.struct(*parts)).alias("_best"), F.max(key).alias(key), F.min("_first").alias("_first")
-        ).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in attrs], key, "_first")
-        # One row per key: stored while the new ids are numbered and written.
-        merged = materialize(merged, "merged")
-        # New ids are numbered file by file, each file's ids in natural-key order.
-        new = assign_keys(merged.where(F.col(key).isNull()).drop(key), ["_first", *keys], key, offset=top)
-        out = merged.where(F.col(key).isNotNull()).unionByName(new).drop("_first")
-        path = f"{self.target}/dims/step={step + 1}/{name}"
-        out.write.mode("overwrite").parquet(path)
-        stored = self.spark.read.parquet(path)
-        return stored, stored.agg(F.max(key)).first()[0] or 0
+    def _merge(self, step: int, rows: DataFrame, tops: dict[str, int]) -> tuple[dict[str, DataFrame], dict[str, int]]:
+        """The dimensions and their largest keys after adding ``rows`` (tagged with ``_rank``, their file's order)."""
+        pool = member_variants(rows, "_rank").withColumn("key", F.lit(None).cast("long"))
+        if step:
+            for name, (_, _, key) in DIMENSIONS.items():
+                known = self._dimension(name, step)
+                pool = pool.unionByName(known.select(*member_columns(name), F.lit(-1).alias("_rank"), F.col(key).alias("key")))
+        # Lowest attributes per id, the key it already has and the first file that
+        # brought it, in one aggregate over all dimensions; stored while new ids are numbered.
+        merged = materialize(pool.groupBy("dimension", "id").agg(
+            F.min("attributes").alias("attributes"), F.max("key").alias("key"), F.min("_rank").alias("_rank")
+        ), "merged")
+        new = merged.where("key is null")
+        found = {r["dimension"]: r["n"] for r in new.groupBy("dimension").agg(F.count("*").alias("n")).collect()}
+        # New ids are numbered file by file, each file's ids in natural-key order, dimension after dimension.
+        natural = [F.get("id", F.lit(n)).asc_nulls_last() for n in range(max(len(keys) for keys, _, _ in DIMENSIONS.values()))]
+        numbered, before, base = assign_keys(new.drop("key"), [F.col("dimension").asc(), F.col("_rank").asc(), *natural], "n"), 0, F.lit(None)
+        for name in sorted(DIMENSIONS):
+            base = F.when(F.col("dimension") == name, tops[name] - before).otherwise(base)
+            before += found.get(name, 0)
+        every = merged.where("key is not null").unionByName(numbered.withColumn("key", F.col("n") + base).drop("n"))
+        stored = {}
+        for name, (keys, attributes, key) in DIMENSIONS.items():
+            path = f"{self.target}/dims/step={step + 1}/{name}"
+            every.where(F.col("dimension") == name).select(
+                *[F.col("id")[n].alias(c) for n, c in enumerate(keys)],
+                *[F.col("attributes")[n]["value"].alias(c) for n, c in enumerate(attributes)], F.col("key").alias(key),
+            ).write.mode("overwrite").parquet(path)
+            stored[name] = self.spark.read.parquet(path)
+        return stored, {name: tops[name] + found.get(name, 0) for name in DIMENSIONS}
 
     def apply_files(self, files: list[str], rows: DataFrame, step: int, tops: dict[str, int]) -> dict:
         """Apply ``files`` (in order) whose extract rows are ``rows``; nothing is recorded yet."""
         rank = F.array_position(F.array(*[F.lit(f) for f in files]), F.col("extract_file"))
         classified = materialize(classify(rows).withColumn("_rank", rank), "classified")
-        merged, new_tops = {}, {}
-        for name in DIMENSIONS:
-            merged[name], new_tops[name] = self._merge(name, step, classified, tops[name])
+        merged, new_tops = self._merge(step, classified, tops)
         f = loaded_facts(classified, keep=["extract_file"])
         for name, (natural, _, key) in DIMENSIONS.items():
             f = f.join(merged[name].select(*natural, key), natural)

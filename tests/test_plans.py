@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
+from starmart.plans import incremental
+from starmart.sources.extract import read_table
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -40,3 +42,14 @@ def test_partial_aggregation_before_shuffle(spark, sf0001, capsys):
     head = text.split("\n\n")[0]
     # A partial HashAggregate sits below the first Exchange of the fact side.
     assert head.index("HashAggregate") < head.rindex("Exchange")
+
+
+def test_one_pass_numbers_all_new_members_together(spark, sf0001, tmp_path, monkeypatch):
+    numbered, assign = [], incremental.assign_keys
+    monkeypatch.setattr(incremental, "assign_keys", lambda *given, **named: numbered.append(1) or assign(*given, **named))
+    load = incremental.IncrementalLoad(spark, str(tmp_path))
+    load.run(read_table(spark, sf0001, "order_extract"), files_per_step=10_000)
+    assert len(numbered) == 1
+    for name, (_, _, key) in incremental.DIMENSIONS.items():
+        keys = sorted(r[0] for r in load.dimension(name).select(key).collect())
+        assert keys == list(range(1, len(keys) + 1))
