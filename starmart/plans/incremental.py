@@ -218,8 +218,7 @@ def feed_deliveries(lines: DataFrame) -> DataFrame:
     never complete; what arrived in a past month is. A month counts as loaded
     once it is recorded: pass lines of months that are over.
     """
-    arrived = lines.select("line_id", F.col("received_at").alias("extracted_at"))
-    staged = feed.staging_rows(feed.parse_lines(lines)).join(arrived, "line_id")
+    staged = feed.staging_rows(feed.parse_lines(lines, [F.col("received_at").alias("extracted_at")]), ["extracted_at"])
     month = F.concat(F.lit(FEED), F.date_format("extracted_at", "yyyy-MM"))
     return staged.select(*STAGING_COLUMNS, month.alias("extract_file"), "extracted_at")
 
@@ -228,7 +227,8 @@ def append_feed(load: IncrementalLoad, extract: DataFrame, lines: DataFrame) ->
     """Load ``extract``, then append the feed ``lines``; what is recorded as loaded is skipped. Returns the whole star."""
     every = 10_000  # deliveries in one pass
     load.run(extract, files_per_step=every)
-    load.run(feed_deliveries(lines), files_per_step=every)
+    # Parsed once, for the list of deliveries and for their rows.
+    load.run(materialize(feed_deliveries(lines), "feed-deliveries"), files_per_step=every)
     return load.star()
 
 

@@ -20,6 +20,8 @@ generation with no Python and no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starmart.schemas import STAGING_COLUMNS
@@ -37,12 +39,12 @@ def _line_text() -> Column:
     return F.regexp_replace(F.col("line"), r"\r\z", "")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Every data line with its fields parsed and a reject reason.
 
     Input columns: line_id, file_name, line_no, line. Output: line_id,
     file_name, line_no, raw_line, ``_fields`` (all fields, unquoted, empty
-    as NULL) and ``reason`` (NULL for readable lines).
+    as NULL) and ``reason`` (NULL for readable lines), and the ``keep`` columns.
     """
     text = _line_text()
     data = lines.where((F.col("line_no") > 1) & (text != ""))
@@ -63,20 +65,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.col("line").alias("raw_line"),
         well_formed.alias("_ok"),
         F.when(well_formed, fields).alias("_fields"),
+        *keep,
     )
     too_long = F.exists(F.col("_fields"), lambda f: F.octet_length(f) > MAX_FIELD_BYTES)
     reason = F.when(~F.col("_ok"), F.lit("quoting")).when(too_long, F.lit("field_too_long"))
     return parsed.withColumn("reason", reason).drop("_ok")
 
 
-def staging_rows(parsed: DataFrame) -> DataFrame:
-    """Readable lines as line_id, file_name, line_no and the 27 staging columns."""
+def staging_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Readable lines as line_id, file_name, line_no and the 27 staging columns (and the ``keep`` columns)."""
     ok = parsed.where(F.col("reason").isNull())
     return ok.select(
         "line_id",
         "file_name",
         "line_no",
         *[F.get(F.col("_fields"), i).alias(c) for i, c in enumerate(STAGING_COLUMNS)],
+        *keep,
     )
 
 

@@ -44,6 +44,11 @@ def test_partial_aggregation_before_shuffle(spark, sf0001, capsys):
     assert head.index("HashAggregate") < head.rindex("Exchange")
 
 
+def test_feed_deliveries_parse_without_a_join(spark, sf0001):
+    lines = read_table(spark, sf0001, "extract_lines")
+    assert "Join" not in incremental.feed_deliveries(lines)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_one_pass_numbers_all_new_members_together(spark, sf0001, tmp_path, monkeypatch):
     numbered, assign = [], incremental.assign_keys
     monkeypatch.setattr(incremental, "assign_keys", lambda *given, **named: numbered.append(1) or assign(*given, **named))
