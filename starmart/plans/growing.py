@@ -24,7 +24,7 @@ from starmart.functions.parsing import date_key, month_label
 from starmart.operators.keys import assign_keys
 from starmart.plans.dimensions import dim_time
 from starmart.plans.facts import FACT_COLUMNS, FACT_ORDER, KeyedStar, quarantine_rows
-from starmart.plans.incremental import DIMENSIONS
+from starmart.plans.incremental import DIMENSIONS, member_variants
 from starmart.plans.load import CALENDAR_END, CALENDAR_START, classify, loaded_facts
 from starmart.plans.star import CLASSIFIED_SQL, Star
 from starmart.schemas import FACT_SALES_SCHEMA, STAGING_COLUMNS
@@ -40,16 +40,8 @@ LOADS = "run string, load bigint, sales bigint, customer bigint, product bigint,
 
 
 def _members_seen(rows: DataFrame) -> DataFrame:
-    """Each customer, product and location in ``rows`` once: ``dimension``, ``id`` and its lowest ``attributes``, missing ones last."""
-    members = [
-        F.struct(
-            F.lit(name).alias("dimension"), F.array(*keys).alias("id"),
-            F.array(*[F.struct(F.col(a).isNull().alias("missing"), F.col(a).alias("value")) for a in attributes]).alias("attributes"),
-        )
-        for name, (keys, attributes, _) in DIMENSIONS.items()
-    ]
-    seen = rows.select(F.inline(F.array(*members))).where("id[0] is not null")
-    return seen.groupBy("dimension", "id").agg(F.min("attributes").alias("attributes"))
+    """Each customer, product and location in ``rows`` once: ``dimension``, ``id``, its lowest ``attributes`` and its first ``turn``."""
+    return member_variants(rows, "turn").groupBy("dimension", "id").agg(F.min("attributes").alias("attributes"), F.min("turn").alias("turn"))
 
 
 class GrowingWarehouse:
@@ -77,8 +69,8 @@ class GrowingWarehouse:
 
     def facts(self, first_month: dt.date | None = None, last_month: dt.date | None = None) -> DataFrame:
         """The stored facts, of all order months or of those from ``first_month`` through ``last_month``."""
-        # One folder per load, of which only published ones count.
-        runs = [r.run for r in self.store.read("loads").select("run").collect()]
+        # One folder per write, of which only published ones count.
+        runs = [r.run for r in self.store.read("loads").select("run").distinct().collect()]
         stored = self.spark.read.schema(FACT_SCHEMA).parquet(f"{self.store.root}/facts").where(F.col("run").isin(runs)).drop("run")
         for month, test in ((first_month, Column.__ge__), (last_month, Column.__le__)):
             if month is not None:
@@ -116,23 +108,30 @@ class GrowingWarehouse:
         stored = self.store.read("extract_files")
         if stored is not None:
             extract = extract.join(stored, "extract_file", "left_anti")
-        return self._append(extract.select(*STAGING_COLUMNS, "extract_file"), lambda rows: {
+        return self._append(extract.select(*STAGING_COLUMNS, "extract_file", F.lit(0).alias("turn")), lambda rows: {
             "extract_files": rows.select("extract_file").distinct()
         })
 
-    def append_lines(self, lines: DataFrame) -> int:
-        """Load the readable feed ``lines`` that are not in the warehouse yet; return the number of facts added."""
-        arrived = lines.select("line_id", month_label(F.col("received_at")).alias("received_month"))
-        rows = feed.staging_rows(feed.parse_lines(lines)).join(arrived, "line_id").join(self.lines(), "line_id", "left_anti")
-        return self._append(rows.select(*STAGING_COLUMNS, "line_id", "received_month", F.col("file_name").alias("extract_file")), lambda rows: {
+    def append_lines(self, lines: DataFrame, turn: Column | None = None) -> int:
+        """Load the readable feed ``lines`` that are not in the warehouse yet; return the number of facts added.
+
+        Lines of each value of the whole number ``turn`` are a load of their
+        own. All are written together and get the keys that they would get
+        one load after another, lowest ``turn`` first.
+        """
+        taken = [month_label(F.col("received_at")).alias("received_month"), (F.lit(0) if turn is None else turn).cast("int").alias("turn")]
+        rows = feed.staging_rows(feed.parse_lines(lines, taken), ["received_month", "turn"]).join(self.lines(), "line_id", "left_anti")
+        return self._append(rows.select(*STAGING_COLUMNS, "line_id", "received_month", "turn", F.col("file_name").alias("extract_file")), lambda rows: {
             "lines": rows.select("line_id", "extract_file", "received_month", (F.col("outcome") == "loaded").alias("loaded"))
         })
 
     def _append(self, rows: DataFrame, records) -> int:
         classified = materialize(classify(rows, self.start, self.end), "delivery")
-        added = classified.agg(F.count("*"), F.count_if(F.col("outcome") == "loaded")).first()
+        # One row per load.
+        turns = classified.groupBy("turn").agg(F.count_if(F.col("outcome") == "loaded").alias("added")).orderBy("turn").collect()
+        added = sum(t["added"] for t in turns)
         loads = self.store.read("loads")
-        if not added[0] and loads is not None:
+        if not turns and loads is not None:
             return 0
         last = (loads.orderBy(F.desc("load")).first() if loads is not None else None) or dict.fromkeys(["load", "sales", *DIMENSIONS], 0)
 
@@ -143,40 +142,44 @@ class GrowingWarehouse:
             seen = seen.select("*", F.lit(None).cast("long").alias("key"), F.lit(True).alias("changed"))
         else:
             seen = seen.join(known.withColumnRenamed("attributes", "stored"), ["dimension", "id"], "left").select(
-                "dimension", "id", "attributes", "key", F.coalesce(F.col("attributes") < F.col("stored"), F.lit(True)).alias("changed")
+                "dimension", "id", "attributes", "turn", "key", F.coalesce(F.col("attributes") < F.col("stored"), F.lit(True)).alias("changed")
             )
         seen = materialize(seen, "members")
-        found = {r["dimension"]: r["n"] for r in seen.where("key is null").groupBy("dimension").agg(F.count("*").alias("n")).collect()}
+        # At most one row per load and dimension.
+        found = {(r["turn"], r["dimension"]): r["n"] for r in seen.where("key is null").groupBy("turn", "dimension").agg(F.count("*").alias("n")).collect()}
         # All new members are numbered at once, dimension after dimension; each then counts on from its highest key.
-        numbered, before, base = assign_keys(seen.where("key is null").drop("key"), ["dimension", "id"], "n"), 0, F.lit(None)
+        numbered, before, base = assign_keys(seen.where("key is null").drop("key"), ["dimension", "turn", "id"], "n"), 0, F.lit(None)
         for name in sorted(DIMENSIONS):
             base = F.when(F.col("dimension") == name, last[name] - before).otherwise(base)
-            before += found.get(name, 0)
+            before += sum(n for (_, dimension), n in found.items() if dimension == name)
         new = numbered.withColumn("key", F.col("n") + base).drop("n")
         members = materialize(seen.where("key is not null").unionByName(new), "keyed-members")
 
-        facts = loaded_facts(classified, keep=["extract_file"])
+        facts = loaded_facts(classified, keep=["extract_file", "turn"])
         for name, (keys, _, key) in DIMENSIONS.items():
             own = members.where(F.col("dimension") == name)
             facts = facts.join(own.select(*[F.col("id")[n].alias(c) for n, c in enumerate(keys)], F.col("key").alias(key)), keys)
         facts = facts.withColumns({f"{kind}_date_key": date_key(F.col(f"{kind}_date")) for kind in ("order", "ship")})
-        facts = assign_keys(facts, FACT_ORDER, "sales_key", offset=last["sales"]).select(
+        facts = assign_keys(facts, ["turn", *FACT_ORDER], "sales_key", offset=last["sales"]).select(
             *FACT_COLUMNS, "extract_file", F.floor(F.col("order_date_key") / 100).cast("int").alias("order_month")
         )
         run = self.store.new_run()
         # Few large files per month; a month with very many facts is split.
         facts.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(f"{self.store.root}/facts/run={run}")
-        load = {"run": run, "load": last["load"] + 1, "sales": last["sales"] + added[1]} | {d: last[d] + found.get(d, 0) for d in DIMENSIONS}
+        done = []
+        for turn, more in turns or [(0, 0)]:
+            last = {"run": run, "load": last["load"] + 1, "sales": last["sales"] + more} | {d: last[d] + found.get((turn, d), 0) for d in DIMENSIONS}
+            done.append(last)
         tables = {
-            "members": members.where("changed").select(F.lit(load["load"]).cast("long").alias("load"), "dimension", "id", "key", "attributes"),
-            "fact_quarantine": quarantine_rows(classified), "loads": literal_rows(self.spark, [load], LOADS),
+            "members": members.where("changed").select(F.lit(last["load"]).cast("long").alias("load"), "dimension", "id", "key", "attributes"),
+            "fact_quarantine": quarantine_rows(classified), "loads": literal_rows(self.spark, done, LOADS),
         } | records(classified)
         if loads is None:
             tables["dim_time"] = dim_time(self.spark, self.start, self.end)
         self.store.write(run, tables, append=True)
         if len(self.store.parts("members")) > CHANGES:
-            self._merge_changes(load["load"])
-        return added[1]
+            self._merge_changes(last["load"])
+        return added
 
     def _merge_changes(self, load: int) -> None:
         """Replace the members' base and changes by a new base."""
@@ -186,10 +189,8 @@ class GrowingWarehouse:
 
 def append_by_month(warehouse: GrowingWarehouse, lines: DataFrame) -> None:
     """Append feed ``lines`` in one load per month in which they arrived, oldest first."""
-    month = F.trunc("received_at", "month")
-    # One row per calendar month.
-    for (first,) in lines.select(month.alias("m")).distinct().orderBy("m").collect():
-        warehouse.append_lines(lines.where(month == F.lit(first)))
+    received = F.col("received_at")
+    warehouse.append_lines(lines.where(received.isNotNull()), turn=F.year(received) * 100 + F.month(received))
 
 
 def late_lines(warehouse: GrowingWarehouse) -> DataFrame:

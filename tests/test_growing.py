@@ -88,3 +88,19 @@ def test_late_feed_load(spark, sf001):
     first = jobs.late_feed_load(spark, sf001)
     assert_same(first, duck(sf001), growing.LATE_LINES_SQL)
     assert jobs.late_feed_load(spark, sf001).collect() == first.collect()
+
+
+def test_months_written_together_equal_one_load_after_another(spark, sf001, tmp_path):
+    lines = read_table(spark, sf001, "extract_lines")
+    together, apart = (GrowingWarehouse(TableStore(spark, str(tmp_path / name))) for name in ("together", "apart"))
+    append_by_month(together, lines)
+    months = [r[0] for r in lines.select(F.trunc("received_at", "month").alias("m")).distinct().orderBy("m").collect()]
+    for month in months:
+        apart.append_lines(lines.where(F.trunc("received_at", "month") == F.lit(month)))
+
+    assert len(months) > 1 and together.store.read("loads").select("run").distinct().count() == 1
+    for rows in (
+        lambda w: w.store.read("loads").drop("run"), lambda w: w.facts().drop("order_month"), lambda w: w.lines(),
+        lambda w: growing.late_lines(w), *[lambda w, name=name: w.dimension(name) for name in DIMENSIONS],
+    ):
+        assert sorted(map(str, rows(together).collect())) == sorted(map(str, rows(apart).collect()))
