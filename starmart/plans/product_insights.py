@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starmart.functions.numeric import cents, div0, exact_ratio, resum, rounded
 from starmart.operators.matching import join_same
@@ -150,18 +152,32 @@ def dashboard_cube(star: Star) -> DataFrame:
     """Totals for every combination of year, region, category and segment, and all their subtotals.
 
     ``level`` names the attributes a row is broken down by. Facts are first
-    summed per customer, and only those sums are counted into the 16 levels.
+    summed per customer. The sums add up over the few groups of attributes;
+    customers do not, so each one's groups are brought together and counted
+    once at every level, without a table of all customers at all levels.
     """
     by = ["year", "region", "category", "segment"]
     customer = star.customer_column
-    grain = with_attributes(star, star.facts, by).groupBy(*by, customer).agg(
+    grain = materialize(with_attributes(star, star.facts, by).groupBy(*by, customer).agg(
         F.count("*").alias("N"), F.sum("sales").alias("S"), F.sum("profit").alias("P"), F.sum("quantity").alias("Q")
-    )
-    cube = grain.cube(*by).agg(
+    ), "customer-groups")
+    sums = grain.groupBy(*by).agg(F.sum("N").alias("N"), resum("S").alias("S"), resum("P").alias("P"), F.sum("Q").alias("Q")).cube(*by).agg(
         F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in by]).alias("level"),
-        F.sum("N").alias("transactions"), F.count_distinct(customer).alias("customers"),
-        resum("S").alias("S"), resum("P").alias("P"), F.sum("Q").cast("decimal(28,4)").alias("units_sold"),
+        F.sum("N").alias("transactions"), resum("S").alias("S"), resum("P").alias("P"), F.sum("Q").cast("decimal(28,4)").alias("units_sold"),
     )
+
+    def at(level: tuple[str, ...]) -> Column:
+        """The customer's groups at ``level``, each once."""
+        return F.array_distinct(F.transform("groups", lambda g: F.struct(
+            F.lit(",".join(level)).alias("level"), *[F.when(F.lit(c in level), g[c]).alias(c) for c in by]
+        )))
+
+    seen = [at(level) for size in range(len(by) + 1) for level in combinations(by, size)]
+    customers = grain.groupBy(customer).agg(F.collect_list(F.struct(*by)).alias("groups")).select(
+        F.inline(F.flatten(F.array(*seen)))
+    ).groupBy("level", *by).agg(F.count("*").alias("customers"))
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ["level", *by]]
+    cube = sums.alias("s").join(customers.alias("c"), same).select("s.*", "c.customers")
     return cube.select(
         "level", *by, "transactions", "customers", F.col("S").alias("total_sales"), F.col("P").alias("total_profit"),
         "units_sold", rounded(div0(F.col("P") * 100, F.col("S")), 2).alias("profit_margin_pct"),

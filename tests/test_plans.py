@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.plans import incremental
+from starmart.plans import incremental, product_insights
+from starmart.plans.star import star_for
 from starmart.sources.extract import read_table
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -44,6 +45,13 @@ def test_partial_aggregation_before_shuffle(spark, sf0001, capsys):
     assert head.index("HashAggregate") < head.rindex("Exchange")
 
 
+def test_cube_levels_do_not_multiply_customers(spark, sf0001):
+    star = star_for(spark, sf0001)
+    plan = product_insights.dashboard_cube(star)._jdf.queryExecution().optimizedPlan().toString()
+    expands = [line for line in plan.splitlines() if "Expand" in line]
+    assert expands and not any(star.customer_column in line for line in expands)
+
+
 def test_feed_deliveries_parse_without_a_join(spark, sf0001):
     lines = read_table(spark, sf0001, "extract_lines")
     assert "Join" not in incremental.feed_deliveries(lines)._jdf.queryExecution().optimizedPlan().toString()
