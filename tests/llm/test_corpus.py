@@ -8,6 +8,7 @@ import importlib
 import math
 import random
 import re
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -15,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import attention, byte_bpe, fm_index, jobs, lm_score, passages, simhash, slots
+from starmart.session import shared_dir
 
 LOWER = {65 + i: 97 + i for i in range(26)}
 WORDS = re.compile("[^\x20\x09-\x0D]+")
@@ -111,6 +113,18 @@ def test_repeated_passages(spark, monkeypatch, hot):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in passages.remove_repeats(documents).collect()} == expected
 
 
+def test_repeated_passages_are_stored_in_less_than_the_texts(spark):
+    pick = random.Random(3)
+    words = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20_000)]
+    sources = [pick.choices(words, k=200) for _ in range(1000)]
+    texts = [" ".join(w for s in pick.sample(sources, 3) for w in s[pick.randrange(50):]) for _ in range(3000)]
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert passages.remove_repeats(documents).where("n_removed > 0").count() > 2000
+    assert sum(f.stat().st_size for f in set(folder.rglob("*.parquet")) - before) < sum(map(len, texts))
+
+
 def test_attention_is_causal_and_its_gradient_right():
     rng = np.random.default_rng(1)
     texts = [rng.integers(0, attention.SYMBOLS, n) for n in (0, 1, 16, 17, 50)]
